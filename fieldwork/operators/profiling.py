@@ -31,9 +31,9 @@ def select_by_type(df: DataFrame, include: Sequence[type] = NUMERIC,
     return df.select(*keep)
 
 
-def _missing(field: T.StructField) -> Column:
+def _missing(field: T.StructField, nan_as_missing: bool = True) -> Column:
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+    if nan_as_missing and isinstance(field.dataType, (T.FloatType, T.DoubleType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
 
@@ -46,15 +46,18 @@ def _present(field: T.StructField) -> Column:
     return c
 
 
-def missing_report(df: DataFrame, any_row_name: str = "__any__") -> DataFrame:
-    """Missing count and share per column (NULL; NaN too for floating
-    columns), plus one row counting the rows with any gap. One pass."""
+def missing_report(df: DataFrame, any_row_name: str = "__any__",
+                   nan_as_missing: bool = True) -> DataFrame:
+    """Missing count and share per column (NULL, and NaN for floating columns
+    unless ``nan_as_missing`` is off), plus one row counting the rows with any
+    gap. One pass."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(_missing(f)).alias(f"m{i}") for i, f in enumerate(fields)]
+    aggs += [F.count_if(_missing(f, nan_as_missing)).alias(f"m{i}") for i, f in enumerate(fields)]
     any_gap = None
     for f in fields:
-        any_gap = _missing(f) if any_gap is None else any_gap | _missing(f)
+        gap = _missing(f, nan_as_missing)
+        any_gap = gap if any_gap is None else any_gap | gap
     aggs.append(F.count_if(any_gap).alias("m_any"))
     wide = df.agg(*aggs)
     pairs = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("n_missing"))

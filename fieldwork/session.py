@@ -39,9 +39,35 @@ def build_session(master: str = "local[*]", app_name: str = "fieldwork",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Clusters normally install the package on every node or pass it with
+    ``--py-files``; this does the same at run time by zipping the package
+    once per session and adding it with ``addPyFile``.
+    """
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("fieldwork.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="fieldwork-pkg-")
+    archive = os.path.join(folder, "fieldwork.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("fieldwork.shipped", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder the session names, or None when it names none."""
     current = spark.sparkContext.getCheckpointDir()
