@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def range_count(df: DataFrame) -> int:
@@ -155,3 +156,32 @@ def quantile_columns(q: DataFrame, by: Sequence[str], names: dict[float, str]) -
         F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
         for p, name in names.items()
     ])
+
+
+def next_value(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
+               out: str = "next_value", time_col: str | None = None,
+               buckets: int | None = None) -> DataFrame:
+    """The ``value`` of the following row of the same key in ``order``
+    (which must be unique per key), NULL for the last row of a key.
+
+    ``order[0]`` (or ``time_col``) is cut into global approximate-quantile
+    ranges, so a key holding a large share of the rows is spread over many
+    tasks. Each (key, range) is ordered by an ordinary window; the last row of
+    a range takes the first value of the key's next non-empty range from a
+    table with one row per (key, range).
+    """
+    tcol = time_col or order[0]
+    is_time = isinstance(df.schema[tcol].dataType, T.TimestampType)
+    t = F.unix_micros(F.col(tcol)) if is_time else F.col(tcol)
+    work = df.withColumn("__t", t.cast("double"))
+    work, b = value_buckets(work, "__t", buckets)
+    w = Window.partitionBy(*key, b).orderBy(*order)
+    work = (work.withColumn("__lead", F.lead(value).over(w))
+                .withColumn("__rn", F.row_number().over(w))
+                .withColumn("__has_next", F.lead(F.lit(1)).over(w).isNotNull()))
+    firsts = work.where(F.col("__rn") == 1).select(*key, b, F.col(value).alias("__first"))
+    wb = Window.partitionBy(*key).orderBy(b)
+    firsts = firsts.withColumn("__next_first", F.lead("__first").over(wb)).drop("__first")
+    joined = _join_on(work, firsts, key, b)
+    nxt = F.when(F.col("__has_next"), F.col("__lead")).otherwise(F.col("__next_first"))
+    return joined.withColumn(out, nxt).drop("__t", b, "__lead", "__rn", "__has_next", "__next_first")
