@@ -456,3 +456,102 @@ def birth_weight_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, "birth_weight_predictions")
     write_json(preds, out)
     return spark.read.schema(PREDICTION_SCHEMA).json(out)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what some of the jobs above return; tests compare them.
+
+CLEAN_BIRTHS = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn FROM births)
+  WHERE rn = 1)
+SELECT record_id, source_year, source_month, upper(trim(state)) AS state,
+       CASE WHEN weight_pounds <> 99.99 AND weight_pounds > 0 THEN weight_pounds END AS weight_pounds,
+       is_male,
+       CASE WHEN mother_age > 0 THEN mother_age END AS mother_age,
+       plurality,
+       CASE WHEN gestation_weeks <> 99 AND gestation_weeks > 0 THEN gestation_weeks END AS gestation_weeks,
+       nullif(lower(trim(mother_race)), '') AS mother_race,
+       mother_married, cigarette_use, alcohol_use, loaded_at, remarks
+FROM latest
+"""
+
+BIRTH_COUNTS_BY_FIELD_VALUE = """
+WITH v AS (SELECT * FROM births WHERE source_year > 2000 AND weight_pounds > 0)
+SELECT 'is_male' AS field, CAST(is_male AS VARCHAR) AS value, count(*) AS num_babies,
+       avg(weight_pounds) AS avg_wt FROM v GROUP BY 2
+UNION ALL SELECT 'mother_age', CAST(mother_age AS VARCHAR), count(*), avg(weight_pounds) FROM v GROUP BY 2
+UNION ALL SELECT 'plurality', CAST(plurality AS VARCHAR), count(*), avg(weight_pounds) FROM v GROUP BY 2
+UNION ALL SELECT 'gestation_weeks', CAST(gestation_weeks AS VARCHAR), count(*), avg(weight_pounds)
+          FROM v GROUP BY 2
+"""
+
+BIRTH_WEIGHT_GESTATION_BINS = f"""
+WITH c AS ({CLEAN_BIRTHS})
+SELECT plurality, CAST(floor(weight_pounds) AS INTEGER) AS weight_bin,
+       CAST(18 + 2 * floor((gestation_weeks - 18) / 2.0) AS INTEGER) AS gestation_bin,
+       count(*) AS births
+FROM c
+WHERE weight_pounds IS NOT NULL AND gestation_weeks IS NOT NULL AND plurality IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+BIRTH_SHARE_BY_STATE = f"""
+WITH c AS ({CLEAN_BIRTHS}),
+s AS (SELECT state, count(*) AS births, avg(weight_pounds) AS mean_weight FROM c GROUP BY state)
+SELECT state, births, 100.0 * births / (SELECT count(*) FROM c) AS share_pct, mean_weight,
+       CAST(rank() OVER (ORDER BY births DESC, state ASC NULLS LAST) AS INTEGER) AS rank
+FROM s
+"""
+
+BIRTH_WEIGHT_BY_YEAR_AND_PLURALITY = f"""
+WITH c AS ({CLEAN_BIRTHS})
+SELECT source_year,
+       avg(CASE WHEN plurality = 1 THEN weight_pounds END) AS p1,
+       avg(CASE WHEN plurality = 2 THEN weight_pounds END) AS p2,
+       avg(CASE WHEN plurality = 3 THEN weight_pounds END) AS p3,
+       avg(CASE WHEN plurality = 4 THEN weight_pounds END) AS p4,
+       avg(CASE WHEN plurality = 5 THEN weight_pounds END) AS p5,
+       avg(weight_pounds) AS all_pluralities, count(*) AS births
+FROM c WHERE weight_pounds IS NOT NULL
+GROUP BY ROLLUP (source_year)
+"""
+
+BIRTH_WEIGHT_QUARTILES_BY_STATE = f"""
+WITH c AS ({CLEAN_BIRTHS})
+SELECT state, count(*) AS births, quantile_cont(weight_pounds, 0.25) AS q1,
+       quantile_cont(weight_pounds, 0.5) AS median, quantile_cont(weight_pounds, 0.75) AS q3
+FROM c WHERE weight_pounds IS NOT NULL AND state IS NOT NULL
+GROUP BY state
+"""
+
+BIRTH_WEIGHT_BOX_STATS = f"""
+WITH c AS (SELECT * FROM ({CLEAN_BIRTHS}) WHERE weight_pounds IS NOT NULL AND plurality IS NOT NULL),
+q AS (SELECT plurality, quantile_cont(weight_pounds, 0.25) AS q1, quantile_cont(weight_pounds, 0.5) AS median,
+             quantile_cont(weight_pounds, 0.75) AS q3 FROM c GROUP BY plurality)
+SELECT q.plurality, q1, median, q3,
+       min(CASE WHEN weight_pounds >= q1 - 1.5 * (q3 - q1) THEN weight_pounds END) AS lower_whisker,
+       max(CASE WHEN weight_pounds <= q3 + 1.5 * (q3 - q1) THEN weight_pounds END) AS upper_whisker,
+       count(*) FILTER (WHERE weight_pounds < q1 - 1.5 * (q3 - q1)
+                           OR weight_pounds > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM c JOIN q USING (plurality)
+GROUP BY q.plurality, q1, median, q3
+"""
+
+LOW_WEIGHT_RATE_BY_SLICE = f"""
+WITH c AS (SELECT *, CASE WHEN weight_pounds < 5.5 THEN 1.0 ELSE 0.0 END AS low
+           FROM ({CLEAN_BIRTHS}) WHERE weight_pounds IS NOT NULL),
+o AS (SELECT avg(low) AS overall FROM c),
+s AS (
+  SELECT 'cigarette_use' AS feature, CAST(cigarette_use AS VARCHAR) AS value, count(*) AS births,
+         avg(low) AS low_rate FROM c GROUP BY 2
+  UNION ALL SELECT 'alcohol_use', CAST(alcohol_use AS VARCHAR), count(*), avg(low) FROM c GROUP BY 2
+  UNION ALL SELECT 'mother_married', CAST(mother_married AS VARCHAR), count(*), avg(low) FROM c GROUP BY 2
+  UNION ALL SELECT 'plurality', CAST(plurality AS VARCHAR), count(*), avg(low) FROM c GROUP BY 2
+  UNION ALL SELECT 'is_male', CAST(is_male AS VARCHAR), count(*), avg(low) FROM c GROUP BY 2)
+SELECT feature, value, births, low_rate, overall AS overall_rate,
+       CASE WHEN overall <> 0 THEN low_rate / overall END AS lift
+FROM s, o
+"""

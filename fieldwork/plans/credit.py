@@ -527,3 +527,30 @@ def credit_local_surrogates(spark: SparkSession, root: str, samples: int = 200,
 
     return rows.groupBy(KEY).applyInPandas(
         fit_one, "sk_id_curr long, feature string, coefficient double, intercept double")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+def _missing_count_sql() -> str:
+    from fieldwork.sources.tables import SCHEMAS
+
+    cols = [f.name for f in SCHEMAS["credit_applications"].fields]
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+             f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_pct "
+             f"FROM credit_applications" for c in cols]
+    any_gap = " OR ".join(f"{c} IS NULL" for c in cols)
+    parts.append(f"SELECT '__any__', count(*) FILTER (WHERE {any_gap}), "
+                 f"100.0 * count(*) FILTER (WHERE {any_gap}) / count(*) FROM credit_applications")
+    return "\nUNION ALL ".join(parts)
+
+
+CREDIT_MISSING_COUNTS = _missing_count_sql()
+
+DEFAULT_RATE_BY_AGE_BAND = """
+WITH t AS (SELECT -days_birth / 365.0 AS age, target FROM credit_applications WHERE target IS NOT NULL),
+b AS (SELECT *, CAST(ceil(age / 5) * 5 AS INTEGER) AS u FROM t WHERE age > 20 AND age <= 70)
+SELECT printf('(%d, %d]', u - 5, u) AS band, u - 5 AS lower, u AS upper, count(*) AS applicants,
+       avg(target) AS default_rate, avg(age) AS mean_age_years
+FROM b GROUP BY u
+"""

@@ -107,3 +107,22 @@ def headline_sarcasm_classifier(spark: SparkSession, root: str) -> DataFrame:
     prob = vector_to_array("probability").getItem(1)
     return scored.select("headline_id", F.col("is_sarcastic").cast("int").alias("label"),
                          prob.alias("probability"), (prob >= 0.5).cast("int").alias("prediction"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw table that state what some jobs return.
+
+DISTINCT_HEADLINES = r"""
+SELECT headline_id, lower(regexp_replace(trim(max(headline)), '\s+', ' ', 'g')) AS clean_text,
+       max(article_link) AS article_link, max(is_sarcastic) AS is_sarcastic, count(*) AS n_copies
+FROM headlines GROUP BY headline_id
+"""
+
+SARCASM_RATE_BY_SITE = r"""
+WITH d AS (SELECT headline_id, max(article_link) AS link, max(is_sarcastic) AS y
+           FROM headlines GROUP BY headline_id),
+h AS (SELECT lower(regexp_extract(link, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1)) AS host, y FROM d)
+SELECT nullif(regexp_extract(host, '([^.]+)\.[^.]+$', 1), '') AS source, count(*) AS headlines,
+       avg(y) AS sarcastic_rate
+FROM h GROUP BY 1
+"""

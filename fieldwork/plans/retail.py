@@ -99,3 +99,17 @@ def retail_product_matching(spark: SparkSession, root: str, max_edits: int = 2,
     best = fuzzy_match(queries, "name", refs, "ref", max_edits)
     return queries.join(best, ["name"], "left").select(
         "retailer", "name", F.col("match").alias("matched_name"), F.col("distance").cast("int"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement over the raw table that states what a job returns.
+
+PAGE_URL_SOURCES = r"""
+WITH h AS (SELECT page_id, retailer,
+                  lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1)) AS host
+           FROM retail_pages)
+SELECT page_id, host, nullif(regexp_extract(host, '([^.]+)\.example(\.|$)', 1), '') AS source,
+       coalesce(nullif(regexp_extract(host, '([^.]+)\.example(\.|$)', 1), '') = retailer, false)
+         AS matches_retailer
+FROM h
+"""

@@ -235,3 +235,32 @@ def next_item_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return stats.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"))
         for name, value in metrics.items()])))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+PAGE_VIEWS = """
+WITH h AS (SELECT visitor_id, visit_id, visit_start, unnest(hits) AS hit FROM web_sessions)
+SELECT visitor_id, visit_id, hit.hit_number AS hit_number,
+       visit_start + to_milliseconds(hit.time) AS view_time,
+       nullif(list_max(list_transform(list_filter(hit.custom_dimensions, lambda d: d.index = 10),
+                                      lambda d: d.value)), '') AS content_id,
+       nullif(list_max(list_transform(list_filter(hit.custom_dimensions, lambda d: d.index = 7),
+                                      lambda d: d.value)), '') AS category,
+       nullif(list_max(list_transform(list_filter(hit.custom_dimensions, lambda d: d.index = 2),
+                                      lambda d: d.value)), '') AS author
+FROM h WHERE hit.hit_type = 'PAGE'
+"""
+
+VISITOR_ITEM_INTERACTIONS = f"""
+WITH v AS ({PAGE_VIEWS})
+SELECT visitor_id, content_id, count(*) AS views, min(view_time) AS first_view, max(view_time) AS last_view
+FROM v WHERE content_id IS NOT NULL GROUP BY visitor_id, content_id
+"""
+
+UNVIEWED_ARTICLES = f"""
+WITH v AS ({PAGE_VIEWS})
+SELECT item_id, title, category FROM articles a
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.content_id = CAST(a.item_id AS VARCHAR))
+"""

@@ -237,3 +237,22 @@ def taxi_fare_model_tuning(spark: SparkSession, root: str, trials: int = 10, see
     order = Window.partitionBy((F.col("trial") > 0).alias("g")).orderBy("valid_rmse", "trial")
     return log.select("trial", "params", "valid_rmse", "test_rmse",
                       F.when(F.col("trial") > 0, F.row_number().over(order)).cast("int").alias("rank"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement over the raw table that states what a job returns.
+
+REJECTED_RIDES = """
+SELECT key, reason FROM (
+  SELECT key, CASE
+    WHEN try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') IS NULL THEN 'unparseable_time'
+    WHEN NOT coalesce(fare_amount >= 2.5, false) THEN 'fare_below_minimum'
+    WHEN NOT coalesce(passenger_count > 0, false) THEN 'no_passengers'
+    WHEN pickup_longitude IS NULL OR pickup_latitude IS NULL OR dropoff_longitude IS NULL
+         OR dropoff_latitude IS NULL THEN 'missing_coordinate'
+    WHEN NOT (pickup_longitude BETWEEN -78 AND -70 AND dropoff_longitude BETWEEN -78 AND -70
+              AND pickup_latitude BETWEEN 37 AND 45 AND dropoff_latitude BETWEEN 37 AND 45)
+         THEN 'outside_area'
+  END AS reason FROM taxi_trips)
+WHERE reason IS NOT NULL
+"""

@@ -68,8 +68,20 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set("fieldwork.shipped", "true")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC session time (dates and hours are
+    UTC) and the package available to Python workers."""
+    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder the session names, or None when it names none."""
+    """The checkpoint folder the session names.
+
+    A local-mode session that names none (a laptop or a test) gets a fresh
+    temporary folder; a cluster session must name a shared folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -77,6 +89,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwork-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldwork.session import prepare
+
 _DIM = T.ArrayType(T.StructType([
     T.StructField("index", T.IntegerType()),
     T.StructField("value", T.StringType()),
@@ -122,6 +124,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Tables with a declared schema are read with it; the wide page-traffic
     table, whose day columns vary with the extract, keeps the file schema.
     """
+    prepare(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

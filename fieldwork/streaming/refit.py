@@ -61,3 +61,19 @@ def refit_on_arrival(spark: SparkSession, landing: str, models: str, log: str, c
     query.awaitTermination()
     return spark.read.schema(LOG_SCHEMA).json(log).select(
         "batch_id", "new_rows", "train_rows", "train_rmse", "model_path")
+
+
+def births_refit_on_arrival(spark: SparkSession, root: str, files_per_batch: int = 4) -> DataFrame:
+    """Land the train examples of the births as CSV files and retrain the
+    model once per batch of newly landed files."""
+    import uuid
+
+    from fieldwork.plans.births import EXAMPLE_COLUMNS, _examples
+    from fieldwork.session import output_dir
+    from fieldwork.sources.files import write_csv
+
+    run = output_dir(spark, "births_refit_on_arrival", uuid.uuid4().hex[:8])
+    train = _examples(spark, root).where(F.col("split") == "train").select(*EXAMPLE_COLUMNS, "key")
+    write_csv(train, f"{run}/landing", header=False)
+    return refit_on_arrival(spark, f"{run}/landing", f"{run}/models", f"{run}/log", f"{run}/checkpoint",
+                            files_per_batch)
