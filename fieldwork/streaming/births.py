@@ -188,7 +188,10 @@ def window_counts(messages: DataFrame, size: str = "20 seconds", lateness: str =
     within the watermark."""
     parsed = parse_messages(messages).where(F.col("source_timestamp").isNotNull())
     timed = parsed.withWatermark("source_timestamp", lateness)
-    accepted = timed.where(F.col("reject_reason").isNull()).dropDuplicatesWithinWatermark(["source_id"])
+    # one predicate that names the event time: the optimizer pushes filters
+    # that do not below the watermark, and rejects must still move it
+    keep = F.when(F.col("source_timestamp").isNotNull(), F.col("reject_reason").isNull()).otherwise(False)
+    accepted = timed.where(keep).dropDuplicatesWithinWatermark(["source_id"])
     counts = accepted.groupBy(F.window("source_timestamp", size).alias("w")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.avg("gestation_weeks").alias("mean_gestation_weeks"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
