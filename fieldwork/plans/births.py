@@ -43,21 +43,19 @@ POUNDS_TO_KG = 0.45359237
 # ---------------------------------------------------------------- clean load
 
 def normalize_births(raw: DataFrame) -> DataFrame:
-    """Null the sentinels and normalise text, column by column."""
+    """Null the sentinels and normalise text, column by column (only the
+    columns present are touched, so callers may project first)."""
     w = F.col("weight_pounds")
     g = F.col("gestation_weeks")
     race = F.lower(F.regexp_replace(F.col("mother_race"), r"^\s+|\s+$", ""))
-    return raw.select(
-        "record_id", "source_year", "source_month",
-        F.upper(F.regexp_replace(F.col("state"), r"^\s+|\s+$", "")).alias("state"),
-        F.when((w != 99.99) & (w > 0), w).alias("weight_pounds"),
-        "is_male",
-        F.when(F.col("mother_age") > 0, F.col("mother_age")).alias("mother_age"),
-        "plurality",
-        F.when((g != 99) & (g > 0), g).alias("gestation_weeks"),
-        F.when(race != "", race).alias("mother_race"),
-        "mother_married", "cigarette_use", "alcohol_use", "loaded_at", "remarks",
-    )
+    rules = {
+        "state": F.upper(F.regexp_replace(F.col("state"), r"^\s+|\s+$", "")),
+        "weight_pounds": F.when((w != 99.99) & (w > 0), w),
+        "mother_age": F.when(F.col("mother_age") > 0, F.col("mother_age")),
+        "gestation_weeks": F.when((g != 99) & (g > 0), g),
+        "mother_race": F.when(race != "", race),
+    }
+    return raw.select(*[rules[c].alias(c) if c in rules else F.col(c) for c in raw.columns])
 
 
 def latest_per_key(df: DataFrame, key: str = "record_id", order: str = "loaded_at") -> DataFrame:
@@ -116,9 +114,16 @@ def births_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return load_clean_births(spark, raw, output_dir(spark, "births_clean"))
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table's content computed in the plan (no write)."""
-    return clean_births(read_table(spark, root, "births"))
+def _clean(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The clean table's content computed in the plan (no write), limited to
+    ``columns`` when given. Copies of a record are identical, so keeping the
+    latest copy of only the needed columns gives the same rows, and the long
+    remarks text never enters the deduplication shuffle."""
+    raw = read_table(spark, root, "births")
+    if columns:
+        keep = ["record_id", "loaded_at"] + [c for c in columns if c not in ("record_id", "loaded_at")]
+        raw = raw.select(*keep)
+    return clean_births(raw)
 
 
 # ------------------------------------------------------------ exploration
@@ -142,7 +147,8 @@ def births_explore_by_field(spark: SparkSession, root: str) -> DataFrame:
 
 def births_weight_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles of birth weight per state."""
-    clean = _clean(spark, root).where(F.col("weight_pounds").isNotNull() & F.col("state").isNotNull())
+    clean = _clean(spark, root, "weight_pounds", "state").where(
+        F.col("weight_pounds").isNotNull() & F.col("state").isNotNull())
     q = exact_quantiles(clean, "weight_pounds", [0.25, 0.5, 0.75], by=["state"])
     cols = quantile_columns(q, ["state"], {0.25: "q1", 0.5: "median", 0.75: "q3"})
     counts = q.groupBy("state").agg(F.max("n").alias("births"))
@@ -152,7 +158,7 @@ def births_weight_quantiles_by_state(spark: SparkSession, root: str) -> DataFram
 def births_weight_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate weight percentiles in one pass (rank error below 0.01%)."""
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-    clean = _clean(spark, root).where(F.col("weight_pounds").isNotNull())
+    clean = _clean(spark, root, "weight_pounds").where(F.col("weight_pounds").isNotNull())
     approx = clean.agg(F.percentile_approx("weight_pounds", probs, 10000).alias("qs"))
     return approx.select(F.inline(F.arrays_zip(
         F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("qs").alias("value"))))
@@ -171,7 +177,7 @@ def births_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def births_weight_gestation_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Counts of births per plurality, 1-lb weight bin and 2-week gestation bin."""
-    clean = _clean(spark, root).where(
+    clean = _clean(spark, root, "weight_pounds", "gestation_weeks", "plurality").where(
         F.col("weight_pounds").isNotNull() & F.col("gestation_weeks").isNotNull()
         & F.col("plurality").isNotNull())
     return clean.groupBy(
@@ -183,7 +189,8 @@ def births_weight_gestation_histogram(spark: SparkSession, root: str) -> DataFra
 
 def births_weight_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts of weight per plurality."""
-    clean = _clean(spark, root).where(F.col("weight_pounds").isNotNull() & F.col("plurality").isNotNull())
+    clean = _clean(spark, root, "weight_pounds", "plurality").where(
+        F.col("weight_pounds").isNotNull() & F.col("plurality").isNotNull())
     q = exact_quantiles(clean, "weight_pounds", [0.25, 0.5, 0.75], by=["plurality"])
     quart = quantile_columns(q, ["plurality"], {0.25: "q1", 0.5: "median", 0.75: "q3"})
     fences = quart.select("plurality", "q1", "median", "q3",
@@ -201,20 +208,22 @@ def births_weight_box_stats(spark: SparkSession, root: str) -> DataFrame:
 def births_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation and covariance among the numeric birth features."""
     cols = ["weight_pounds", "mother_age", "plurality", "gestation_weeks"]
-    clean = _clean(spark, root).dropna(subset=cols)
+    clean = _clean(spark, root, *cols).dropna(subset=cols)
     return correlation_matrix(clean, cols)
 
 
 def births_low_weight_slices(spark: SparkSession, root: str) -> DataFrame:
     """Low-birth-weight rate per slice against the overall rate."""
-    clean = _clean(spark, root).where(F.col("weight_pounds").isNotNull())
+    features = ["cigarette_use", "alcohol_use", "mother_married", "plurality", "is_male"]
+    clean = _clean(spark, root, "weight_pounds", *features).where(F.col("weight_pounds").isNotNull())
     features = ["cigarette_use", "alcohol_use", "mother_married", "plurality", "is_male"]
     return slice_rates(clean, features, F.col("weight_pounds") < 5.5)
 
 
 def births_weight_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Mean weight by year and plurality, with a total row (year NULL)."""
-    clean = _clean(spark, root).where(F.col("weight_pounds").isNotNull())
+    clean = _clean(spark, root, "weight_pounds", "source_year", "plurality").where(
+        F.col("weight_pounds").isNotNull())
     w = F.col("weight_pounds")
     return clean.rollup("source_year").agg(
         *[F.avg(F.when(F.col("plurality") == k, w)).alias(f"p{k}") for k in range(1, 6)],
@@ -224,7 +233,7 @@ def births_weight_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def births_state_share(spark: SparkSession, root: str) -> DataFrame:
     """Each state's share of births and mean weight, ranked by births."""
-    clean = _clean(spark, root)
+    clean = _clean(spark, root, "state", "weight_pounds")
     total = clean.select(F.count(F.lit(1))).scalar()
     per_state = clean.groupBy("state").agg(
         F.count(F.lit(1)).cast("bigint").alias("births"),
@@ -240,7 +249,7 @@ def births_stratified_sample(spark: SparkSession, root: str, fraction: float = 0
                              seed: int = 42) -> DataFrame:
     """round(fraction x class size) records from each plurality class,
     chosen by a seeded hash order."""
-    clean = _clean(spark, root).select("record_id", "plurality")
+    clean = _clean(spark, root, "plurality").select("record_id", "plurality")
     ranked = hash_positions(clean, order_hash("record_id", seed=seed), by=["plurality"],
                             tie_breakers=["record_id"])
     sizes = clean.groupBy("plurality").agg(F.count(F.lit(1)).alias("__size"))
@@ -452,7 +461,8 @@ def birth_weight_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
         model = PipelineModel.load(path)
     else:
         model = train_weight_model(spark, _examples(spark, root), path)
-    preds = score_records(model, _clean(spark, root))
+    needed = ["is_male", "plurality", "mother_age", "gestation_weeks"]
+    preds = score_records(model, _clean(spark, root, *needed))
     out = output_dir(spark, "birth_weight_predictions")
     write_json(preds, out)
     return spark.read.schema(PREDICTION_SCHEMA).json(out)
