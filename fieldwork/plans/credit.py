@@ -554,3 +554,41 @@ SELECT printf('(%d, %d]', u - 5, u) AS band, u - 5 AS lower, u AS upper, count(*
        avg(target) AS default_rate, avg(age) AS mean_age_years
 FROM b GROUP BY u
 """
+
+
+# ---------------------------------------------------------- more reports
+
+def credit_contract_gender_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Applications by contract type and gender, with row, column and grand totals."""
+    from fieldwork.operators.relational import crosstab
+
+    return crosstab(_applications(spark, root), "name_contract_type", "code_gender")
+
+
+def credit_clean_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric application columns ready for modelling: employment sentinel
+    to NULL, NULLs filled with the train median, skewed columns capped at
+    the 1st/99th percentile and log- or exp-transformed."""
+    from fieldwork.operators.cleaning import impute, numeric_columns, treat_skew
+
+    apps = flag_sentinel(_applications(spark, root), "days_employed", EMPLOYED_SENTINEL, "days_employed_anom")
+    cols = numeric_columns(apps, exclude=(KEY, LABEL, "days_employed_anom"))
+    filled = impute(apps.select(KEY, LABEL, *cols), _train(apps), cols, "median")
+    return treat_skew(filled, cols)
+
+
+def credit_logistic_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loss per iteration of the logistic default model on the prepared features."""
+    apps = _applications(spark, root)
+    fitted = _fitted(spark, apps)
+    train = _label_double(fitted.vectors(apps)).where(F.col(LABEL).isNotNull())
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    history = model.summary.objectiveHistory
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
+
+
+CONTRACT_GENDER_COUNTS = """
+SELECT coalesce(name_contract_type, '__total__') AS name_contract_type,
+       coalesce(code_gender, '__total__') AS code_gender, count(*) AS count
+FROM credit_applications GROUP BY CUBE (name_contract_type, code_gender)
+"""

@@ -126,3 +126,62 @@ SELECT nullif(regexp_extract(host, '([^.]+)\.[^.]+$', 1), '') AS source, count(*
        avg(y) AS sarcastic_rate
 FROM h GROUP BY 1
 """
+
+
+# ----------------------------------------------------------- more reports
+
+def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per class and weighted: precision, recall, F1, false-positive rate and
+    support, plus accuracy, from one confusion table."""
+    conf = scored.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(
+        F.count(F.lit(1)).alias("n"))
+    # each confusion cell counts toward its true class (tp or fn) and its
+    # predicted class (fp when they differ); one grouped sum per class
+    hit = F.col("y") == F.col("p")
+    roles = F.array(
+        F.struct(F.col("y").alias("c"), F.when(hit, F.col("n")).otherwise(0).alias("tp"),
+                 F.lit(0).cast("long").alias("fp"), F.when(~hit, F.col("n")).otherwise(0).alias("fn")),
+        F.struct(F.col("p").alias("c"), F.lit(0).cast("long").alias("tp"),
+                 F.when(~hit, F.col("n")).otherwise(0).alias("fp"), F.lit(0).cast("long").alias("fn")))
+    per = conf.select(F.inline(roles)).groupBy("c").agg(
+        F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+    total = conf.select(F.sum("n")).scalar()
+    correct = conf.select(F.sum(F.when(F.col("y") == F.col("p"), F.col("n")).otherwise(0))).scalar()
+    tp, fp, fn = F.col("tp").cast("double"), F.col("fp").cast("double"), F.col("fn").cast("double")
+    precision = F.when(tp + fp > 0, tp / (tp + fp))
+    recall = F.when(tp + fn > 0, tp / (tp + fn))
+    f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall))
+    negatives = total - (tp + fn)
+    fpr = F.when(negatives > 0, fp / negatives)
+    rows = per.select(F.col("c").cast("string").alias("class"), precision.alias("precision"),
+                      recall.alias("recall"), f1.alias("f1"), fpr.alias("false_positive_rate"),
+                      (tp + fn).cast("bigint").alias("support"))
+    weighted = rows.agg(
+        (F.sum(F.coalesce("precision", F.lit(0.0)) * F.col("support")) / F.sum("support")).alias("precision"),
+        (F.sum(F.coalesce("recall", F.lit(0.0)) * F.col("support")) / F.sum("support")).alias("recall"),
+        (F.sum(F.coalesce("f1", F.lit(0.0)) * F.col("support")) / F.sum("support")).alias("f1"),
+        (F.sum(F.coalesce("false_positive_rate", F.lit(0.0)) * F.col("support")) / F.sum("support"))
+        .alias("false_positive_rate"),
+        F.sum("support").cast("bigint").alias("support")).select(F.lit("weighted").alias("class"), "*")
+    accuracy = rows.limit(1).select(F.lit("accuracy").alias("class"), (correct / total).alias("precision"),
+                                    (correct / total).alias("recall"), (correct / total).alias("f1"),
+                                    F.lit(None).cast("double").alias("false_positive_rate"),
+                                    total.cast("bigint").alias("support"))
+    return rows.unionByName(weighted).unionByName(accuracy)
+
+
+def headline_sarcasm_report(spark: SparkSession, root: str) -> DataFrame:
+    """Classification report of the sarcasm classifier on its held-out headlines."""
+    return classification_report(headline_sarcasm_classifier(spark, root))
+
+
+def headline_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Headlines rebuilt from their word ids ('?' for unknown words): the
+    round trip of vocabulary encoding."""
+    from fieldwork.operators.text import decode_tokens
+
+    docs = _tokens(spark, root)
+    vocab = build_vocabulary(docs, "headline_id", "tokens", VOCAB_SIZE)
+    encoded = encode_tokens(docs, "headline_id", "tokens", vocab)
+    decoded = decode_tokens(encoded, "headline_id", "ids", vocab)
+    return decoded.join(docs.select("headline_id", F.array_join("tokens", " ").alias("tokens_text")), "headline_id")

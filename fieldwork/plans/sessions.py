@@ -264,3 +264,66 @@ WITH v AS ({PAGE_VIEWS})
 SELECT item_id, title, category FROM articles a
 WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.content_id = CAST(a.item_id AS VARCHAR))
 """
+
+
+# ------------------------------------------------------------ engagement
+
+def article_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per article: page views and visitors, ratings and mean latest rating,
+    and catalogue metadata. Views and ratings are joined full outer (an
+    article may have either), then enriched from the catalogue (left)."""
+    views = _views(spark, root).where(F.col("content_id").rlike("^[0-9]+$")).groupBy(
+        F.col("content_id").try_cast("bigint").alias("item_id")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("views"),
+        F.count_distinct("visitor_id").cast("bigint").alias("visitors"))
+    rated = latest_ratings(read_table(spark, root, "article_ratings")).groupBy("item_id").agg(
+        F.count("rating").cast("bigint").alias("ratings"), F.avg("rating").alias("mean_rating"))
+    articles = read_table(spark, root, "articles").select("item_id", "title", "category")
+    both = views.where(F.col("item_id").isNotNull()).join(rated, "item_id", "full")
+    return both.join(articles, "item_id", "left").select(
+        "item_id", "title", "category", F.coalesce("views", F.lit(0)).alias("views"),
+        F.coalesce("visitors", F.lit(0)).alias("visitors"), F.coalesce("ratings", F.lit(0)).alias("ratings"),
+        "mean_rating")
+
+
+def ratings_unknown_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Rating rows whose article is missing from the catalogue."""
+    ratings = read_table(spark, root, "article_ratings")
+    articles = read_table(spark, root, "articles").select("item_id")
+    return ratings.join(articles, "item_id", "left_anti").select(*ratings.columns)
+
+
+def category_view_share(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each category's share of page views and its ``k`` most viewed items."""
+    from fieldwork.operators.relational import share_of_total, top_k_per_group
+
+    views = _views(spark, root)
+    per_item = views.groupBy("category", "content_id").agg(F.count(F.lit(1)).alias("views"))
+    per_cat = share_of_total(per_item.groupBy("category").agg(F.sum("views").alias("views")), "views")
+    top = top_k_per_group(per_item.where(F.col("content_id").isNotNull()), ["category"],
+                          [F.desc("views"), F.col("content_id")], k)
+    lists = top.groupBy("category").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "content_id"))), lambda s: s["content_id"]).alias("top_items"))
+    return per_cat.join(lists, per_cat["category"].eqNullSafe(lists["category"]), "left") \
+        .select(per_cat["category"], F.col("views").cast("bigint"), "share_pct", "top_items")
+
+
+ENGAGEMENT_BY_ARTICLE = f"""
+WITH v AS ({PAGE_VIEWS}),
+vi AS (SELECT CAST(content_id AS BIGINT) AS item_id, count(*) AS views, count(DISTINCT visitor_id) AS visitors
+       FROM v WHERE regexp_full_match(content_id, '[0-9]+') GROUP BY 1),
+lr AS (SELECT item_id, rating FROM (
+         SELECT item_id, rating, row_number() OVER (PARTITION BY visitor_id, item_id
+                                                   ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
+         FROM article_ratings) WHERE rn = 1),
+ra AS (SELECT item_id, count(rating) AS ratings, avg(rating) AS mean_rating FROM lr GROUP BY item_id),
+b AS (SELECT coalesce(vi.item_id, ra.item_id) AS item_id, views, visitors, ratings, mean_rating
+      FROM vi FULL JOIN ra ON vi.item_id = ra.item_id)
+SELECT b.item_id, a.title, a.category, coalesce(views, 0) AS views, coalesce(visitors, 0) AS visitors,
+       coalesce(ratings, 0) AS ratings, mean_rating
+FROM b LEFT JOIN articles a ON a.item_id = b.item_id
+"""
+
+RATINGS_OF_UNKNOWN_ARTICLES = """
+SELECT * FROM article_ratings r WHERE NOT EXISTS (SELECT 1 FROM articles a WHERE a.item_id = r.item_id)
+"""

@@ -256,3 +256,22 @@ SELECT key, reason FROM (
   END AS reason FROM taxi_trips)
 WHERE reason IS NOT NULL
 """
+
+
+def taxi_trip_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Leading principal components of the standardised trip features, with
+    each component's sign fixed so its largest loading is positive."""
+    from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler as Assembler
+    from pyspark.ml.functions import vector_to_array
+
+    feats = trip_features(training_rides(_trips(spark, root)))
+    cols = ["pickup_lon_scaled", "pickup_lat_scaled", "dropoff_lon_scaled", "dropoff_lat_scaled", "euclidean"]
+    assembled = Assembler(inputCols=cols, outputCol="raw").transform(feats)
+    scaled = StandardScaler(inputCol="raw", outputCol="std", withMean=True, withStd=True).fit(assembled) \
+        .transform(assembled)
+    model = PCA(k=k, inputCol="std", outputCol="pcs").fit(scaled)
+    pc = model.pc.toArray()
+    signs = [1.0 if abs(pc[:, j].max()) >= abs(pc[:, j].min()) else -1.0 for j in range(k)]
+    arr = vector_to_array("pcs")
+    return model.transform(scaled).select(
+        "key", *[(arr[j] * signs[j]).alias(f"pc{j + 1}") for j in range(k)])

@@ -40,3 +40,17 @@ def test_matches_reference_sql(spark, data_dir, extract, job, sql):
     got = job(spark, folder).toPandas()
     want = duck(folder, sql)
     assert_same(got, want, list(got.columns))
+
+
+MORE = [
+    (credit.credit_contract_gender_crosstab, credit.CONTRACT_GENDER_COUNTS),
+    (sessions.article_engagement, sessions.ENGAGEMENT_BY_ARTICLE),
+    (sessions.ratings_unknown_articles, sessions.RATINGS_OF_UNKNOWN_ARTICLES),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_queries_match_reference_sql(spark, data_dir, job, sql):
+    folder = os.path.join(data_dir, "odd")
+    got = job(spark, folder).toPandas()
+    assert_same(got, duck(folder, sql), list(got.columns))
