@@ -170,23 +170,80 @@ def recommend_articles(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return recommend(user_profiles(ratings, tags), tags, ratings, k)
 
 
+# Articles with more distinct tags than this are compared through the tag
+# join instead of subset keys (2^n - 1 keys per article).
+MAX_SUBSET_TAGS = 10
+
+
+def tag_sets(articles: DataFrame) -> DataFrame:
+    """(item_id, tag_set, n): each article's distinct non-null tags, sorted;
+    articles without tags are left out."""
+    tag_set = F.array_sort(F.array_distinct(F.filter("tags", lambda t: t.isNotNull())))
+    return articles.select("item_id", tag_set.alias("tag_set")) \
+        .select("item_id", "tag_set", F.size("tag_set").alias("n")).where(F.col("n") > 0)
+
+
+def nonempty_subsets(sorted_set: Column) -> Column:
+    """All 2^n - 1 nonempty subsets of a sorted array, each still sorted."""
+    def bit(i: Column) -> Column:
+        return F.pow(F.lit(2), i).cast("int")
+
+    masks = F.sequence(F.lit(1), bit(F.size(sorted_set)) - 1)
+    return F.transform(masks, lambda m: F.filter(sorted_set, lambda _, i: m.bitwiseAND(bit(i)) != 0))
+
+
+def cosine(a_set: Column, a_n: Column, b_set: Column, b_n: Column) -> Column:
+    """Cosine of two 0/1 tag vectors given as distinct tag arrays."""
+    return F.size(F.array_intersect(a_set, b_set)) / F.sqrt((a_n * b_n).cast("double"))
+
+
 def similar_articles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Five most similar other articles by cosine of tag sets."""
-    tags = article_tags(read_table(spark, root, "articles"))
-    sizes = tags.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    left = tags.withColumnRenamed("item_id", "a")
-    right = tags.withColumnRenamed("item_id", "b")
-    shared = (left.join(right, "tag").where(F.col("a") != F.col("b"))
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    sa = sizes.withColumnRenamed("item_id", "a").withColumnRenamed("n", "na")
-    sb = sizes.withColumnRenamed("item_id", "b").withColumnRenamed("n", "nb")
-    sim = shared.join(sa, "a").join(sb, "b").select(
-        "a", "b", (F.col("shared") / F.sqrt(F.col("na") * F.col("nb"))).alias("similarity"))
+    """Five most similar other articles by cosine of tag sets.
+
+    Exact without comparing all articles that share a tag. Every article is
+    filed under each nonempty subset J of its tags and its tag count q; each
+    (J, q) file keeps only its k + 1 smallest item ids. For article a, look up
+    the files of every J within its own tags. Any article b in file (J, q)
+    has cosine >= |J| / sqrt(|a| q), so if b is missing from the file of
+    J = a and b's shared tags, k other articles with smaller ids and at least
+    b's cosine already outrank it. The looked-up candidates therefore hold
+    the true top k; their cosines are recomputed exactly from the tag sets.
+
+    Work grows with articles x 2^tags (tags per article are few), and the
+    per-file limit runs map side, so a tag carried by a third of all
+    articles adds no quadratic term. Articles with more than MAX_SUBSET_TAGS
+    tags are paired through the tag join instead, in both directions.
+    """
+    sets = tag_sets(read_table(spark, root, "articles"))
+    short = sets.where(F.col("n") <= MAX_SUBSET_TAGS)
+    keyed = short.select("item_id", "tag_set", "n", F.explode(nonempty_subsets("tag_set")).alias("key"))
+    in_file = Window.partitionBy("key", "n").orderBy("item_id")
+    files = (keyed.withColumn("pos", F.row_number().over(in_file)).where(F.col("pos") <= k + 1)
+             .select("key", F.col("item_id").alias("b"), F.col("tag_set").alias("b_set"), F.col("n").alias("b_n")))
+    probes = keyed.select(F.col("item_id").alias("a"), F.col("tag_set").alias("a_set"),
+                          F.col("n").alias("a_n"), "key")
+    from_files = probes.join(files, "key").where(F.col("a") != F.col("b")).select(
+        "a", "b", cosine(F.col("a_set"), F.col("a_n"), F.col("b_set"), F.col("b_n")).alias("similarity"))
+
+    long_ids = sets.where(F.col("n") > MAX_SUBSET_TAGS)
+    all_tags = sets.select("item_id", F.explode("tag_set").alias("tag"))
+    long_tags = long_ids.select(F.col("item_id").alias("long_id"), F.explode("tag_set").alias("tag"))
+    long_pairs = all_tags.join(long_tags, "tag").where(F.col("item_id") != F.col("long_id")) \
+        .select("item_id", "long_id").distinct()
+    both_ways = long_pairs.select(F.col("item_id").alias("a"), F.col("long_id").alias("b")).unionByName(
+        long_pairs.select(F.col("long_id").alias("a"), F.col("item_id").alias("b")))
+    sa = sets.select(F.col("item_id").alias("a"), F.col("tag_set").alias("a_set"), F.col("n").alias("a_n"))
+    sb = sets.select(F.col("item_id").alias("b"), F.col("tag_set").alias("b_set"), F.col("n").alias("b_n"))
+    from_long = both_ways.join(sa, "a").join(sb, "b").select(
+        "a", "b", cosine(F.col("a_set"), F.col("a_n"), F.col("b_set"), F.col("b_n")).alias("similarity"))
+
+    # A candidate may arrive through several keys with the same cosine;
+    # dense_rank over (cosine, id) counts each distinct partner once.
     order = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    ranked = sim.where(F.col("similarity") > 0).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select(
-        F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity",
-        F.col("rank").cast("int").alias("rank"))
+    ranked = (from_files.unionByName(from_long).withColumn("rank", F.dense_rank().over(order))
+              .where(F.col("rank") <= k).dropDuplicates(["a", "b"]))
+    return ranked.select(F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity",
+                         F.col("rank").cast("int").alias("rank"))
 
 
 # ------------------------------------------------------------ next item
