@@ -105,6 +105,19 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("html", T.StringType()),
     ]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]),
+    "embeddings": T.StructType([
+        T.StructField("vec_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+        T.StructField("label", T.IntegerType()),
+    ]),
     "headlines": T.StructType([
         T.StructField("headline_id", T.LongType()),
         T.StructField("headline", T.StringType()),
