@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators import rewards, series, vectors
+from fieldwork.session import checkpoint_dir
 from fieldwork.sources.tables import read_table
 
 RECENCY_STEP = 0.1          # alpha of the constant-step estimate
@@ -88,3 +89,29 @@ def embedding_identity_check(spark: SparkSession, root: str, threshold: float =
     gallery = means.select("g_label", vectors.scale("m", F.lit(1.0) / vectors.norm("m")).alias("center"))
     checked = vectors.verify_match(claims, "label", "v", gallery, "g_label", "center", threshold)
     return checked.select("vec_id", "label", "distance", "accepted")
+
+
+DISCOUNT = 0.9              # gamma of the state values
+SWEEPS = 50                 # synchronous sweeps of the value updates
+
+
+def event_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Transition table of the event types: each user's events in time order
+    (ties by event id, value, props) form one episode; a step moves to the
+    type of the user's next event and earns that event's value."""
+    ev = _events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+                                    & F.col("event_type").isNotNull())
+    ev = ev.withColumn("ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
+    return rewards.transitions(ev, ["user_id"], ["ts_us", "event_id", "value", "props"], "event_type", "value")
+
+
+def event_state_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per event type: its discounted value under the users' logged behaviour
+    and its optimal value and best next type when the next event could be
+    chosen among the observed moves (NULL best_next: ending is best). The
+    transition table is written to the checkpoint folder once, so the sweeps
+    do not re-read the events."""
+    checkpoint_dir(spark)
+    table = event_transitions(spark, root).checkpoint(eager=True)
+    return rewards.value_sweeps(table, DISCOUNT, SWEEPS).select(
+        F.col("state").alias("event_type"), "value", "best_value", "best_next")

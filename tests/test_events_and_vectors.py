@@ -141,3 +141,33 @@ def test_triplet_margin_and_identity_check(spark, small):
     for row in checked.itertuples():
         d = np.linalg.norm(by_id[row.vec_id] - centers[row.label])
         assert row.distance == pytest.approx(d) and row.accepted == (d < 0.7)
+
+
+def test_event_state_values_match_numpy(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    got = events.event_state_values(spark, root).toPandas().set_index("event_type")
+    ev = _events(root).dropna(subset=["user_id", "ts", "event_type"])
+    ev = ev.sort_values(["user_id", "ts", "event_id", "value", "props"])
+    moves = {}
+    for _, g in ev.groupby("user_id"):
+        kinds, vals = g.event_type.tolist(), g.value.tolist()
+        for i, s in enumerate(kinds):
+            nxt, r = (kinds[i + 1], vals[i + 1]) if i + 1 < len(kinds) else (None, 0.0)
+            r = 0.0 if r is None or np.isnan(r) else r
+            moves.setdefault(s, {}).setdefault(nxt, []).append(r)
+    table = {s: {n: (len(rs) / sum(len(x) for x in d.values()), np.mean(rs)) for n, rs in d.items()}
+             for s, d in moves.items()}
+    v = {s: 0.0 for s in table}
+    best = {s: 0.0 for s in table}
+    for _ in range(events.SWEEPS):
+        v = {s: sum(p * (r + events.DISCOUNT * (v[n] if n else 0.0)) for n, (p, r) in d.items())
+             for s, d in table.items()}
+        best = {s: max(r + events.DISCOUNT * (best[n] if n else 0.0) for n, (_, r) in d.items())
+                for s, d in table.items()}
+    assert set(got.index) == set(table)
+    for s in table:
+        assert got.loc[s, "value"] == pytest.approx(v[s], rel=1e-9)
+        assert got.loc[s, "best_value"] == pytest.approx(best[s], rel=1e-9)
+        q = {n: r + events.DISCOUNT * (best[n] if n else 0.0) for n, (_, r) in table[s].items()}
+        top = max(q.values())
+        assert q[got.loc[s, "best_next"]] == pytest.approx(top, rel=1e-9)
