@@ -92,10 +92,12 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, key: str, o
     else:
         combined = updates
     merged = latest_per_key(combined, key, order)
+    # Written straight from the key-hashed merge (no shuffle by partition
+    # value), so a large partition is written by many tasks, not one.
     stage = scratch_dir(spark, "merge")
-    merged.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(stage)
+    merged.write.mode("overwrite").partitionBy(partition).parquet(stage)
     staged = spark.read.schema(updates.schema).parquet(stage).select(*columns)
-    (staged.repartition(partition).write.mode("overwrite")
+    (staged.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition).parquet(target))
     delete_own_path(spark, stage)

@@ -99,8 +99,10 @@ def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Write Parquet partitioned by ``partition_by`` replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition(*partition_by).write
+    partitions present in ``df`` (dynamic partition overwrite). Rows are not
+    shuffled by partition value, so a large partition is written by many
+    tasks."""
+    (df.write
        .mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
