@@ -115,3 +115,55 @@ def event_state_values(spark: SparkSession, root: str) -> DataFrame:
     table = event_transitions(spark, root).checkpoint(eager=True)
     return rewards.value_sweeps(table, DISCOUNT, SWEEPS).select(
         F.col("state").alias("event_type"), "value", "best_value", "best_next")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+ACTION_VALUES = """
+WITH e AS (SELECT DISTINCT * FROM events),
+v AS (SELECT * FROM e WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
+      AND value IS NOT NULL),
+r AS (SELECT user_id, event_type, value,
+             row_number() OVER (PARTITION BY user_id, event_type
+                                ORDER BY ts DESC, event_id DESC, value DESC, props DESC NULLS LAST) - 1 AS later
+      FROM v),
+a AS (SELECT user_id, event_type, count(*) AS n, avg(value) AS mean_reward,
+             sum(0.1 * pow(0.9, later) * value) AS recency_value
+      FROM r GROUP BY user_id, event_type)
+SELECT user_id, event_type, n, mean_reward, recency_value,
+       row_number() OVER (PARTITION BY user_id ORDER BY mean_reward DESC, event_type) = 1 AS greedy
+FROM a
+"""
+
+DAILY_EVENT_FORECASTS = """
+WITH e AS (SELECT DISTINCT * FROM events),
+t AS (SELECT event_type, CAST(ts AS DATE) AS day FROM e WHERE event_type IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT event_type, day, count(*) AS n FROM t GROUP BY event_type, day),
+kinds AS (SELECT DISTINCT event_type FROM t),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM t),
+x AS (SELECT k.event_type, d.day, CAST(coalesce(c.n, 0) AS DOUBLE) AS events
+      FROM kinds k CROSS JOIN days d LEFT JOIN c ON c.event_type = k.event_type AND c.day = d.day),
+w AS (SELECT *, lag(events, 1) OVER o AS naive,
+             CASE WHEN count(*) OVER (o ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+                  THEN avg(events) OVER (o ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS moving_mean,
+             lag(events, 7) OVER o AS past,
+             events - lag(events, 7) OVER o AS diff
+      FROM x WINDOW o AS (PARTITION BY event_type ORDER BY day))
+SELECT event_type, day, events, naive, moving_mean,
+       CASE WHEN count(diff) OVER (o ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+            THEN past + avg(diff) OVER (o ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS seasonal
+FROM w WINDOW o AS (PARTITION BY event_type ORDER BY day)
+"""
+
+IDENTITY_CHECK = """
+WITH e AS (SELECT vec_id, label, embedding FROM embeddings WHERE embedding IS NOT NULL AND label IS NOT NULL),
+u AS (SELECT vec_id, label, unnest(range(1, len(embedding) + 1)) AS i,
+             CAST(unnest(embedding) AS DOUBLE) AS v FROM e),
+m AS (SELECT label, i, avg(v) AS m FROM u GROUP BY label, i),
+n AS (SELECT label, sqrt(sum(m * m)) AS nrm FROM m GROUP BY label),
+c AS (SELECT m.label, m.i, m.m / n.nrm AS c FROM m JOIN n ON m.label = n.label),
+d AS (SELECT u.vec_id, u.label, sqrt(sum((u.v - c.c) * (u.v - c.c))) AS distance
+      FROM u JOIN c ON u.label = c.label AND u.i = c.i GROUP BY u.vec_id, u.label)
+SELECT vec_id, label, distance, distance < 0.7 AS accepted FROM d
+"""

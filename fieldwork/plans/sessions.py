@@ -384,3 +384,15 @@ FROM b LEFT JOIN articles a ON a.item_id = b.item_id
 RATINGS_OF_UNKNOWN_ARTICLES = """
 SELECT * FROM article_ratings r WHERE NOT EXISTS (SELECT 1 FROM articles a WHERE a.item_id = r.item_id)
 """
+
+SIMILAR_ARTICLES = """
+WITH t AS (SELECT item_id, list_sort(list_distinct(list_filter(tags, lambda x: x IS NOT NULL))) AS s
+           FROM articles),
+s AS (SELECT item_id, s, len(s) AS n FROM t WHERE len(s) > 0),
+p AS (SELECT a.item_id AS item_id, b.item_id AS similar_item_id,
+             len(list_intersect(a.s, b.s)) / sqrt(CAST(a.n * b.n AS DOUBLE)) AS similarity
+      FROM s a JOIN s b ON a.item_id <> b.item_id AND len(list_intersect(a.s, b.s)) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS rank
+      FROM p)
+SELECT item_id, similar_item_id, similarity, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 5
+"""

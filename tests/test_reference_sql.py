@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from fieldwork.plans import births, credit, headlines, retail, sessions, taxi
+from fieldwork.plans import births, credit, events, headlines, retail, sessions, taxi
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -28,6 +28,10 @@ CASES = [
     (sessions.unviewed_articles, sessions.UNVIEWED_ARTICLES),
     (taxi.taxi_invalid_rides, taxi.REJECTED_RIDES),
     (retail.retail_url_sources, retail.PAGE_URL_SOURCES),
+    (sessions.similar_articles, sessions.SIMILAR_ARTICLES),
+    (events.event_action_values, events.ACTION_VALUES),
+    (events.event_daily_forecasts, events.DAILY_EVENT_FORECASTS),
+    (events.embedding_identity_check, events.IDENTITY_CHECK),
 ]
 
 
