@@ -396,3 +396,27 @@ r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC
       FROM p)
 SELECT item_id, similar_item_id, similarity, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 5
 """
+
+ARTICLE_VIEWS_DAILY = f"""
+WITH v AS ({PAGE_VIEWS}),
+d AS (SELECT TRY_CAST(content_id AS BIGINT) AS item_id, CAST(view_time AS DATE) AS view_date,
+             count(*) AS views, count(DISTINCT visitor_id) AS visitors
+      FROM v WHERE regexp_full_match(content_id, '[0-9]+') GROUP BY 1, 2)
+SELECT d.item_id, d.view_date, d.views, d.visitors, a.title, a.category
+FROM d LEFT JOIN articles a ON a.item_id = d.item_id
+WHERE d.item_id IS NOT NULL
+"""
+
+VISITOR_PROFILES = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY visitor_id, item_id
+                                        ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
+           FROM article_ratings),
+latest AS (SELECT visitor_id, item_id, rating FROM r WHERE rn = 1 AND rating IS NOT NULL),
+t AS (SELECT DISTINCT item_id, tag FROM (SELECT item_id, unnest(tags) AS tag FROM articles) WHERE tag IS NOT NULL),
+raw AS (SELECT l.visitor_id, t.tag, sum(l.rating) AS raw FROM latest l JOIN t ON l.item_id = t.item_id
+        GROUP BY l.visitor_id, t.tag),
+w AS (SELECT visitor_id, tag, raw / sum(raw) OVER (PARTITION BY visitor_id) AS weight FROM raw)
+SELECT visitor_id, tag, weight,
+       CAST(row_number() OVER (PARTITION BY visitor_id ORDER BY weight DESC, tag) AS INTEGER) AS rank
+FROM w
+"""

@@ -250,3 +250,22 @@ def traffic_autoregressive_forecast(spark: SparkSession, root: str) -> DataFrame
     s, first, n = _series(spark, root)
     z = F.transform("x", lambda v: F.coalesce(v, F.lit(0)).cast("double"))
     return autoregressive_forecast(s.select("page", z.alias("z")), first, n)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw table that state what some jobs return.
+
+TRAFFIC_LONG = """
+WITH u AS (SELECT * FROM page_traffic UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(* EXCLUDE (page)))))
+SELECT page, CAST(strptime(substr(col, 2), '%Y%m%d') AS DATE) AS day,
+       CAST(coalesce(v, 0) AS BIGINT) AS views, v IS NULL AS missing
+FROM u
+"""
+
+TRAFFIC_WEEKLY_MEANS = f"""
+WITH l AS ({TRAFFIC_LONG}), f AS (SELECT min(day) AS d0 FROM l)
+SELECT page, CAST(d0 + CAST(floor(datediff('day', d0, day) / 7) * 7 AS INTEGER) AS DATE) AS week_start,
+       avg(CASE WHEN NOT missing THEN views END) AS mean_views,
+       CAST(count(*) FILTER (WHERE NOT missing) AS INTEGER) AS days_present
+FROM l CROSS JOIN f GROUP BY page, week_start
+"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from fieldwork.plans import births, credit, events, headlines, retail, sessions, taxi
+from fieldwork.plans import births, credit, events, headlines, retail, sessions, taxi, traffic
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -32,6 +32,10 @@ CASES = [
     (events.event_action_values, events.ACTION_VALUES),
     (events.event_daily_forecasts, events.DAILY_EVENT_FORECASTS),
     (events.embedding_identity_check, events.IDENTITY_CHECK),
+    (sessions.article_views_daily, sessions.ARTICLE_VIEWS_DAILY),
+    (sessions.visitor_profiles, sessions.VISITOR_PROFILES),
+    (traffic.traffic_to_long, traffic.TRAFFIC_LONG),
+    (traffic.traffic_weekly, traffic.TRAFFIC_WEEKLY_MEANS),
 ]
 
 
