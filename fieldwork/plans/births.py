@@ -567,3 +567,12 @@ SELECT feature, value, births, low_rate, overall AS overall_rate,
        CASE WHEN overall <> 0 THEN low_rate / overall END AS lift
 FROM s, o
 """
+
+_FEATURES = ["weight_pounds", "mother_age", "plurality", "gestation_weeks"]
+FEATURE_CORRELATIONS = f"""
+WITH c AS ({CLEAN_BIRTHS}),
+f AS (SELECT * FROM c WHERE {" AND ".join(f"{x} IS NOT NULL" for x in _FEATURES)})
+""" + " UNION ALL ".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, corr(CAST({x} AS DOUBLE), CAST({y} AS DOUBLE)) AS corr, "
+    f"covar_samp(CAST({x} AS DOUBLE), CAST({y} AS DOUBLE)) AS covariance FROM f"
+    for x in _FEATURES for y in _FEATURES)

@@ -592,3 +592,17 @@ SELECT coalesce(name_contract_type, '__total__') AS name_contract_type,
        coalesce(code_gender, '__total__') AS code_gender, count(*) AS count
 FROM credit_applications GROUP BY CUBE (name_contract_type, code_gender)
 """
+
+_NUMERIC = ["cnt_children", "amt_income_total", "amt_credit", "amt_annuity", "days_birth", "days_employed",
+            "ext_source_1", "ext_source_2", "ext_source_3"]
+TARGET_CORRELATIONS = """
+WITH t AS (SELECT * REPLACE (nullif(days_employed, 365243) AS days_employed)
+           FROM credit_applications WHERE target IS NOT NULL),
+u AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, corr(CAST({c} AS DOUBLE), CAST(target AS DOUBLE)) AS r, "
+    f"count({c}) AS n FROM t" for c in _NUMERIC) + """),
+v AS (SELECT column_name, CASE WHEN isnan(r) THEN NULL ELSE r END AS corr, n FROM u)
+SELECT column_name, corr, n,
+       CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, column_name) AS INTEGER) AS rank_desc
+FROM v
+"""

@@ -269,3 +269,28 @@ SELECT page, CAST(d0 + CAST(floor(datediff('day', d0, day) / 7) * 7 AS INTEGER)
        CAST(count(*) FILTER (WHERE NOT missing) AS INTEGER) AS days_present
 FROM l CROSS JOIN f GROUP BY page, week_start
 """
+
+AUTOCORRELATION = f"""
+WITH x AS (SELECT page, day, CAST(views AS DOUBLE) AS x FROM ({TRAFFIC_LONG})),
+lags AS (SELECT CAST(unnest(range(1, 15)) AS INTEGER) AS k),
+c AS (SELECT a.page, lags.k AS lag, corr(a.x, b.x) AS r
+      FROM x a CROSS JOIN lags JOIN x b ON b.page = a.page AND b.day = a.day - lags.k
+      GROUP BY a.page, lags.k)
+SELECT page, lag, CASE WHEN isnan(r) THEN NULL ELSE r END AS autocorr FROM c
+"""
+
+INTERPOLATED_GAPS = f"""
+WITH o AS (SELECT page, day, CASE WHEN NOT missing THEN CAST(views AS DOUBLE) END AS v FROM ({TRAFFIC_LONG})),
+w AS (SELECT page, day, v,
+             last_value(CASE WHEN v IS NOT NULL THEN day END IGNORE NULLS) OVER before AS d0,
+             last_value(v IGNORE NULLS) OVER before AS v0,
+             first_value(CASE WHEN v IS NOT NULL THEN day END IGNORE NULLS) OVER after AS d1,
+             first_value(v IGNORE NULLS) OVER after AS v1
+      FROM o
+      WINDOW before AS (PARTITION BY page ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             after AS (PARTITION BY page ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT page, day,
+       CASE WHEN v IS NOT NULL THEN v WHEN d0 IS NULL THEN NULL WHEN d1 IS NULL THEN v0
+            ELSE v0 + (v1 - v0) * datediff('day', d0, day) / datediff('day', d0, d1) END AS views
+FROM w
+"""

@@ -36,6 +36,10 @@ CASES = [
     (sessions.visitor_profiles, sessions.VISITOR_PROFILES),
     (traffic.traffic_to_long, traffic.TRAFFIC_LONG),
     (traffic.traffic_weekly, traffic.TRAFFIC_WEEKLY_MEANS),
+    (traffic.traffic_autocorrelation, traffic.AUTOCORRELATION),
+    (traffic.traffic_interpolate_gaps, traffic.INTERPOLATED_GAPS),
+    (births.births_correlation_matrix, births.FEATURE_CORRELATIONS),
+    (credit.credit_target_correlations, credit.TARGET_CORRELATIONS),
 ]
 
 
