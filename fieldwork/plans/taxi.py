@@ -275,3 +275,13 @@ def taxi_trip_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     arr = vector_to_array("pcs")
     return model.transform(scaled).select(
         "key", *[(arr[j] * signs[j]).alias(f"pc{j + 1}") for j in range(k)])
+
+RIDES_BY_HOUR = f"""
+WITH bad AS ({REJECTED_RIDES}),
+t AS (SELECT try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') AS ts, fare_amount, passenger_count
+      FROM taxi_trips r WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.key = r.key))
+SELECT strftime(ts, '%a') AS dayofweek, CAST(hour(ts) AS INTEGER) AS hourofday, count(*) AS rides,
+       avg(fare_amount) AS mean_fare, avg(passenger_count) AS mean_passengers,
+       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM t GROUP BY 1, 2
+"""

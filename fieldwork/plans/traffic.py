@@ -294,3 +294,23 @@ SELECT page, day,
             ELSE v0 + (v1 - v0) * datediff('day', d0, day) / datediff('day', d0, d1) END AS views
 FROM w
 """
+
+WINDOW_EXAMPLES = f"""
+WITH l AS ({TRAFFIC_LONG}),
+w AS (SELECT page, day AS window_start,
+             list(views) OVER (PARTITION BY page ORDER BY day ROWS BETWEEN CURRENT ROW AND 27 FOLLOWING) AS inputs,
+             lead(views, 28) OVER (PARTITION BY page ORDER BY day) AS label
+      FROM l)
+SELECT page, window_start, inputs, label FROM w WHERE label IS NOT NULL
+"""
+
+CAPPED_SPIKES = f"""
+WITH l AS (SELECT page, day, views, CAST(views AS DOUBLE) AS x FROM ({TRAFFIC_LONG}) WHERE NOT missing),
+s AS (SELECT page, quantile_cont(x, 0.01) AS p1, quantile_cont(x, 0.99) AS p99, skewness(x) AS skew
+      FROM l GROUP BY page),
+c AS (SELECT l.page, l.day, l.views, least(greatest(l.x, s.p1), s.p99) AS capped, s.skew
+      FROM l JOIN s ON l.page = s.page)
+SELECT page, day, views, capped,
+       CASE WHEN skew > 1 THEN ln(capped + 1) WHEN skew < -1 THEN exp(capped) ELSE capped END AS value
+FROM c
+"""

@@ -20,6 +20,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in list(v)]
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):

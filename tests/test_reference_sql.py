@@ -40,6 +40,9 @@ CASES = [
     (traffic.traffic_interpolate_gaps, traffic.INTERPOLATED_GAPS),
     (births.births_correlation_matrix, births.FEATURE_CORRELATIONS),
     (credit.credit_target_correlations, credit.TARGET_CORRELATIONS),
+    (traffic.traffic_window_examples, traffic.WINDOW_EXAMPLES),
+    (traffic.traffic_clean_spikes, traffic.CAPPED_SPIKES),
+    (taxi.taxi_rides_by_hour, taxi.RIDES_BY_HOUR),
 ]
 
 
