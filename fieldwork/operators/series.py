@@ -76,3 +76,43 @@ def label_after_events(steps: DataFrame, events: DataFrame, keys: Sequence[str],
         .distinct().withColumn("__m", F.lit(1))
     return steps.join(marked, [*keys, step], "left").withColumn(
         out, F.coalesce("__m", F.lit(0)).cast("int")).drop("__m")
+
+
+def difference(df: DataFrame, keys: Sequence[str], day: str, value: str, lag: int = 1,
+               times: int = 1, out: str = "diff") -> DataFrame:
+    """(keys, day, out): x[t] - x[t - lag], applied ``times`` times (first,
+    seasonal or repeated differences); NULL where a needed day is missing."""
+    cur = df.select(*keys, day, F.col(value).cast("double").alias(out))
+    for _ in range(times):
+        past = _shifted(cur, keys, day, out, lag, "__past")
+        cur = cur.join(past, [*keys, day], "left").select(*keys, day, (F.col(out) - F.col("__past")).alias(out))
+    return cur
+
+
+def smoothed_seasonal_forecast(df: DataFrame, keys: Sequence[str], day: str, value: str, period: int,
+                               n: int, m: int) -> DataFrame:
+    """Seasonal forecast whose past value is smoothed: the mean of the ``m``
+    days centred on t - period (t - period - m//2 through
+    t - period + m - m//2 - 1) plus the mean of the ``n`` previous seasonal
+    differences."""
+    ma = moving_average(df, keys, day, value, m, "__smooth")
+    smooth = ma.select(*keys, F.date_add(day, period - (m - m // 2)).alias(day), "__smooth")
+    past = _shifted(df, keys, day, value, period, "__past")
+    diffs = df.join(past, [*keys, day]).select(*keys, day, (F.col(value) - F.col("__past")).alias("__diff"))
+    trend = moving_average(diffs, keys, day, "__diff", n, "__trend")
+    fc = smooth.join(trend, [*keys, day]).select(*keys, day, (F.col("__smooth") + F.col("__trend")).alias("forecast"))
+    return df.join(fc, [*keys, day], "left")
+
+
+def running_mean(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Cumulative sum and mean of ``value`` per series in ``order`` (unique
+    per series, numeric), the row itself included. Uses the range-split
+    running totals, so a long series is not summed in one task. NULL values
+    add nothing and are not counted."""
+    from fieldwork.operators.ordering import running_totals
+
+    work = df.withColumn("__x", F.coalesce(F.col(value).cast("double"), F.lit(0.0))) \
+             .withColumn("__c", F.col(value).isNotNull().cast("long"))
+    out = running_totals(work, order, {"__x": "cum_sum", "__c": "__cum_n"}, by=keys)
+    return out.withColumn("cum_mean", F.when(F.col("__cum_n") > 0, F.col("cum_sum") / F.col("__cum_n"))) \
+              .drop("__x", "__c", "__cum_n")

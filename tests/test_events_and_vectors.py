@@ -171,3 +171,36 @@ def test_event_state_values_match_numpy(spark, data_dir):
         q = {n: r + events.DISCOUNT * (best[n] if n else 0.0) for n, (_, r) in table[s].items()}
         top = max(q.values())
         assert q[got.loc[s, "best_next"]] == pytest.approx(top, rel=1e-9)
+
+
+def test_difference_smoothing_and_running_mean(spark):
+    # made-up daily series over 40 days for two keys
+    start = dt.date(2024, 1, 1)
+    rows = [(k, start + dt.timedelta(days=i), float((i * 7 + len(k)) % 11) + i * 0.5)
+            for k in ("a", "bb") for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, day date, v double")
+    pdf = pd.DataFrame(rows, columns=["k", "day", "v"])
+    for key, g in pdf.groupby("k"):
+        x = g.sort_values("day").v.to_numpy()
+        d2 = {r.day: r.diff for r in series.difference(df.where(F.col("k") == key), ["k"], "day", "v", 7, 2).collect()}
+        want = x[14:] - 2 * x[7:-7] + x[:-14]
+        got = [d2[start + dt.timedelta(days=i)] for i in range(14, 40)]
+        assert np.allclose(got, want)
+        fc = {r.day: r.forecast for r in series.smoothed_seasonal_forecast(
+            df.where(F.col("k") == key), ["k"], "day", "v", 14, 3, 4).collect()}
+        for t in range(40):
+            lo = t - 14 - 2
+            ok = lo >= 0 and t - 3 - 14 >= 0
+            if not ok:
+                assert fc[start + dt.timedelta(days=t)] is None
+                continue
+            smooth = x[lo:lo + 4].mean()
+            trend = np.mean([x[s] - x[s - 14] for s in range(t - 3, t)])
+            assert fc[start + dt.timedelta(days=t)] == pytest.approx(smooth + trend)
+    seq = spark.createDataFrame([("a", i, None if i == 3 else float(i)) for i in range(50)],
+                                "k string, t bigint, v double")
+    got = {r.t: (r.cum_sum, r.cum_mean) for r in series.running_mean(seq, ["k"], "t", "v").collect()}
+    vals = [None if i == 3 else float(i) for i in range(50)]
+    for i in range(50):
+        seen = [v for v in vals[:i + 1] if v is not None]
+        assert got[i][0] == pytest.approx(sum(seen)) and got[i][1] == pytest.approx(sum(seen) / len(seen))
