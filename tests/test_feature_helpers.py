@@ -60,3 +60,28 @@ def test_cascade_and_majority(spark):
     assert out.where((F.col("stage") == 1) & (F.col("prediction") != 1.0)).count() == 0
     base = scoring.majority_baseline(df, df, "label").first()
     assert base.majority == 0.0 and base.accuracy == pytest.approx(36 / 60)
+
+
+def test_flag_overlaps_matches_all_pairs(spark):
+    # made-up intervals: one key holds most of them, touching ends and NULLs
+    import random
+
+    from fieldwork.operators.relational import flag_overlaps
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 5 else f"k{i % 3}"
+        s = rnd.randint(0, 2000)
+        rows.append((key, i, s, s + rnd.randint(0, 6)))
+    rows += [("hot", 1000, 50, None), ("k1", 1001, None, 3), ("k2", 1002, 7, 7), ("k2", 1003, 7, 9)]
+    df = spark.createDataFrame(rows, "k string, id bigint, s bigint, e bigint")
+    got = {r.id: r.overlaps for r in flag_overlaps(df, ["k"], "s", "e", "id").collect()}
+    want = {}
+    for k, i, s, e in rows:
+        if s is None or e is None:
+            want[i] = False
+            continue
+        want[i] = any(k2 == k and j != i and s2 is not None and e2 is not None and s <= e2 and s2 <= e
+                      for k2, j, s2, e2 in rows)
+    assert got == want
