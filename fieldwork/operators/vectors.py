@@ -120,3 +120,43 @@ def triplet_margin(triples: DataFrame, vectors: DataFrame, key: str, vec: str,
     an = subtract(f"__{anchor}", f"__{negative}")
     loss = F.greatest(dot(ap, ap) - dot(an, an) + F.lit(alpha), F.lit(0.0))
     return t.agg(F.sum(loss).alias("loss"), F.count(F.lit(1)).cast("bigint").alias("triplets"))
+
+
+def reconstruction_error(fit_on: DataFrame, vec: str, k: int) -> Column:
+    """Column: distance of ``vec`` from its reconstruction by the top ``k``
+    principal components of ``fit_on``: centre with the fit rows' mean,
+    project, and measure what the projection leaves out.
+
+    The fit needs only the d x d covariance (Spark ML ``PCA``); the k
+    components (d x k numbers) are applied as literals, so scoring is a
+    row-wise expression. With orthonormal components the squared error is
+    |x - mean|^2 - |projection|^2.
+    """
+    from pyspark.ml.feature import PCA, StandardScaler
+    from pyspark.ml.functions import array_to_vector
+
+    base = fit_on.withColumn("__vv", array_to_vector(F.transform(vec, lambda x: x.cast("double"))))
+    centre = StandardScaler(withMean=True, withStd=False, inputCol="__vv", outputCol="__c").fit(base)
+    pca = PCA(k=k, inputCol="__c", outputCol="__p").fit(centre.transform(base))
+    mean = F.array(*[F.lit(float(m)) for m in centre.mean.toArray()])
+    comps = pca.pc.toArray().T          # k rows of length d
+    centred = subtract(F.transform(vec, lambda x: x.cast("double")), mean)
+    proj = [dot(centred, F.array(*[F.lit(float(v)) for v in row])) for row in comps]
+    left = dot(centred, centred) - sum((p * p for p in proj), F.lit(0.0))
+    return F.sqrt(F.greatest(left, F.lit(0.0)))
+
+
+def reconstruction_outliers(df: DataFrame, vec: str, k: int, percentile: float = 0.95,
+                            calibration: DataFrame | None = None) -> DataFrame:
+    """Flag vectors whose reconstruction error exceeds the ``percentile`` of
+    the calibration rows' errors (default: all rows); exact percentile with
+    linear interpolation. The components are fitted on the calibration rows.
+    Adds ``error``, ``threshold`` and ``outlier``."""
+    from fieldwork.operators.ordering import exact_quantiles
+
+    calib = calibration if calibration is not None else df
+    error = reconstruction_error(calib, vec, k)
+    cut = exact_quantiles(calib.withColumn("error", error), "error", [percentile]).select("value").first()
+    threshold = None if cut is None else cut[0]
+    return (df.withColumn("error", error).withColumn("threshold", F.lit(threshold).cast("double"))
+              .withColumn("outlier", F.coalesce(F.col("error") > F.col("threshold"), F.lit(False))))

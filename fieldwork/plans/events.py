@@ -167,3 +167,16 @@ d AS (SELECT u.vec_id, u.label, sqrt(sum((u.v - c.c) * (u.v - c.c))) AS distance
       FROM u JOIN c ON u.label = c.label AND u.i = c.i GROUP BY u.vec_id, u.label)
 SELECT vec_id, label, distance, distance < 0.7 AS accepted FROM d
 """
+
+
+OUTLIER_COMPONENTS = 8      # principal components kept for reconstruction
+OUTLIER_PERCENTILE = 0.95   # error percentile above which a vector is flagged
+
+
+def embedding_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Stored embeddings whose distance from their reconstruction by the top
+    8 principal components is above the 95th percentile of all such
+    distances. Rows without a vector are left out."""
+    emb = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
+    flagged = vectors.reconstruction_outliers(emb, "embedding", OUTLIER_COMPONENTS, OUTLIER_PERCENTILE)
+    return flagged.select("vec_id", "label", "error", "threshold", "outlier")

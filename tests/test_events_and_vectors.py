@@ -204,3 +204,19 @@ def test_difference_smoothing_and_running_mean(spark):
     for i in range(50):
         seen = [v for v in vals[:i + 1] if v is not None]
         assert got[i][0] == pytest.approx(sum(seen)) and got[i][1] == pytest.approx(sum(seen) / len(seen))
+
+
+def test_embedding_outliers_match_numpy(spark, small):
+    got = events.embedding_outliers(spark, small).toPandas().set_index("vec_id")
+    emb = pd.read_parquet(os.path.join(small, "embeddings.parquet")).dropna(subset=["embedding"])
+    x = np.stack([np.array(v, float) for v in emb.embedding])
+    c = x - x.mean(axis=0)
+    _, _, vt = np.linalg.svd(c, full_matrices=False)
+    p = vt[:events.OUTLIER_COMPONENTS]
+    err = np.linalg.norm(c - (c @ p.T) @ p, axis=1)
+    cut = np.percentile(err, 95)
+    assert len(got) == len(emb)
+    for vid, e in zip(emb.vec_id, err):
+        assert got.loc[vid, "error"] == pytest.approx(e, rel=1e-6, abs=1e-9)
+    assert got.threshold.iloc[0] == pytest.approx(cut, rel=1e-6)
+    assert got.outlier.sum() == int((err > cut).sum())
