@@ -125,3 +125,21 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def read_labelled_files(spark: SparkSession, root: str, glob: str = "*",
+                        manifest: DataFrame | None = None, with_content: bool = True) -> DataFrame:
+    """Files below ``root`` (one folder per class) as rows of (path, label,
+    length[, content]); empty files are skipped. The label is the name of
+    the file's parent folder, or, when ``manifest`` (file_name, label) is
+    given, the manifest's label for the file name (files it does not list are
+    left out). Spark's binaryFile source lists and reads the files in
+    parallel; with ``with_content`` False only the listing is read."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(root))
+    cols = ["path", "length"] + (["content"] if with_content else [])
+    files = files.where(F.col("length") > 0).select(*cols)
+    if manifest is None:
+        return files.withColumn("label", F.regexp_extract("path", r"([^/]+)/[^/]+$", 1))
+    named = files.withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
+    return named.join(manifest.select("file_name", "label"), "file_name").drop("file_name")

@@ -85,3 +85,23 @@ def test_flag_overlaps_matches_all_pairs(spark):
         want[i] = any(k2 == k and j != i and s2 is not None and e2 is not None and s <= e2 and s2 <= e
                       for k2, j, s2, e2 in rows)
     assert got == want
+
+
+def test_read_labelled_files(spark, scratch):
+    # made-up class folders with one empty file
+    import os
+
+    from fieldwork.sources.files import read_labelled_files
+
+    for label, names in {"cats": ["a.bin", "b.bin"], "dogs": ["c.bin", "empty.bin"]}.items():
+        os.makedirs(os.path.join(scratch, "files", label))
+        for name in names:
+            with open(os.path.join(scratch, "files", label, name), "wb") as fh:
+                fh.write(b"" if name == "empty.bin" else name.encode())
+    got = {(os.path.basename(r.path), r.label, bytes(r.content)) for r in
+           read_labelled_files(spark, os.path.join(scratch, "files"), "*.bin").collect()}
+    assert got == {("a.bin", "cats", b"a.bin"), ("b.bin", "cats", b"b.bin"), ("c.bin", "dogs", b"c.bin")}
+    manifest = spark.createDataFrame([("a.bin", "x"), ("c.bin", "y")], "file_name string, label string")
+    got = {(os.path.basename(r.path), r.label) for r in
+           read_labelled_files(spark, os.path.join(scratch, "files"), manifest=manifest, with_content=False).collect()}
+    assert got == {("a.bin", "x"), ("c.bin", "y")}
