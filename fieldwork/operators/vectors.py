@@ -160,3 +160,48 @@ def reconstruction_outliers(df: DataFrame, vec: str, k: int, percentile: float =
     threshold = None if cut is None else cut[0]
     return (df.withColumn("error", error).withColumn("threshold", F.lit(threshold).cast("double"))
               .withColumn("outlier", F.coalesce(F.col("error") > F.col("threshold"), F.lit(False))))
+
+
+def nearest_match(queries: DataFrame, q_key: str, q_vec: str, gallery: DataFrame, g_key: str, g_vec: str,
+                  threshold: float = 0.7, block_rows: int = 5000) -> DataFrame:
+    """For each query vector, the gallery entry at the smallest L2 distance,
+    and no match (NULL) when that distance is above ``threshold``; ties go to
+    the smaller gallery key. Returns (q_key, match, distance).
+
+    Exact, so every query meets every gallery vector; no (query, gallery)
+    row is ever formed. The gallery is cut into blocks of at most
+    ``block_rows`` vectors by hash position, each block packed into one row;
+    each query is repeated once per block and joined to that block on the
+    block id, finds its nearest vector inside the row with ``aggregate``,
+    and the per-block winners are reduced with a partial min aggregate.
+    Nothing is broadcast, and a block row has a fixed size bound.
+    """
+    from fieldwork.functions.hashing import order_hash
+    from fieldwork.operators.ordering import hash_positions
+
+    g = gallery.where(F.col(g_vec).isNotNull()).select(
+        F.col(g_key).alias("__gk"), F.transform(g_vec, lambda x: x.cast("double")).alias("__gv"))
+    placed = hash_positions(g, order_hash("__gk"), tie_breakers=["__gk"])
+    blocks = placed.groupBy((F.col("position") / block_rows).cast("long").alias("__blk")).agg(
+        F.collect_list(F.struct("__gk", "__gv")).alias("__items"))
+    n_blocks = blocks.agg(F.max("__blk")).first()[0]
+    if n_blocks is None:
+        return queries.select(F.col(q_key), F.lit(None).cast(gallery.schema[g_key].dataType).alias("match"),
+                              F.lit(None).cast("double").alias("distance"))
+    q = queries.select(F.col(q_key).alias("__qk"), F.transform(q_vec, lambda x: x.cast("double")).alias("__qv"))
+    fanned = q.select("__qk", "__qv", F.explode(F.sequence(F.lit(0), F.lit(int(n_blocks)))).alias("__blk"))
+    joined = fanned.join(blocks, "__blk")
+    start = F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast(g.schema["__gk"].dataType).alias("k"))
+
+    def keep_nearer(best: Column, item: Column) -> Column:
+        d = l2_distance("__qv", item["__gv"])
+        cand = F.struct(d.alias("d"), item["__gk"].alias("k"))
+        better = best["d"].isNull() | (d < best["d"]) | ((d == best["d"]) & (item["__gk"] < best["k"]))
+        return F.when(d.isNotNull() & better, cand).otherwise(best)
+
+    local = joined.select("__qk", F.aggregate("__items", start, keep_nearer).alias("b"))
+    best = local.where(F.col("b.d").isNotNull()).groupBy("__qk").agg(F.min(F.struct("b.d", "b.k")).alias("m"))
+    out = q.select("__qk").join(best, "__qk", "left")
+    within = F.col("m.d") <= threshold
+    return out.select(F.col("__qk").alias(q_key), F.when(within, F.col("m.k")).alias("match"),
+                      F.col("m.d").alias("distance"))

@@ -75,22 +75,42 @@ def event_daily_forecasts(spark: SparkSession, root: str) -> DataFrame:
                  .select("event_type", "day", "events", "naive", "moving_mean", "seasonal"))
 
 
+def label_centres(emb: DataFrame) -> DataFrame:
+    """(label, center): the normalised mean vector of each label's
+    embeddings, the gallery of known identities."""
+    v = emb.select("label", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("vv"))
+    means = v.groupBy("label").agg(Summarizer.mean(F.col("vv")).alias("m")).select(
+        "label", vector_to_array("m").alias("m"))
+    return means.select("label", vectors.scale("m", F.lit(1.0) / vectors.norm("m")).alias("center"))
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "embeddings").where(
+        F.col("embedding").isNotNull() & F.col("label").isNotNull())
+
+
 def embedding_identity_check(spark: SparkSession, root: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
     """Each stored vector claims the identity of its label. The gallery holds
     one unit vector per label (the normalised mean of its vectors); a claim is
     accepted when its vector lies within ``threshold`` (L2) of it. Rows
     without a vector or label are left out."""
-    emb = read_table(spark, root, "embeddings").where(
-        F.col("embedding").isNotNull() & F.col("label").isNotNull())
+    emb = _stored(spark, root)
     claims = emb.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
-    means = (claims.select("label", array_to_vector("v").alias("vv"))
-             .groupBy("label").agg(Summarizer.mean(F.col("vv")).alias("m"))
-             .select(F.col("label").alias("g_label"), vector_to_array("m").alias("m")))
-    gallery = means.select("g_label", vectors.scale("m", F.lit(1.0) / vectors.norm("m")).alias("center"))
+    gallery = label_centres(emb).withColumnRenamed("label", "g_label")
     checked = vectors.verify_match(claims, "label", "v", gallery, "g_label", "center", threshold)
     return checked.select("vec_id", "label", "distance", "accepted")
 
 
+def embedding_identification(spark: SparkSession, root: str, threshold: float = MATCH_DISTANCE) -> DataFrame:
+    """Identify each stored vector without its claim: the label whose centre
+    is nearest (L2, ties to the smaller label), or none when even that is
+    farther than ``threshold``; with whether it agrees with the stored label."""
+    emb = _stored(spark, root)
+    found = vectors.nearest_match(emb, "vec_id", "embedding", label_centres(emb), "label", "center", threshold)
+    return emb.select("vec_id", "label").join(found, "vec_id").select(
+        "vec_id", "label", F.col("match").alias("identified"), "distance",
+        F.coalesce(F.col("match") == F.col("label"), F.lit(False)).alias("agrees"))
+
 DISCOUNT = 0.9              # gamma of the state values
 SWEEPS = 50                 # synchronous sweeps of the value updates
 

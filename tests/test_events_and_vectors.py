@@ -220,3 +220,41 @@ def test_embedding_outliers_match_numpy(spark, small):
         assert got.loc[vid, "error"] == pytest.approx(e, rel=1e-6, abs=1e-9)
     assert got.threshold.iloc[0] == pytest.approx(cut, rel=1e-6)
     assert got.outlier.sum() == int((err > cut).sum())
+
+
+def test_nearest_match_matches_numpy(spark, small):
+    emb = pd.read_parquet(os.path.join(small, "embeddings.parquet")).dropna(subset=["embedding"])
+    gallery = spark.read.parquet(os.path.join(small, "embeddings.parquet"))
+    vecs = {i: np.array(v, float) for i, v in zip(emb.vec_id, emb.embedding)}
+    rng = np.random.default_rng(4)
+    ids = list(vecs)
+    # made-up queries: noisy copies of stored vectors and a few random ones
+    qs = [(k, (vecs[ids[k]] + rng.normal(0, 0.05, 64)).tolist()) for k in range(20)]
+    qs += [(100 + k, rng.normal(0, 1, 64).tolist()) for k in range(5)]
+    qdf = spark.createDataFrame(qs, "qid int, v array<double>")
+    got = {r.qid: (r.match, r.distance) for r in
+           vectors.nearest_match(qdf, "qid", "v", gallery, "vec_id", "embedding", 0.7, block_rows=7).collect()}
+    for qid, v in qs:
+        d = {k: np.linalg.norm(np.array(v) - x) for k, x in vecs.items()}
+        best = min(d, key=lambda k: (d[k], k))
+        assert got[qid][1] == pytest.approx(d[best], rel=1e-9)
+        assert got[qid][0] == (best if d[best] <= 0.7 else None)
+
+
+@pytest.mark.parametrize("extract", ["sf0.001", "odd"])
+def test_embedding_identification_matches_numpy(spark, data_dir, extract):
+    root = os.path.join(data_dir, extract)
+    got = events.embedding_identification(spark, root).toPandas().set_index("vec_id")
+    emb = pd.read_parquet(os.path.join(root, "embeddings.parquet")).dropna(subset=["embedding", "label"])
+    centres = {lab: np.mean(np.stack([np.array(v, float) for v in g.embedding]), axis=0)
+               for lab, g in emb.groupby("label")}
+    centres = {k: v / np.linalg.norm(v) for k, v in centres.items()}
+    assert len(got) == len(emb)
+    for vid, lab, v in zip(emb.vec_id, emb.label, emb.embedding):
+        d = {k: np.linalg.norm(np.array(v, float) - c) for k, c in centres.items()}
+        best = min(d, key=lambda k: (d[k], k))
+        row = got.loc[vid]
+        assert row.distance == pytest.approx(d[best], rel=1e-9)
+        want = best if d[best] <= 0.7 else None
+        assert (None if pd.isna(row.identified) else int(row.identified)) == want
+        assert bool(row.agrees) == (want == lab)
