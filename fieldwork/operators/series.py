@@ -116,3 +116,74 @@ def running_mean(df: DataFrame, keys: Sequence[str], order: str, value: str) ->
     out = running_totals(work, order, {"__x": "cum_sum", "__c": "__cum_n"}, by=keys)
     return out.withColumn("cum_mean", F.when(F.col("__cum_n") > 0, F.col("cum_sum") / F.col("__cum_n"))) \
               .drop("__x", "__c", "__cum_n")
+
+
+def debounce(df: DataFrame, keys: Sequence[str], step: str, score: str, threshold: float, gap: int,
+             fanout: int = 64) -> DataFrame:
+    """Firing steps of a per-series trigger: a step fires when its score is
+    above ``threshold`` and it lies more than ``gap`` steps after the last
+    firing (or after step -1 at the start). Steps are 0-based integers.
+    Returns (keys..., step) of the firings.
+
+    The rule is sequential, but it is computed without ordering a series in
+    one task. Steps are cut into blocks of gap + 1, each holding at most one
+    firing. A block maps the offset of the previous block's firing (or
+    none) to the offset of its own through a table of gap + 2 entries, and
+    tables compose by lookup. Blocks are grouped ``fanout`` at a time into
+    parents whose table is the composition of their children's (a missing
+    block resets the state to none), level by level until one unit covers a
+    series; the entering state is then passed back down the levels, each
+    parent handing its children theirs in block order.
+    """
+    from fieldwork.operators.ordering import _null_safe_join
+
+    width = gap + 1
+    none = width
+    cand = df.where(F.col(score) > threshold).select(
+        *keys, F.floor(F.col(step) / width).cast("long").alias("lo"),
+        F.pmod(F.col(step), F.lit(width)).cast("int").alias("off"))
+    blocks = cand.groupBy(*keys, "lo").agg(F.collect_set("off").alias("offs"))
+    table = F.transform(F.sequence(F.lit(0), F.lit(none)), lambda s: F.coalesce(
+        F.array_min(F.filter("offs", lambda o: o >= F.when(s == none, 0).otherwise(s))), F.lit(none)))
+    units = blocks.select(*keys, "lo", F.col("lo").alias("hi"), table.alias("g"))
+    top_block = cand.agg(F.max("lo")).first()[0]
+    if top_block is None:
+        return df.select(*keys, F.col(step)).where(F.lit(False))
+
+    def apply(g, s):
+        return F.element_at(g, s + 1)
+
+    def merge(acc, c):
+        joined = c["lo"] == acc["hi"] + 1
+        g = F.when(joined, F.transform(acc["g"], lambda x: apply(c["g"], x))).otherwise(
+            F.array_repeat(apply(c["g"], F.lit(none)), none + 1))
+        return F.struct(acc["lo"].alias("lo"), c["hi"].alias("hi"), g.alias("g"))
+
+    levels = []
+    span = 1
+    while span <= top_block:
+        span *= fanout
+        kids = units.groupBy(*keys, F.floor(F.col("lo") / span).alias("__p")).agg(
+            F.array_sort(F.collect_list(F.struct("lo", "hi", "g"))).alias("kids"))
+        folded = F.aggregate(F.slice("kids", 2, fanout), F.col("kids")[0], merge)
+        parents = kids.select(*keys, "kids", folded.alias("u")).select(
+            *keys, "kids", F.col("u.lo").alias("lo"), F.col("u.hi").alias("hi"), F.col("u.g").alias("g"))
+        levels.append(parents)
+        units = parents.select(*keys, "lo", "hi", "g")
+
+    entering = units.select(*keys, "lo", F.when(F.col("lo") == 0, F.lit(width - 1)).otherwise(F.lit(none)).alias("e"))
+    for parents in reversed(levels):
+        with_e = _null_safe_join(parents, entering, [*keys, "lo"])
+        start = F.struct((F.col("lo") - 1).alias("hi"), F.col("e").cast("int").alias("s"),
+                         F.array().cast("array<struct<lo:bigint,e:int>>").alias("out"))
+
+        def hand_down(acc, c):
+            e = F.when(c["lo"] == acc["hi"] + 1, acc["s"]).otherwise(F.lit(none)).cast("int")
+            return F.struct(c["hi"].alias("hi"), apply(c["g"], e).cast("int").alias("s"),
+                            F.concat(acc["out"], F.array(F.struct(c["lo"].cast("bigint").alias("lo"),
+                                                                  e.alias("e")))).alias("out"))
+
+        entering = with_e.select(*keys, F.inline(F.aggregate("kids", start, hand_down)["out"]))
+    fired = _null_safe_join(blocks.select(*keys, "lo", table.alias("g")), entering, [*keys, "lo"]) \
+        .select(*keys, "lo", apply(F.col("g"), F.col("e")).alias("off"))
+    return fired.where(F.col("off") < none).select(*keys, (F.col("lo") * width + F.col("off")).alias(step))

@@ -105,3 +105,29 @@ def test_read_labelled_files(spark, scratch):
     got = {(os.path.basename(r.path), r.label) for r in
            read_labelled_files(spark, os.path.join(scratch, "files"), manifest=manifest, with_content=False).collect()}
     assert got == {("a.bin", "x"), ("c.bin", "y")}
+
+
+@pytest.mark.parametrize("gap,fanout", [(5, 3), (75, 64), (0, 2)])
+def test_debounce_matches_sequential_scan(spark, gap, fanout):
+    # made-up trigger scores: one long hot series, short ones, and a series with no peak
+    import random
+
+    from fieldwork.operators.series import debounce
+
+    rnd = random.Random(gap)
+    rows = []
+    for key, n, p in (("hot", 3000, 0.3), ("a", 40, 0.5), ("b", 200, 0.05), ("c", 30, 0.0)):
+        for i in range(n):
+            if key == "b" and 50 <= i < 120:
+                continue
+            rows.append((key, i, rnd.random() if rnd.random() < p else 0.0))
+    df = spark.createDataFrame(rows, "k string, t bigint, s double")
+    got = {(r.k, r.t) for r in debounce(df, ["k"], "t", "s", 0.5, gap, fanout).collect()}
+    want = set()
+    for key in ("hot", "a", "b", "c"):
+        last = -1
+        for _, i, s in sorted(r for r in rows if r[0] == key):
+            if s > 0.5 and i - last > gap:
+                want.add((key, i))
+                last = i
+    assert got == want
