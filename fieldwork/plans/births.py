@@ -11,7 +11,6 @@ multiple), as a model must work before an ultrasound.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (Bucketizer, FeatureHasher, OneHotEncoder, SQLTransformer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.regression import LinearRegression

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from fieldwork.operators.cleaning import impute, keep_valid, treat_skew, winsorize
