@@ -1,8 +1,11 @@
 """Operators over embedding vectors stored as array<float|double> columns.
 
-Vector arithmetic stays in higher-order array functions (JVM side, inside
-whole-stage code generation); no vector ever leaves its row except the bias
-axis of ``neutralize`` and ``equalize``, which is a single vector.
+Vector arithmetic uses Spark's higher-order array functions, so it runs in
+the JVM next to the data (Spark evaluates these lambdas without generated
+code, but no row goes to Python). Vectors stay in their rows; the only
+vectors carried as literals are of fixed size: a bias axis, or the mean and
+the k principal components of a reconstruction. Gallery search packs the
+gallery into blocks of bounded size instead of pairing rows.
 """
 
 from __future__ import annotations
