@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, quality, toxicity
+from fieldwork.llm import bpe, quality, sentences, suffixes, toxicity
 from fieldwork.llm.labelled import labelled_sample
 from fieldwork.sources.tables import read_table
 
@@ -56,3 +56,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_DOCS))
     scored = toxicity.score_toxicity(docs, model, score_col="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def earlier_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings of earlier documents."""
+    cleaned = suffixes.remove_earlier_strings(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentence runs that occur earlier."""
+    return sentences.remove_repeated_passages(read_table(spark, folder, "documents"))
