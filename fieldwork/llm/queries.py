@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, quality, sentences, suffixes, toxicity
+from fieldwork.llm import bpe, decontaminate, neighbours, quality, sentences, suffixes, toxicity
 from fieldwork.llm.labelled import labelled_sample
 from fieldwork.sources.tables import read_table
 
@@ -69,3 +69,15 @@ def earlier_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the sentence runs that occur earlier."""
     return sentences.remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per pair."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find_items(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_items").alias("found")).select("doc_id", "found.*")
