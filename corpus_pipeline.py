@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, quality
-from fieldwork.llm.queries import quality_model, rank_file
+from fieldwork.llm import bpe, decontaminate, near_copies, quality, surrogates
+from fieldwork.llm.queries import SURROGATE_KEY, quality_model, rank_file
 from fieldwork.session import prepare, scratch_dir
 from fieldwork.sources.tables import read_table
 
@@ -24,6 +24,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("_quality") >= 0.3).drop("_quality")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document, that with the smallest id, of each group of near copies."""
+    prepare(spark)
+    classes = near_copies.near_copy_classes(docs)
+    return docs.join(classes.filter("doc_id != class_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that contain an item of the ``benchmark`` table."""
+    prepare(spark)
+    found = decontaminate.find_items(docs, read_table(spark, folder, "benchmark"), found_col="_items")
+    return found.filter(F.size("_items") == 0).drop("_items")
+
+
+def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put surrogates in place of the personal data in each text."""
+    prepare(spark)
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, with the bytes they decode to as a digest."""
     prepare(spark)
@@ -36,6 +56,9 @@ def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality", keep_good),
+    ("near copies", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("private data", replace_private_data),
     ("tokens", to_tokens),
 ]
 
@@ -44,7 +67,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table in ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        path = scratch_dir(spark, f"corpus-{name}")
+        path = scratch_dir(spark, f"corpus-{name}".replace(" ", "-"))
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

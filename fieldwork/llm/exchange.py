@@ -52,14 +52,26 @@ def unpack(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(v.as_buffer(), kind) for v in column]
 
 
+def _leading(keys: np.ndarray, count: int) -> bytes:
+    return pack(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :count])
+
+
+def _whole(leading: np.ndarray, count: int) -> np.ndarray:
+    keys = np.zeros((len(leading) // count, 8), np.uint8)
+    keys[:, :count] = leading.reshape(-1, count)
+    return keys.view(">u8").ravel().astype(np.uint64)
+
+
 def ask(dealt: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], key_bytes: int = 8) -> DataFrame:
     """Answers per (block, bucket).
 
     ``keys_of`` gives a block's distinct keys, sorted, with one long value
     each. ``answer`` gets, over all blocks of a bucket, the values ordered by
     key, the first position of every distinct key and the key number of each
-    value; it returns one byte per value.
+    value; it returns one byte per value. With fewer ``key_bytes`` only the
+    leading bytes of the keys travel: enough for statistics that a rare mix-up
+    of two keys does not hurt.
     """
     buckets = partitions(dealt)
 
@@ -69,11 +81,11 @@ def ask(dealt: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nda
         used = np.flatnonzero(np.diff(at))
         return pa.table({
             "bucket": pa.array(used, pa.int32()), "block": pa.array([key[0].as_py()] * len(used), pa.int32()),
-            "keys": pa.array([pack(keys[at[b]:at[b + 1]]) for b in used], pa.binary()),
+            "keys": pa.array([_leading(keys[at[b]:at[b + 1]], key_bytes) for b in used], pa.binary()),
             "vals": pa.array([pack(values[at[b]:at[b + 1]]) for b in used], pa.binary())})
 
     def answers(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        keys, values = unpack(table["keys"], np.uint64), unpack(table["vals"], np.int64)
+        keys, values = [_whole(k, key_bytes) for k in unpack(table["keys"], np.uint8)], unpack(table["vals"], np.int64)
         ends = np.cumsum([len(k) for k in keys])
         keys, values = np.concatenate(keys), np.concatenate(values)
         order = np.argsort(keys, kind="stable")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, decontaminate, neighbours, quality, sentences, suffixes, toxicity
+from fieldwork.llm import bpe, decontaminate, near_copies, neighbours, quality, sentences, suffixes, surrogates, toxicity, urls
 from fieldwork.llm.labelled import labelled_sample
 from fieldwork.sources.tables import read_table
 
@@ -81,3 +81,31 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.find_items(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("benchmark_items").alias("found")).select("doc_id", "found.*")
+
+
+URL_RULES = [
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by its URL alone."""
+    return urls.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+SURROGATE_KEY = "fieldwork"
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for the personal data in its text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY, count_col="n_replaced")
+
+
+def near_copies_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents"))
