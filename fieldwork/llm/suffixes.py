@@ -25,6 +25,7 @@ LENGTH = 50
 ANCHOR = 16
 # A short string held by more documents than this files its windows one by one.
 COMMON_DOCS = 2000
+SORTED_AT_ONCE = 400_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -170,9 +171,15 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         base = np.cumsum(size) - size
         string = np.repeat(np.arange(len(count)), count)
         step = np.arange(len(string)) - np.repeat(np.cumsum(count) - count, count)
-        order, equal = suffix_order(words8(data), base[string] + step, length)
-        hit = np.zeros(len(string), bool)
-        hit[order] = earlier_match(owner[string[order]], equal)
+        eight, start, hit = words8(data), base[string] + step, np.zeros(len(string), bool)
+        # Ranges of the suffix order, cut between different first words, are sorted one by one.
+        edges = np.sort(eight[start[::1009]])[SORTED_AT_ONCE // 1009::SORTED_AT_ONCE // 1009]
+        part = np.searchsorted(edges, eight[start], side="right").astype(np.int32)
+        for i in range(len(edges) + 1):
+            mine = np.flatnonzero(part == i)
+            if len(mine):
+                order, equal = suffix_order(eight, start[mine], length)
+                hit[mine[order]] = earlier_match(owner[string[mine[order]]], equal)
         # Runs of matched windows within each string become byte ranges.
         opens = hit & np.r_[True, ~hit[:-1] | (string[1:] != string[:-1])]
         closes = hit & np.r_[~hit[1:] | (string[1:] != string[:-1]), True]
