@@ -17,21 +17,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.components import components
+from fieldwork.llm.components import components, settled
 from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order, pack
 from fieldwork.llm.textbytes import _STEP, lowered, mix, runs_of, slices, text_buffer, words
-from fieldwork.session import ensure_checkpoint, scratch_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 12
-BAND_SAMPLES = 3
+BANDS = 16
+BAND_SAMPLES = 4
+# Shingles sampled at a time, few enough to stay in a processor's cache.
+SAMPLED_AT_ONCE = 1 << 14
 # How much more a shingle of one document weighs than one that all documents hold.
-RARE_BONUS = 0.25
-SALTS = 16
+RARE_BONUS = 0.1
+# Pairs that one copy of a set serves, and how fast the leaders of a bucket multiply.
+PAIRS_PER_COPY = 256
+MORE_LEADERS = 8
 KEY_BYTES = 6
 
 
@@ -80,6 +83,14 @@ def samples(first: np.ndarray, code: np.ndarray, weight: np.ndarray, number: int
     return mix(code[chosen] ^ level[chosen].astype(np.int64).astype(np.uint64) * _STEP)
 
 
+def _bands(first: np.ndarray, code: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """One hash per set and band, each of ``BAND_SAMPLES`` samples."""
+    bands = np.zeros((len(first), BANDS), np.uint64)
+    for k in range(BANDS * BAND_SAMPLES):
+        bands[:, k // BAND_SAMPLES] = mix(bands[:, k // BAND_SAMPLES] * _STEP + samples(first, code, weight, k))
+    return bands
+
+
 def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
     """Per document: doc_id, and for possible near copies the hash of the set,
     the bands and the weighted set itself."""
@@ -117,14 +128,20 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
             if not len(row):
                 continue
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            drawn = [samples(first, code, weight, k) for k in range(BANDS * BAND_SAMPLES)]
-            bands = np.stack([mix(drawn[b] + mix(drawn[b + 1] + mix(drawn[b + 2] + np.uint64(b)))) for b in range(0, len(drawn), BAND_SAMPLES)], axis=1)
-            same = np.add.reduceat(mix(code ^ mix(count.astype(np.uint64))), first)
-            for i, (lo, hi) in enumerate(zip(first, np.r_[first[1:], len(row)])):
-                at = a + row[lo]
-                out["same"][at] = int(same[i].view(np.int64))
-                out["bands"][at] = bands[i].view(np.int64)
-                out["codes"][at], out["weights"][at] = pack(code[lo:hi]), pack(weight[lo:hi])
+            ends = np.r_[first[1:], len(row)]
+            same, at = np.add.reduceat(mix(code ^ mix(count.astype(np.uint64))), first).view(np.int64), a + row[first]
+            # Of equal sets, the document with the smallest id carries the set.
+            order = np.lexsort((ids[at], same))
+            carrier = np.sort(order[np.r_[True, same[order][1:] != same[order][:-1]]])
+            for i, hash_of_set in zip(at.tolist(), same.tolist()):
+                out["same"][i] = hash_of_set
+            group = np.cumsum(ends[carrier] - first[carrier]) // SAMPLED_AT_ONCE
+            for part in np.split(carrier, np.flatnonzero(np.diff(group)) + 1):
+                held_in = np.concatenate([np.arange(lo, hi) for lo, hi in zip(first[part], ends[part])])
+                starts = np.cumsum(ends[part] - first[part]) - (ends[part] - first[part])
+                bands = _bands(starts, code[held_in], weight[held_in])
+                for i, lo, hi, band in zip(at[part], first[part], ends[part], bands.view(np.int64)):
+                    out["bands"][i], out["codes"][i], out["weights"][i] = band, pack(code[lo:hi]), pack(weight[lo:hi])
         kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.table([pa.array(v, kind) for v, kind in zip(out.values(), kinds)], names=list(out))
 
@@ -132,14 +149,17 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
         sign, "doc_id long, same long, bands array<long>, codes binary, weights binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity. Many pairs may share
-    the same a: its set goes to several tasks."""
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int"))
-    left = (sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
-            .select(F.col("node").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"),
-                    F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    right = sets.select(F.col("node").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"))
+def _similar(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity.
+
+    Many pairs may share the same a: its set is then copied to several tasks.
+    """
+    sets = signed.filter("codes is not null")
+    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_COPY).cast("int").alias("copies"))
+    salted = pairs.join(copies, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int").alias("copy"))
+    left = (sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"))
+            .join(copies, "a").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,9 +171,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
                 both = cb[at] == ca
                 shared = np.minimum(wa[both], wb[at[both]]).sum(dtype=float)
                 keep.append(bool(shared >= (least - 1e-6) * (wa.sum(dtype=float) + wb.sum(dtype=float) - shared)))
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep, pa.bool_())), batch.column("b").filter(pa.array(keep, pa.bool_()))], names=["a", "b"])
+            keep = pa.array(keep, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], names=["a", "b"])
 
-    joined = salted.join(right, "b").join(left, ["a", "salt"])
+    joined = salted.join(right, "b").join(left, ["a", "copy"])
     return joined.select("a", "b", "codes_a", "weights_a", "codes_b", "weights_b").mapInArrow(compare, "a long, b long")
 
 
@@ -161,40 +182,52 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per document: doc_id and class_id, the smallest id of the
     documents that a chain of near copies links to it.
 
-    In every band bucket the smallest document is compared with all others.
-    Buckets whose documents are then not all in one class go on without it, so
-    no pair of different classes in a bucket stays uncompared. Documents without
-    words are alone in their class; a null id counts as the smallest.
+    Equal sets count as one document. In every bucket of a band one leader is
+    compared with all others. Where that leaves a bucket with several classes,
+    more leaders are compared with the documents of other classes, until each
+    bucket is one class or all its pairs across classes have been compared.
+    Documents without words are alone in their class; a null id counts as the
+    smallest.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint(spark)
-    signed_at, sets_at = scratch_dir(spark, "near-copies"), scratch_dir(spark, "near-copy-sets")
-    _signatures(docs, id_col, text_col, least).write.parquet(signed_at)
-    signed = spark.read.parquet(signed_at)
-    (signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", "codes", "weights")).alias("s"))
-     .select("node", "same", "s.*").write.parquet(sets_at))
-    sets = spark.read.parquet(sets_at)
-    filed = sets.select("node", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "node")
-    crowded = filed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-    pool = filed.join(crowded.select("bucket", "first"), "bucket").checkpoint()
-    links = compared = None
-    classes = spark.createDataFrame([], "node long, component long")
-    while not pool.isEmpty():
-        pairs = pool.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        compared = pairs if compared is None else compared.union(pairs)
-        found = _similar(pairs, sets, least).checkpoint()
-        links = found if links is None else links.union(found)
-        classes = components(links)
-        # Go on where a bucket still holds several classes, without its first document.
-        left = pool.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = (left.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                            F.min(F.when(F.col("node") != F.col("first"), F.col("node"))).alias("next"), F.count("*").alias("n"))
-                 .filter("lo != hi and n > 2"))
-        pool = (pool.filter("node != first").drop("first").join(mixed.select("bucket", F.col("next").alias("first")), "bucket")).checkpoint()
-    members = sets.select("same", "node").join(classes, "node", "left").select("same", F.coalesce("component", "node").alias("class_id"))
+    signed = settled(_signatures(docs, id_col, text_col, least), "near-copies")
+    single = signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
+    filed = single.select("node", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "node")
+    filed = settled(filed, "near-copy-buckets")
+    pool = settled(filed.join(filed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"), "near-copy-crowds")
+    # An original meets more of its copies than they meet each other, so it leads.
+    pool = pool.join(pool.groupBy("node").agg(F.sum("n").alias("met")), "node").withColumn("class", F.col("node"))
+    classes, leaders = None, 1
+    while True:
+        pool = settled(pool, "near-copy-pool")
+        if pool.isEmpty():
+            break
+        order = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
+        lead = pool.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders).select(
+            "bucket", F.col("node").alias("a"), F.col("class").alias("class_a"))
+        pairs = pool.join(lead, "bucket").filter("class != class_a").select("a", F.col("node").alias("b")).distinct()
+        found = settled(_similar(settled(pairs, "near-copy-pairs"), signed, least), "near-copy-links")
+        if classes is not None:
+            known = classes.select(F.col("node"), F.col("component"))
+            found = (found.join(known.withColumnsRenamed({"node": "a", "component": "class_a"}), "a", "left")
+                     .join(known.withColumnsRenamed({"node": "b", "component": "class_b"}), "b", "left")
+                     .select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")))
+        joined = components(found)
+        if classes is None:
+            classes = settled(joined, "near-copy-classes")
+        else:
+            merged = joined.select(F.col("component").alias("up"), F.col("node").alias("component"))
+            grown = classes.join(merged, "component", "left").select("node", F.coalesce("up", "component").alias("component"))
+            fresh = joined.join(classes, "node", "left_anti")
+            classes = settled(grown.unionByName(fresh), "near-copy-classes")
+        pool = pool.drop("class").join(classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+        mixed = pool.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo != hi").select("bucket")
+        pool = pool.filter(F.col("n") > leaders + 1).join(mixed, "bucket", "left_semi")
+        leaders *= MORE_LEADERS
+    members = single.select("same", "node")
+    if classes is not None:
+        members = members.join(classes, "node", "left").select("same", F.coalesce("component", "node").alias("class_id"))
+    else:
+        members = members.withColumnRenamed("node", "class_id")
     real = lambda c: F.when(F.col(c) != LEAST_ID, F.col(c))
     return (signed.select("doc_id", "same").join(members, "same", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .select(real("doc_id").alias("doc_id"), real("class_id").alias("class_id")))
