@@ -26,6 +26,7 @@ ANCHOR = 16
 # A short string held by more documents than this files its windows one by one.
 COMMON_DOCS = 2000
 SORTED_AT_ONCE = 400_000
+BUCKETS_PER_PARTITION = 3
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -35,7 +36,9 @@ def words8(data: np.ndarray) -> np.ndarray:
     so that numbers order like the bytes."""
     x = data.astype(np.uint64)
     for shift in (1, 2, 4):
-        x = (x[:-shift] << np.uint64(8 * shift)) | x[shift:]
+        low = x[shift:]
+        x = x[:-shift] << np.uint64(8 * shift)
+        x |= low
     return x
 
 
@@ -108,7 +111,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     nothing; a null id counts as the smallest.
     """
     dealt = deal(docs, id_col, text_col)
-    buckets = partitions(docs)
+    buckets = partitions(docs) * BUCKETS_PER_PARTITION
 
     def anchors(table: pa.Table):
         """All window runs of a block, positions counted within the block."""
