@@ -24,7 +24,7 @@ from fieldwork.llm.textbytes import mix, slices, span_codes, text_buffer
 LENGTH = 50
 ANCHOR = 16
 # A short string held by more documents than this files its windows one by one.
-COMMON_DOCS = 2000
+COMMON_DOCS = 20_000
 SORTED_AT_ONCE = 400_000
 BUCKETS_PER_PARTITION = 3
 
