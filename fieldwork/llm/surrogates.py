@@ -100,6 +100,15 @@ def entities(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
 
 
+def _promising(text: Column) -> Column:
+    """Whether a text holds a character or a title that every entity needs."""
+    out = text.rlike("[0-9@=:]")
+    for title in TITLES:
+        if not any(title.startswith(other) for other in TITLES if other != title):
+            out = out | text.contains(title)
+    return out
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """Replace every entity in the whole text; all other columns stay.
 
@@ -109,8 +118,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     made = F.transform(entities(F.col(text_col)), lambda e: surrogate(e, key))
     text = F.array_join(F.transform(F.arrays_zip(between.alias("kept"), made.alias("made")),
                                     lambda p: F.concat(p["kept"], F.coalesce(p["made"], F.lit("")))), "")
-    found = F.col(text_col).rlike(ANY)
-    out = docs.withColumn(count_col, F.size(entities(F.col(text_col)))) if count_col else docs
+    found = _promising(F.col(text_col))
+    out = docs.withColumn(count_col, F.when(found, F.size(entities(F.col(text_col)))).otherwise(0)) if count_col else docs
     return out.withColumn(text_col, F.when(found, text).otherwise(F.col(text_col)))
 
 
