@@ -126,6 +126,14 @@ def profile(df: DataFrame) -> DataFrame:
         "min_value", "max_value", "mean", "stddev", "q1", "median", "q3")
 
 
+def pearson(a: str, b: str) -> Column:
+    """Pearson correlation over rows where both are present; NULL when either
+    is constant there."""
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation and sample covariance for every ordered pair of
     ``cols`` (the diagonal is 1.0 and the sample variance), in one aggregate."""
@@ -134,7 +142,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for j, b in enumerate(cols):
             if j < i:
                 continue
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r_{i}_{j}"))
+            aggs.append(pearson(a, b).alias(f"r_{i}_{j}"))
             aggs.append(F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{i}_{j}"))
     wide = df.agg(*aggs)
     rows = []

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from fieldwork.functions.hashing import hash_bucket, order_hash
 from fieldwork.operators.metrics import confusion_counts, roc_auc_from_curve, roc_curve
 from fieldwork.operators.ordering import exact_quantiles, hash_positions
-from fieldwork.operators.profiling import missing_report
+from fieldwork.operators.profiling import missing_report, pearson
 from fieldwork.session import output_dir
 from fieldwork.sources.files import write_csv, write_json
 from fieldwork.sources.tables import read_table
@@ -175,7 +175,7 @@ def credit_target_correlations(spark: SparkSession, root: str) -> DataFrame:
                and not isinstance(f.dataType, (T.StringType, T.BooleanType))]
     stats = apps.agg(*[F.struct(
         F.lit(c).alias("column_name"),
-        F.corr(F.col(c).cast("double"), F.col(LABEL).cast("double")).alias("corr"),
+        pearson(c, LABEL).alias("corr"),
         F.count(c).cast("bigint").alias("n")).alias(f"s{i}") for i, c in enumerate(numeric)])
     # one row holding every column's statistics: rank by sorting that array
     ordered = F.array_sort(F.array(*[F.col(f"s{i}") for i in range(len(numeric))]),

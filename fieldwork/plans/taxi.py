@@ -55,8 +55,8 @@ def _any_null() -> Column:
 def rejection_reason() -> Column:
     """The first cleaning rule a ride breaks, NULL for a valid ride."""
     return (F.when(pickup_ts().isNull(), F.lit("unparseable_time"))
-             .when(~(F.col("fare_amount") >= MIN_FARE), F.lit("fare_below_minimum"))
-             .when(~(F.col("passenger_count") > 0), F.lit("no_passengers"))
+             .when(~F.coalesce(F.col("fare_amount") >= MIN_FARE, F.lit(False)), F.lit("fare_below_minimum"))
+             .when(~F.coalesce(F.col("passenger_count") > 0, F.lit(False)), F.lit("no_passengers"))
              .when(_any_null(), F.lit("missing_coordinate"))
              .when(~_in_area(), F.lit("outside_area")))
 
