@@ -9,6 +9,16 @@ samples bring likely pairs together; the exact similarity decides.
 A set can only reach the wanted similarity with another if that share of its
 weight lies in shingles that other documents hold too. The counts tell, so
 only such documents are sampled and compared.
+
+Many documents may each be fairly close to one original without being near
+copies of each other. Comparing all of them would take the square of their
+number. Instead one leader of each bucket is compared with the rest, and what
+sets a document apart from the leader files it anew. For x and y in a bucket
+led by L let N be the weight a document has above L, M what it lacks of L, and
+t the least similarity. If x and y have nothing new in common, they reach t
+only if  t N(x) + M(x) - (1 - t) |L|  <=  t (M(y) - N(y)),  and the same with x
+and y swapped. So near copies that L does not link share a new shingle, or one
+of them is shorter than L by enough; all other pairs need no comparison.
 """
 
 from __future__ import annotations
@@ -93,7 +103,8 @@ def _bands(first: np.ndarray, code: np.ndarray, weight: np.ndarray) -> np.ndarra
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
     """Per document: doc_id, and for possible near copies the hash of the set,
-    the bands and the weighted set itself."""
+    the bands, the weighted shingles that other documents hold too, and the
+    weight ``own`` of those that none does."""
     dealt = deal(docs, id_col, text_col)
     span = np.log2(max(docs.count(), 2))
 
@@ -115,7 +126,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
         keys, _ = keys_of(table)
         held = in_key_order(answers)
         ids = table["doc_id"].to_numpy()
-        out = {"doc_id": ids, "same": [None] * len(ids), "bands": [None] * len(ids), "codes": [None] * len(ids), "weights": [None] * len(ids)}
+        out = {"doc_id": ids, "same": [None] * len(ids), "bands": [None] * len(ids), "codes": [None] * len(ids), "weights": [None] * len(ids), "own": [None] * len(ids)}
         for a, row, code, count in sets_of(table):
             if not len(code):
                 continue
@@ -124,7 +135,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
             shared = np.bincount(row, weight * (level > 0))
             maybe = shared >= (least - 1e-6) * np.bincount(row, weight)
             mine = maybe[row]
-            row, code, weight, count = row[mine], code[mine], weight[mine], count[mine]
+            row, code, weight, count, known = row[mine], code[mine], weight[mine], count[mine], level[mine] > 0
             if not len(row):
                 continue
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
@@ -141,41 +152,67 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
                 starts = np.cumsum(ends[part] - first[part]) - (ends[part] - first[part])
                 bands = _bands(starts, code[held_in], weight[held_in])
                 for i, lo, hi, band in zip(at[part], first[part], ends[part], bands.view(np.int64)):
-                    out["bands"][i], out["codes"][i], out["weights"][i] = band, pack(code[lo:hi]), pack(weight[lo:hi])
-        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+                    others = known[lo:hi]
+                    out["bands"][i], out["own"][i] = band, float(weight[lo:hi][~others].sum(dtype=float))
+                    out["codes"][i], out["weights"][i] = pack(code[lo:hi][others]), pack(weight[lo:hi][others])
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.float64()]
         return pa.table([pa.array(v, kind) for v, kind in zip(out.values(), kinds)], names=list(out))
 
     return dealt.groupBy("block").cogroup(ask(dealt, keys_of, held_by, KEY_BYTES).groupBy("block")).applyInArrow(
-        sign, "doc_id long, same long, bands array<long>, codes binary, weights binary")
+        sign, "doc_id long, same long, bands array<long>, codes binary, weights binary, own double")
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity.
+def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b), whether their sets reach the similarity and, where
+    ``refer`` is set, what sets b apart from a.
 
+    ``fresh`` has a key for every shingle that b holds more of than a, ``excess``
+    is t N + M - (1 - t) |a| and ``gap`` is M - N (see the module's description).
     Many pairs may share the same a: its set is then copied to several tasks.
     """
     sets = signed.filter("codes is not null")
     copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_COPY).cast("int").alias("copies"))
-    salted = pairs.join(copies, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int").alias("copy"))
-    left = (sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"))
+    salted = pairs.join(copies, "a").select("a", "b", "refer", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int").alias("copy"))
+    left = (sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"), F.col("own").alias("own_a"))
             .join(copies, "a").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"), F.col("own").alias("own_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for ca, wa, cb, wb in zip(*(batch.column(c) for c in ("codes_a", "weights_a", "codes_b", "weights_b"))):
+            linked, fresh, excess, gap = [], [], [], []
+            for a, refer, ca, wa, own_a, cb, wb, own_b in zip(*(batch.column(c) for c in (
+                    "a", "refer", "codes_a", "weights_a", "own_a", "codes_b", "weights_b", "own_b"))):
                 ca, cb = np.frombuffer(ca.as_buffer(), np.uint64), np.frombuffer(cb.as_buffer(), np.uint64)
                 wa, wb = np.frombuffer(wa.as_buffer(), np.float32), np.frombuffer(wb.as_buffer(), np.float32)
-                at = np.minimum(np.searchsorted(cb, ca), len(cb) - 1)
-                both = cb[at] == ca
-                shared = np.minimum(wa[both], wb[at[both]]).sum(dtype=float)
-                keep.append(bool(shared >= (least - 1e-6) * (wa.sum(dtype=float) + wb.sum(dtype=float) - shared)))
-            keep = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], names=["a", "b"])
+                at = np.minimum(np.searchsorted(ca, cb), len(ca) - 1)
+                held = np.where(ca[at] == cb, wa[at], np.float32(0))
+                shared = np.minimum(held, wb).sum(dtype=float)
+                size_a = wa.sum(dtype=float) + own_a.as_py()
+                more, lacks = wb.sum(dtype=float) + own_b.as_py() - shared, size_a - shared
+                linked.append(bool(shared >= (least - 1e-6) * (size_a + more)))
+                # A little less than exact, so that rounding excludes no pair.
+                excess.append(least * more + lacks - (1 - least + 1e-5) * size_a)
+                gap.append(lacks - more)
+                fresh.append(mix(cb[wb > held] + mix(np.array([a.as_py()]).view(np.uint64))).view(np.int64) if refer.as_py() else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), batch.column("refer"), pa.array(linked, pa.bool_()),
+                 pa.array(fresh, pa.list_(pa.int64())), pa.array(excess, pa.float64()), pa.array(gap, pa.float64())],
+                names=["a", "b", "refer", "linked", "fresh", "excess", "gap"])
 
     joined = salted.join(right, "b").join(left, ["a", "copy"])
-    return joined.select("a", "b", "codes_a", "weights_a", "codes_b", "weights_b").mapInArrow(compare, "a long, b long")
+    return joined.select("a", "b", "refer", "codes_a", "weights_a", "own_a", "codes_b", "weights_b", "own_b").mapInArrow(
+        compare, "a long, b long, refer boolean, linked boolean, fresh array<long>, excess double, gap double")
+
+
+def _filed_anew(compared: DataFrame, least: float) -> DataFrame:
+    """Finer buckets of the documents compared with a leader: one per new
+    shingle, and one for those whose lengths allow a link without any."""
+    compared = compared.filter("refer")
+    reach = compared.groupBy("a").agg(F.max("gap").alias("widest"), F.min(F.when(~F.col("linked"), F.col("excess"))).alias("nearest"))
+    by_length = compared.join(reach, "a").filter(
+        (F.col("excess") <= least * F.col("widest")) & (~F.col("linked") | (least * F.col("gap") >= F.col("nearest"))))
+    return (compared.select(F.explode("fresh").alias("bucket"), F.col("b").alias("node"))
+            .union(by_length.select(F.xxhash64("a").alias("bucket"), F.col("b").alias("node"))))
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -183,51 +220,41 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents that a chain of near copies links to it.
 
     Equal sets count as one document. In every bucket of a band one leader is
-    compared with all others. Where that leaves a bucket with several classes,
-    more leaders are compared with the documents of other classes, until each
-    bucket is one class or all its pairs across classes have been compared.
-    Documents without words are alone in their class; a null id counts as the
-    smallest.
+    compared with all others. Where that leaves several classes, the documents
+    are filed anew by what sets them apart from the leader, and each finer
+    bucket gets more leaders, until every bucket is one class or all its pairs
+    across classes are settled. Documents without words are alone in their
+    class; a null id counts as the smallest.
     """
     signed = settled(_signatures(docs, id_col, text_col, least), "near-copies")
     single = signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
-    filed = single.select("node", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "node")
-    filed = settled(filed, "near-copy-buckets")
-    pool = settled(filed.join(filed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"), "near-copy-crowds")
-    # An original meets more of its copies than they meet each other, so it leads.
-    pool = pool.join(pool.groupBy("node").agg(F.sum("n").alias("met")), "node").withColumn("class", F.col("node"))
-    classes, leaders = None, 1
+    single = settled(single, "near-copy-sets")
+    pool = single.select("node", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "node")
+    classes, leaders = single.select("node", F.col("node").alias("class")), 1
     while True:
-        pool = settled(pool, "near-copy-pool")
+        pool = settled(pool, "near-copy-buckets")
+        crowds = pool.join(classes, "node").groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo != hi").select("bucket", "n")
+        pool = settled(pool.join(crowds, "bucket").join(classes, "node"), "near-copy-crowds")
         if pool.isEmpty():
             break
+        # An original meets more of its copies than they meet each other, so it leads.
+        met = pool.groupBy("node").agg(F.sum("n").alias("met"))
         order = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
-        lead = pool.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders).select(
-            "bucket", F.col("node").alias("a"), F.col("class").alias("class_a"))
-        pairs = pool.join(lead, "bucket").filter("class != class_a").select("a", F.col("node").alias("b")).distinct()
-        found = settled(_similar(settled(pairs, "near-copy-pairs"), signed, least), "near-copy-links")
-        if classes is not None:
-            known = classes.select(F.col("node"), F.col("component"))
-            found = (found.join(known.withColumnsRenamed({"node": "a", "component": "class_a"}), "a", "left")
-                     .join(known.withColumnsRenamed({"node": "b", "component": "class_b"}), "b", "left")
-                     .select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")))
-        joined = components(found)
-        if classes is None:
-            classes = settled(joined, "near-copy-classes")
-        else:
-            merged = joined.select(F.col("component").alias("up"), F.col("node").alias("component"))
-            grown = classes.join(merged, "component", "left").select("node", F.coalesce("up", "component").alias("component"))
-            fresh = joined.join(classes, "node", "left_anti")
-            classes = settled(grown.unionByName(fresh), "near-copy-classes")
-        pool = pool.drop("class").join(classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
-        mixed = pool.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo != hi").select("bucket")
-        pool = pool.filter(F.col("n") > leaders + 1).join(mixed, "bucket", "left_semi")
+        lead = pool.join(met, "node").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders).select(
+            "bucket", F.col("node").alias("a"), F.col("class").alias("class_a"), ((F.col("place") == 1) & (F.col("n") > leaders + 1)).alias("refer"))
+        pairs = (pool.join(lead, "bucket").filter("node != a and (refer or class != class_a)")
+                 .groupBy("a", F.col("node").alias("b")).agg(F.max("refer").alias("refer")))
+        compared = settled(_compared(settled(pairs, "near-copy-pairs"), signed, least), "near-copy-links")
+        links = (compared.filter("linked").select("a", "b")
+                 .join(classes.withColumnsRenamed({"node": "a", "class": "class_a"}), "a")
+                 .join(classes.withColumnsRenamed({"node": "b", "class": "class_b"}), "b")
+                 .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        merged = components(links).withColumnsRenamed({"node": "class", "component": "up"})
+        classes = settled(classes.join(merged, "class", "left").select("node", F.coalesce("up", "class").alias("class")), "near-copy-classes")
+        pool = _filed_anew(compared, least)
         leaders *= MORE_LEADERS
-    members = single.select("same", "node")
-    if classes is not None:
-        members = members.join(classes, "node", "left").select("same", F.coalesce("component", "node").alias("class_id"))
-    else:
-        members = members.withColumnRenamed("node", "class_id")
+    members = single.select("same", "node").join(classes, "node").select("same", F.col("class").alias("class_id"))
     real = lambda c: F.when(F.col(c) != LEAST_ID, F.col(c))
     return (signed.select("doc_id", "same").join(members, "same", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .select(real("doc_id").alias("doc_id"), real("class_id").alias("class_id")))

@@ -71,6 +71,35 @@ def test_near_copies_share_a_class(docs, texts):
     assert all(got[i] == i for i in alone)
 
 
+def test_chains_in_a_crowd_around_one_original(spark):
+    """Variants of a text that is itself absent: classes lie between the
+    components of clearly similar and of barely similar pairs."""
+    rng = random.Random(11)
+    base = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(150)]
+    made = []
+    for i in range(150):
+        words = list(rng.choice(made) if made and i % 5 == 0 else base)
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(10**6)}"
+        made.append(words[:len(words) - rng.choice([0, 0, 0, 10, 25, 45])])
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in made]
+
+    def classes(least: float) -> list[int]:
+        label = list(range(len(sets)))
+        for i, x in enumerate(sets):
+            for j in range(i):
+                if len(x & sets[j]) >= least * len(x | sets[j]) and label[i] != label[j]:
+                    old, new = max(label[i], label[j]), min(label[i], label[j])
+                    label = [new if v == old else v for v in label]
+        return label
+
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string")
+    got = dict(near_copies.near_copy_classes(table).collect())
+    sure, possible = classes(0.83), classes(0.77)
+    assert len(set(sure)) > 10
+    assert all(got[i] == got[sure[i]] and possible[i] == possible[got[i]] for i in got)
+
+
 def test_sampling_estimates_weighted_similarity():
     rng = np.random.default_rng(3)
     code = np.sort(rng.integers(1, 2**63, 300).astype(np.uint64))
