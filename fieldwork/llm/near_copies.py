@@ -15,10 +15,15 @@ copies of each other. Comparing all of them would take the square of their
 number. Instead one leader of each bucket is compared with the rest, and what
 sets a document apart from the leader files it anew. For x and y in a bucket
 led by L let N be the weight a document has above L, M what it lacks of L, and
-t the least similarity. If x and y have nothing new in common, they reach t
-only if  t N(x) + M(x) - (1 - t) |L|  <=  t (M(y) - N(y)),  and the same with x
-and y swapped. So near copies that L does not link share a new shingle, or one
-of them is shorter than L by enough; all other pairs need no comparison.
+t the least similarity. x and y reach t only if the weight that both have above
+L is at least
+
+    (t N(x) + M(x) - (1 - t) |L|  -  t (M(y) - N(y))) / (1 + t)
+
+and the same with x and y swapped. A document that L does not link is thus
+filed under its rarer new shingles only: the most frequent ones are left out as
+long as their weight is below this bound. Pairs that meet nowhere any more need
+no comparison.
 """
 
 from __future__ import annotations
@@ -44,7 +49,7 @@ SAMPLED_AT_ONCE = 1 << 14
 RARE_BONUS = 0.1
 # Pairs that one copy of a set serves, and how fast the leaders of a bucket multiply.
 PAIRS_PER_COPY = 256
-MORE_LEADERS = 8
+MORE_LEADERS = 4
 KEY_BYTES = 6
 
 
@@ -166,8 +171,9 @@ def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b), whether their sets reach the similarity and, where
     ``refer`` is set, what sets b apart from a.
 
-    ``fresh`` has a key for every shingle that b holds more of than a, ``excess``
-    is t N + M - (1 - t) |a| and ``gap`` is M - N (see the module's description).
+    ``fresh`` has a key for every shingle that b holds more of than a and
+    ``above`` how much more, ``excess`` is t N + M - (1 - t) |a| and ``gap`` is
+    M - N (see the module's description).
     Many pairs may share the same a: its set is then copied to several tasks.
     """
     sets = signed.filter("codes is not null")
@@ -179,7 +185,7 @@ def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, fresh, excess, gap = [], [], [], []
+            linked, fresh, above, excess, gap = [], [], [], [], []
             for a, refer, ca, wa, own_a, cb, wb, own_b in zip(*(batch.column(c) for c in (
                     "a", "refer", "codes_a", "weights_a", "own_a", "codes_b", "weights_b", "own_b"))):
                 ca, cb = np.frombuffer(ca.as_buffer(), np.uint64), np.frombuffer(cb.as_buffer(), np.uint64)
@@ -193,26 +199,31 @@ def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
                 # A little less than exact, so that rounding excludes no pair.
                 excess.append(least * more + lacks - (1 - least + 1e-5) * size_a)
                 gap.append(lacks - more)
-                fresh.append(mix(cb[wb > held] + mix(np.array([a.as_py()]).view(np.uint64))).view(np.int64) if refer.as_py() else None)
+                new = wb > held if refer.as_py() else np.zeros(len(wb), bool)
+                fresh.append(mix(cb[new] + mix(np.array([a.as_py()]).view(np.uint64))).view(np.int64))
+                above.append((wb - held)[new])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), batch.column("refer"), pa.array(linked, pa.bool_()),
-                 pa.array(fresh, pa.list_(pa.int64())), pa.array(excess, pa.float64()), pa.array(gap, pa.float64())],
-                names=["a", "b", "refer", "linked", "fresh", "excess", "gap"])
+                 pa.array(fresh, pa.list_(pa.int64())), pa.array(above, pa.list_(pa.float32())), pa.array(excess, pa.float64()), pa.array(gap, pa.float64())],
+                names=["a", "b", "refer", "linked", "fresh", "above", "excess", "gap"])
 
     joined = salted.join(right, "b").join(left, ["a", "copy"])
     return joined.select("a", "b", "refer", "codes_a", "weights_a", "own_a", "codes_b", "weights_b", "own_b").mapInArrow(
-        compare, "a long, b long, refer boolean, linked boolean, fresh array<long>, excess double, gap double")
+        compare, "a long, b long, refer boolean, linked boolean, fresh array<long>, above array<float>, excess double, gap double")
 
 
 def _filed_anew(compared: DataFrame, least: float) -> DataFrame:
     """Finer buckets of the documents compared with a leader: one per new
-    shingle, and one for those whose lengths allow a link without any."""
+    shingle that can decide, and one for those that may be linked without any."""
     compared = compared.filter("refer")
     reach = compared.groupBy("a").agg(F.max("gap").alias("widest"), F.min(F.when(~F.col("linked"), F.col("excess"))).alias("nearest"))
-    by_length = compared.join(reach, "a").filter(
-        (F.col("excess") <= least * F.col("widest")) & (~F.col("linked") | (least * F.col("gap") >= F.col("nearest"))))
-    return (compared.select(F.explode("fresh").alias("bucket"), F.col("b").alias("node"))
-            .union(by_length.select(F.xxhash64("a").alias("bucket"), F.col("b").alias("node"))))
+    bound = F.greatest(F.col("excess") - least * F.col("widest"), F.when(F.col("linked"), F.col("nearest") - least * F.col("gap")))
+    bound = compared.join(reach.filter("nearest is not null"), "a").select("a", F.col("b").alias("node"), "fresh", "above", (bound / (1 + least)).alias("bound"))
+    keys = bound.select("a", "node", "bound", F.inline(F.arrays_zip("fresh", "above"))).withColumnRenamed("fresh", "bucket")
+    common = Window.partitionBy("a", "node").orderBy(F.desc("n"), "bucket")
+    deciding = (keys.join(keys.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket")
+                .withColumn("left_out", F.sum("above").over(common)).filter("left_out >= bound"))
+    return deciding.select("bucket", "node").union(bound.filter("bound <= 0").select(F.xxhash64("a").alias("bucket"), "node"))
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
