@@ -45,10 +45,10 @@ def iou(a: Column, b: Column) -> Column:
 
 
 def suppress_overlaps(df: DataFrame, image: str, box_id: str, score: str = "score",
-                      iou_threshold: float = 0.5, max_boxes: int = 10) -> DataFrame:
+                      iou_threshold: float = 0.5, max_boxes: int | None = None) -> DataFrame:
     """Greedy non-max suppression across all classes: per image, take boxes
     by falling score (ties by id) and keep one unless it overlaps a kept box
-    by more than ``iou_threshold``; stop at ``max_boxes``. Returns the kept
+    by more than ``iou_threshold``; stop at ``max_boxes`` if given. Returns the kept
     rows' (image, box_id, score, corners)."""
     box = F.struct((-F.col(score)).alias("k"), F.col(box_id).alias("id"), F.col(score).alias("score"),
                    *[F.col(c).cast("double").alias(c) for c in BOX])
@@ -57,7 +57,8 @@ def suppress_overlaps(df: DataFrame, image: str, box_id: str, score: str = "scor
 
     def step(kept: Column, b: Column) -> Column:
         clear = F.forall(kept, lambda k: iou(k, b) <= iou_threshold)
-        return F.when((F.size(kept) < max_boxes) & clear, F.concat(kept, F.array(b))).otherwise(kept)
+        room = F.lit(True) if max_boxes is None else F.size(kept) < max_boxes
+        return F.when(room & clear, F.concat(kept, F.array(b))).otherwise(kept)
 
     kept = per_image.select(image, F.explode(F.aggregate("boxes", empty, step)).alias("b"))
     return kept.select(image, F.col("b.id").alias(box_id), F.col("b.score").alias(score),

@@ -85,8 +85,10 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, key: str, o
     columns = updates.columns
     if path_exists(spark, target):
         touched = [r[0] for r in updates.select(partition).distinct().collect()]
-        existing = (spark.read.schema(updates.schema).parquet(target)
-                    .where(F.col(partition).isin(touched)).select(*columns))
+        in_touched = F.col(partition).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition).isNull()
+        existing = spark.read.schema(updates.schema).parquet(target).where(in_touched).select(*columns)
         combined = existing.unionByName(updates)
     else:
         combined = updates
@@ -308,12 +310,14 @@ def births_training_shards(spark: SparkSession, root: str, size: int = 512,
                            seed: int = 7) -> DataFrame:
     """Train examples shuffled with a seed into numbered shards of ``size``.
 
-    Positions come from a seeded hash order; identical examples carry a
-    per-row salt so a repeated example spreads over many ranges.
+    Positions come from a seeded hash order of key and copy number, so a
+    repeated example spreads over many ranges and the shards do not depend on
+    how the input is split into files or tasks.
     """
     train = _examples(spark, root).where(F.col("split") == "train").select("key")
-    salted = train.withColumn("__salt", F.monotonically_increasing_id())
-    ranked = hash_positions(salted, order_hash("key", "__salt", seed=seed), tie_breakers=["key"])
+    copies = train.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    numbered = copies.select("key", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("copy"))
+    ranked = hash_positions(numbered, order_hash("key", "copy", seed=seed), tie_breakers=["key", "copy"])
     shards = ranked.select(
         "key", (F.col("position") / size).cast("bigint").alias("shard"),
         (F.col("position") % size).cast("int").alias("position"))

@@ -33,7 +33,6 @@ from fieldwork.sources.tables import read_table
 KEY = "sk_id_curr"
 LABEL = "target"
 EMPLOYED_SENTINEL = 365243
-MAX_CATEGORIES = 10000
 
 
 def _applications(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +51,15 @@ def flag_sentinel(df: DataFrame, col: str, value, flag: str) -> DataFrame:
 
 # ------------------------------------------------------------ preparation
 
+def _constant_array(values: list[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
+def _one_hot(col: str, values: list[str]) -> Column:
+    """One 0/1 number per value; all zeros for NULL and unknown values."""
+    return F.transform(_constant_array(values), lambda v: F.coalesce((F.col(col) == v).cast("double"), F.lit(0.0)))
+
+
 class CreditFeatures:
     """Fitted statistics of the feature preparation: category vocabularies,
     numeric medians, minima and maxima, all learned on train rows."""
@@ -80,8 +88,11 @@ class CreditFeatures:
         d = json.loads(text)
         return cls(d["categories"], d["medians"], d["minima"], d["maxima"])
 
-    def feature_columns(self) -> list[Column]:
-        """One double column per feature name, in ``names`` order."""
+    def feature_values(self) -> Column:
+        """Array of doubles, one per feature name, in ``names`` order.
+
+        A vocabulary is one constant array, so its size adds no expressions.
+        """
         cols = []
         for c in self.medians:
             lo, hi, med = self.minima[c], self.maxima[c], self.medians[c]
@@ -91,22 +102,17 @@ class CreditFeatures:
             else:
                 scaled = (x - F.lit(lo)) / F.lit(hi - lo)
             cols.append(scaled)
-        for c, values in self.categories.items():
-            for v in values:
-                cols.append(F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0)))
-        return cols
+        return F.concat(F.array(*cols).cast("array<double>"), *[_one_hot(c, v) for c, v in self.categories.items()])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """(sk_id_curr, target, features map) with the fitted statistics."""
         prepared = flag_sentinel(df, "days_employed", EMPLOYED_SENTINEL, "days_employed_anom")
-        values = F.array(*self.feature_columns())
-        names = F.array(*[F.lit(n) for n in self.names])
-        return prepared.select(KEY, LABEL, F.map_from_arrays(names, values).alias("features"))
+        return prepared.select(KEY, LABEL, F.map_from_arrays(_constant_array(self.names), self.feature_values()).alias("features"))
 
     def vectors(self, df: DataFrame) -> DataFrame:
         """(sk_id_curr, target, features vector) for MLlib estimators."""
         prepared = flag_sentinel(df, "days_employed", EMPLOYED_SENTINEL, "days_employed_anom")
-        return prepared.select(KEY, LABEL, array_to_vector(F.array(*self.feature_columns())).alias("features"))
+        return prepared.select(KEY, LABEL, array_to_vector(self.feature_values()).alias("features"))
 
 
 def fit_credit_features(apps: DataFrame) -> CreditFeatures:
@@ -120,9 +126,6 @@ def fit_credit_features(apps: DataFrame) -> CreditFeatures:
     if strings:
         pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in strings])
         vocab = train.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-        n_values = vocab.count()
-        if n_values > MAX_CATEGORIES:
-            raise ValueError(f"{n_values} category values exceed {MAX_CATEGORIES}; hash them instead")
         for row in vocab.orderBy("c", "v").collect():
             categories[row.c].append(row.v)
     nums = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in numeric])

@@ -72,11 +72,7 @@ def next_item_examples(spark: SparkSession, root: str) -> DataFrame:
     folder = output_dir(spark, "next_item_examples")
     for split in ("train", "eval"):
         write_csv(examples.where(F.col("split") == split).drop("split"), f"{folder}/{split}", header=True)
-    schema = ("visitor_id string, visit_id bigint, hit_number int, content_id string, category string, "
-              "author string, next_content_id string")
-    parts = [spark.read.schema(schema).option("header", "true").csv(f"{folder}/{s}")
-             .withColumn("split", F.lit(s)) for s in ("train", "eval")]
-    return parts[0].unionByName(parts[1])
+    return examples
 
 
 def content_vocabularies(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +83,7 @@ def content_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     vocab = views.select(F.inline(kinds)).where(F.col("value").isNotNull()).distinct()
     folder = output_dir(spark, "content_vocabularies")
     vocab.repartition("kind").write.mode("overwrite").partitionBy("kind").text(folder)
-    return spark.read.text(folder).select("kind", "value")
+    return vocab
 
 
 def article_views_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -132,10 +128,15 @@ def article_tags(articles: DataFrame) -> DataFrame:
         .where(F.col("tag").isNotNull())
 
 
+def tag_ratings(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
+    """Sum ``raw`` of a visitor's latest ratings per tag of the rated items."""
+    rated = latest_ratings(ratings).where(F.col("rating").isNotNull())
+    return rated.join(item_tags, "item_id").groupBy("visitor_id", "tag").agg(F.sum("rating").alias("raw"))
+
+
 def user_profiles(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     """Rating-weighted tag sums per visitor, scaled to total one and ranked."""
-    rated = latest_ratings(ratings).where(F.col("rating").isNotNull())
-    raw = rated.join(item_tags, "item_id").groupBy("visitor_id", "tag").agg(F.sum("rating").alias("raw"))
+    raw = tag_ratings(ratings, item_tags)
     total = Window.partitionBy("visitor_id")
     weighted = raw.withColumn("weight", F.col("raw") / F.sum("raw").over(total))
     order = Window.partitionBy("visitor_id").orderBy(F.desc("weight"), "tag")
@@ -149,12 +150,15 @@ def visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return user_profiles(ratings, tags)
 
 
-def recommend(profiles: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10) -> DataFrame:
+def recommend(raw: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` unrated items per visitor by profile . item tags (score > 0),
     ties to the smaller item id. Candidates come from a join on tag, so only
-    items sharing a tag with the profile are scored."""
-    scores = (profiles.select("visitor_id", "tag", "weight").join(item_tags, "tag")
-              .groupBy("visitor_id", "item_id").agg(F.sum("weight").alias("score")))
+    items sharing a tag with the profile are scored. ``raw`` holds tag sums
+    as of ``tag_ratings``; they are added before the division by the visitor's
+    total, so that equal scores are exactly equal."""
+    profiles = raw.withColumn("total", F.sum("raw").over(Window.partitionBy("visitor_id")))
+    scores = (profiles.join(item_tags, "tag").groupBy("visitor_id", "item_id")
+              .agg((F.sum("raw") / F.first("total")).alias("score")))
     unrated = scores.join(rated.select("visitor_id", "item_id").distinct(), ["visitor_id", "item_id"],
                           "left_anti").where(F.col("score") > 0)
     order = Window.partitionBy("visitor_id").orderBy(F.desc("score"), "item_id")
@@ -167,7 +171,7 @@ def recommend_articles(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     """Top 10 unrated articles for each visitor by tag-profile score."""
     ratings = read_table(spark, root, "article_ratings")
     tags = article_tags(read_table(spark, root, "articles"))
-    return recommend(user_profiles(ratings, tags), tags, ratings, k)
+    return recommend(tag_ratings(ratings, tags), tags, ratings, k)
 
 
 # Articles with more distinct tags than this are compared through the tag

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldwork.plans.births import POUNDS_TO_KG
+from fieldwork.plans.births import IS_MALE_VOCAB, POUNDS_TO_KG
 from fieldwork.sources.files import path_exists
 
 MESSAGE_SCHEMA = T.StructType([
@@ -102,15 +102,25 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _bool(fields["alcohol_use"]).alias("alcohol_use"))
 
 
-def score_messages(model: PipelineModel, accepted: DataFrame, shards: int = 8) -> DataFrame:
+def _as_trained(text: Column) -> Column:
+    """The text in the spelling that the model was trained on, whatever its case."""
+    known = [F.when(F.lower(text) == v.lower(), F.lit(v)) for v in IS_MALE_VOCAB]
+    return F.coalesce(*known, text)
+
+
+def score_messages(model: PipelineModel, accepted: DataFrame, shards: int | None = None) -> DataFrame:
     """Scored rows: predicted pounds converted to kg and rounded to 2 places,
     NULL when the prediction is negative. Rows are grouped by 20 s window and
-    key shard before the model runs, so each task scores whole groups."""
+    key shard before the model runs, so each task scores whole groups; by
+    default there are as many shards as shuffle partitions. Messages without a
+    readable time form a group of their own."""
+    shards = shards or int(accepted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = (accepted
-               .withColumn("__window", F.window("source_timestamp", "20 seconds").start)
+               .withColumn("__window", F.floor(F.unix_seconds("source_timestamp") / 20))
                .withColumn("__shard", F.pmod(F.xxhash64("source_id"), F.lit(shards)))
                .repartition(shards, "__window", "__shard"))
-    features = grouped.withColumn("mother_age_f", F.col("mother_age")) \
+    features = grouped.withColumn("is_male_f", F.col("is_male")).withColumn("is_male", _as_trained(F.col("is_male"))) \
+        .withColumn("mother_age_f", F.col("mother_age")) \
         .withColumn("mother_age", F.col("mother_age").cast("int")) \
         .withColumn("gestation_f", F.col("gestation_weeks")) \
         .withColumn("gestation_weeks", F.col("gestation_weeks").cast("int"))
@@ -118,7 +128,7 @@ def score_messages(model: PipelineModel, accepted: DataFrame, shards: int = 8) -
     kg = F.when(F.col("prediction") >= 0, F.round(F.col("prediction") * POUNDS_TO_KG, 2))
     return scored.select(
         "source_id", "source_timestamp", F.col("mother_age_f").alias("mother_age"), "plurality",
-        F.col("gestation_f").alias("gestation_weeks"), "is_male", "mother_race", "mother_married",
+        F.col("gestation_f").alias("gestation_weeks"), F.col("is_male_f").alias("is_male"), "mother_race", "mother_married",
         "cigarette_use", "alcohol_use", kg.cast("double").alias("estimated_weight_kg"))
 
 
@@ -127,13 +137,15 @@ def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str, dat
     rows = rows.dropDuplicates([key]).withColumn(date_col, F.to_date("source_timestamp"))
     if path_exists(spark, target):
         dates = [r[0] for r in rows.select(date_col).distinct().collect()]
-        existing = spark.read.parquet(target).where(F.col(date_col).isin(dates)).select(key, date_col)
-        rows = rows.join(existing, [key, date_col], "left_anti")
+        touched = F.col(date_col).isin([d for d in dates if d is not None]) | F.col(date_col).isNull()
+        rows = rows.join(spark.read.parquet(target).where(touched).select(key), key, "left_anti")
     rows.write.mode("append").partitionBy(date_col).parquet(target)
 
 
-def scoring_batch(model_path: str, target: str, quarantine: str, shards: int = 8):
-    """The ``foreachBatch`` function of the scoring stream."""
+def scoring_batch(model_path: str, target: str, quarantine: str, shards: int | None = None):
+    """The ``foreachBatch`` function of the scoring stream.
+
+    Rejects are partitioned by batch, so a replayed batch replaces its own."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -142,8 +154,9 @@ def scoring_batch(model_path: str, target: str, quarantine: str, shards: int = 8
             "message_id", "published_at", "format", "payload", "reject_reason",
             F.lit(batch_id).cast("bigint").alias("batch_id"))
         (rejected.dropDuplicates(["message_id", "reject_reason"])
-                 .write.mode("append").parquet(quarantine))
-        accepted = parsed.where(F.col("reject_reason").isNull() & F.col("source_timestamp").isNotNull())
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(quarantine))
+        accepted = parsed.where(F.col("reject_reason").isNull())
         scored = score_messages(PipelineModel.load(model_path), accepted, shards)
         _append_new(spark, scored, target, "source_id", "event_date")
         parsed.unpersist()
@@ -152,7 +165,7 @@ def scoring_batch(model_path: str, target: str, quarantine: str, shards: int = 8
 
 
 def run_scoring_stream(spark: SparkSession, source: str, model_path: str, target: str,
-                       quarantine: str, checkpoint: str, shards: int = 8) -> DataFrame:
+                       quarantine: str, checkpoint: str, shards: int | None = None) -> DataFrame:
     """Process every message file present now (``availableNow``), append
     predictions to ``target`` and rejects to ``quarantine``, and return the
     typed target table. Running it again continues from the checkpoint."""
