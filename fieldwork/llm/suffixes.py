@@ -42,6 +42,11 @@ def words8(data: np.ndarray) -> np.ndarray:
     return x
 
 
+def words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The numbers of ``words8`` at some positions only, without making all."""
+    return np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[at].astype(np.uint64)
+
+
 def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of consecutive windows with the same anchor: anchor hash, first
     window, number of windows and text index."""
@@ -80,20 +85,21 @@ def earlier_match(docs: np.ndarray, equal: np.ndarray) -> np.ndarray:
     return (before + stretch * span < rank) | (after - stretch * span < rank)
 
 
-def suffix_order(eight: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_order(data: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes at ``start`` to depth ``length``, and whether each
     shares that depth with the one before it. Suffixes that already differ
     from both neighbours are left where they are as the depth grows."""
     steps = [*range(0, length - 8, 8), length - 8]
-    order = np.argsort(eight[start], kind="stable")
-    value = eight[start[order]]
+    value = words_at(data, start)
+    order = np.argsort(value, kind="stable")
+    value = value[order]
     equal = np.r_[False, value[1:] == value[:-1]]
     for at in steps[1:]:
         tied = np.flatnonzero(equal | np.r_[equal[1:], False])
         if not len(tied):
             break
         group = np.cumsum(~equal)[tied]
-        value = eight[start[order[tied]] + at]
+        value = words_at(data, start[order[tied]] + at)
         inner = np.lexsort((value, group))
         order[tied] = order[tied][inner]
         value = value[inner]
@@ -167,26 +173,28 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pa.table([pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names=names)
 
     def match(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        count = np.concatenate(unpack(table["windows"], np.int32)).astype(np.int64)
+        count = np.concatenate(unpack(table["windows"], np.int32))
         owner = np.concatenate(unpack(table["owner"], np.int64))
         data = np.concatenate([*unpack(table["data"], np.uint8), np.zeros(8, np.uint8)])
-        size = count + length - 1
-        base = np.cumsum(size) - size
-        string = np.repeat(np.arange(len(count)), count)
-        step = np.arange(len(string)) - np.repeat(np.cumsum(count) - count, count)
-        eight, start, hit = words8(data), base[string] + step, np.zeros(len(string), bool)
+        # Strings lie end to end, and each is length - 1 bytes longer than its number of windows.
+        string = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        start = np.arange(len(string), dtype=np.int32) + string * np.int32(length - 1)
+        hit = np.zeros(len(string), bool)
         # Ranges of the suffix order, cut between different first words, are sorted one by one.
-        edges = np.sort(eight[start[::1009]])[SORTED_AT_ONCE // 1009::SORTED_AT_ONCE // 1009]
-        part = np.searchsorted(edges, eight[start], side="right").astype(np.int32)
+        edges = np.sort(words_at(data, start[::1009]))[SORTED_AT_ONCE // 1009::SORTED_AT_ONCE // 1009]
+        part = np.concatenate([np.searchsorted(edges, words_at(data, start[a:a + SORTED_AT_ONCE]), side="right").astype(np.int32)
+                               for a in range(0, len(start), SORTED_AT_ONCE)])
         for i in range(len(edges) + 1):
             mine = np.flatnonzero(part == i)
             if len(mine):
-                order, equal = suffix_order(eight, start[mine], length)
+                order, equal = suffix_order(data, start[mine], length)
                 hit[mine[order]] = earlier_match(owner[string[mine[order]]], equal)
         # Runs of matched windows within each string become byte ranges.
         opens = hit & np.r_[True, ~hit[:-1] | (string[1:] != string[:-1])]
         closes = hit & np.r_[~hit[1:] | (string[1:] != string[:-1]), True]
-        owner_of, lo, hi = string[opens], step[opens], step[closes] + length
+        before = np.cumsum(count) - count
+        owner_of = string[opens]
+        lo, hi = np.flatnonzero(opens) - before[owner_of], np.flatnonzero(closes) - before[owner_of] + length
         out, strings = [], 0
         for block, n, places, rows, starts, later in zip(
                 table["block"], unpack(table["windows"], np.int32), unpack(table["places"], np.int32),
