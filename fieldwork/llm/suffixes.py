@@ -66,7 +66,8 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     fresh = whole & np.r_[True, (low[1:] != low[:-1]) | (row[1:] != row[:-1])]
     first = np.flatnonzero(fresh)
     count = np.add.reduceat(whole, first) if len(first) else none
-    return low[first], first, count, row[first]
+    # Smallest hashes crowd near zero; mixed again they spread evenly over the buckets.
+    return mix(low[first] + _A), first, count, row[first]
 
 
 def earlier_match(docs: np.ndarray, equal: np.ndarray) -> np.ndarray:
