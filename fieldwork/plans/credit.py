@@ -12,7 +12,7 @@ import json
 import math
 import random
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -295,13 +295,11 @@ def _prob_default() -> Column:
     return vector_to_array("probability").getItem(1)
 
 
-def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees with validation-based early stopping; probabilities for
-    the score rows and the validation AUC on every row."""
-    apps = _applications(spark, root)
+def fit_default_model(spark: SparkSession, apps: DataFrame) -> tuple[CreditFeatures, GBTClassificationModel]:
+    """Boosted trees that stop early on a validation part of the train rows,
+    saved with their feature importances."""
     fitted = _fitted(spark, apps)
-    vec = _label_double(fitted.vectors(apps))
-    train = _split_fit_valid(vec.where(F.col(LABEL).isNotNull()))
+    train = _split_fit_valid(_label_double(fitted.vectors(_train(apps))))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4,
                         stepSize=0.1, validationIndicatorCol="is_valid", validationTol=0.001, seed=5)
     model = gbt.fit(train)
@@ -311,7 +309,17 @@ def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
     imp = model.featureImportances.toArray().tolist()
     spark.createDataFrame([(n, float(v)) for n, v in zip(names, imp)], "feature string, importance double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{folder}/importances")
-    valid_pred = model.transform(train.where("is_valid"))
+    return fitted, model
+
+
+def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities of the boosted-tree default model for the score rows,
+    with its validation AUC on every row."""
+    apps = _applications(spark, root)
+    fitted, model = fit_default_model(spark, apps)
+    folder = output_dir(spark, "credit_default_model")
+    vec = _label_double(fitted.vectors(apps))
+    valid_pred = model.transform(_split_fit_valid(_train(vec)).where("is_valid"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                         metricName="areaUnderROC").evaluate(valid_pred)
     scored = model.transform(vec.where(F.col(LABEL).isNull()))
@@ -496,9 +504,8 @@ def credit_local_surrogates(spark: SparkSession, root: str, samples: int = 200,
     import pandas as pd
 
     apps = _applications(spark, root)
-    fitted = _fitted(spark, apps)
-    vec = _label_double(fitted.vectors(apps))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(vec.where(F.col(LABEL).isNotNull()))
+    fitted, model = fit_default_model(spark, apps)
+    vec = fitted.vectors(apps)
     names = fitted.names
     k = len(names)
     train_arr = vec.where(F.col(LABEL).isNotNull()).select(vector_to_array("features").alias("a"))

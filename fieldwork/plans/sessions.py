@@ -252,20 +252,62 @@ def similar_articles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------ next item
 
-def transition_lists(train: DataFrame, context: str, k: int) -> DataFrame:
-    """Top ``k`` next items per context value by train transition count."""
-    counts = train.groupBy(context, "next_content_id").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy(context).orderBy(F.desc("n"), "next_content_id")
-    top = counts.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k)
-    return top.groupBy(context).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("r", "next_content_id"))),
-                    lambda s: s["next_content_id"]).alias(f"{context}_list"))
+# Views that a context needs before its own counts weigh as much as overall popularity.
+PRIOR_VIEWS = 5000
+CONTEXTS = ["content_id", "category", "author"]
+_ENTRIES = "array<struct<id:string,share:double,seen:double>>"
+
+
+def transition_shares(train: DataFrame, shares: DataFrame, context: str, k: int, prior: int) -> DataFrame:
+    """Per context value: ``weight``, how far its own counts are trusted, and
+    its ``k`` likeliest next items with their overall share and the part of the
+    smoothed share that was seen in this context."""
+    counts = train.where(F.col(context).isNotNull()).groupBy(context, "next_content_id").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(context))
+    parts = counts.join(shares, "next_content_id").withColumns(
+        {"seen": F.col("n") / (total + prior), "weight": total / (total + prior)})
+    order = Window.partitionBy(context).orderBy(
+        F.desc(F.col("share") * (1 - F.col("weight")) + F.col("seen")), "next_content_id")
+    top = parts.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k)
+    entry = F.struct(F.col("next_content_id").alias("id"), "share", "seen")
+    return top.groupBy(context).agg(F.first("weight").alias(f"{context}_weight"),
+                                    F.collect_list(entry).cast(_ENTRIES).alias(f"{context}_top"))
+
+
+def rank_next_items(train: DataFrame, views: DataFrame, k: int = 10, prior: int = PRIOR_VIEWS) -> DataFrame:
+    """``views`` with ``ranked``, the ``k`` likeliest next items of each.
+
+    The score is the mean of three shares: how often an item follows this
+    item, this category and this author. Each is smoothed towards the item's
+    overall share, so a context seen a few times cannot displace popular items.
+    """
+    shares = train.groupBy("next_content_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "next_content_id", (F.col("n") / train.select(F.count(F.lit(1))).scalar()).alias("share"))
+    popular = shares.orderBy(F.desc("share"), "next_content_id").limit(k).collect()
+    entries = F.array(*[F.struct(F.lit(r.next_content_id).alias("id"), F.lit(r.share).alias("share"),
+                                 F.lit(0.0).alias("seen")) for r in popular]).cast(_ENTRIES)
+    trusted = F.lit(0.0)
+    for context in CONTEXTS:
+        views = views.join(transition_shares(train, shares, context, k, prior), context, "left")
+        entries = F.concat(F.coalesce(f"{context}_top", F.array().cast(_ENTRIES)), entries)
+        trusted += F.coalesce(f"{context}_weight", F.lit(0.0))
+
+    def score(item: Column) -> Column:
+        own = F.filter("entries", lambda e: e["id"] == item)
+        seen = F.aggregate(own, F.lit(0.0), lambda total, e: total + e["seen"])
+        return own[0]["share"] * (len(CONTEXTS) - F.col("trusted")) + seen
+
+    candidates = F.array_distinct(F.transform("entries", lambda e: e["id"]))
+    scored = F.array_sort(F.transform(candidates, lambda i: F.struct((-score(i)).alias("order"), i.alias("id"))))
+    return (views.withColumns({"entries": entries, "trusted": trusted})
+            .withColumn("ranked", F.slice(F.transform(scored, lambda s: s["id"]), 1, k))
+            .drop("entries", "trusted", *[f"{c}_{part}" for c in CONTEXTS for part in ("weight", "top")]))
 
 
 def next_item_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Rank likely next articles from train transitions (item, then category
-    and author of the current view, then overall popularity) and report top-1
-    and top-10 accuracy on the eval examples."""
+    """Rank likely next articles by smoothed train transitions from the current
+    article, its category and its author, and report top-1 and top-10 accuracy
+    on the eval examples."""
     examples = next_item_examples_from(_views(spark, root))
     articles = read_table(spark, root, "articles").select(
         F.col("item_id").cast("string").alias("content_id"), F.col("category").alias("a_category"))
@@ -273,20 +315,9 @@ def next_item_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         "category", F.coalesce("category", "a_category")).drop("a_category")
     train = examples.where(F.col("split") == "train")
     evals = examples.where(F.col("split") == "eval")
-    popular = [r[0] for r in train.groupBy("next_content_id").count()
-               .orderBy(F.desc("count"), "next_content_id").limit(k).collect()]
-    by_item = transition_lists(train, "content_id", k)
-    by_cat = transition_lists(train, "category", k)
-    by_author = transition_lists(train, "author", k)
-    scored = (evals.join(by_item, "content_id", "left").join(by_cat, "category", "left")
-                   .join(by_author, "author", "left"))
-    empty = F.array().cast("array<string>")
-    ranked = F.slice(F.array_distinct(F.concat(
-        F.coalesce("content_id_list", empty), F.coalesce("category_list", empty),
-        F.coalesce("author_list", empty), F.array(*[F.lit(p) for p in popular]).cast("array<string>"))), 1, k)
-    hits = scored.select(
-        F.array_contains(ranked, F.col("next_content_id")).cast("double").alias("top_k"),
-        (F.element_at(ranked, 1) == F.col("next_content_id")).cast("double").alias("top_1"))
+    hits = rank_next_items(train, evals, k).select(
+        F.array_contains("ranked", F.col("next_content_id")).cast("double").alias("top_k"),
+        (F.get("ranked", F.lit(0)) == F.col("next_content_id")).cast("double").alias("top_1"))
     stats = hits.agg(F.avg("top_k").alias("top_k"), F.coalesce(F.avg("top_1"), F.lit(0.0)).alias("top_1"),
                      F.count(F.lit(1)).cast("double").alias("n_eval"))
     n_train = train.select(F.count(F.lit(1)).cast("double")).scalar()
