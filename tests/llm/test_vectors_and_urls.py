@@ -30,7 +30,24 @@ def test_nearest_vectors_match_brute_force(spark):
 def test_fewer_vectors_than_wanted(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 2.0])], "vec_id long, embedding array<float>")
     got = neighbours.nearest(table, F.col("vec_id") == 0, 5).collect()
-    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] in ([], [(0, 1, 1, 0.0)])
+    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] == [(0, 1, 1, 0.0)]
+
+
+def test_one_very_long_vector_hides_no_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEW", 20)
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(30, 120)), 20, axis=0) + 0.5 * rng.normal(size=(600, 120))
+    x = (x * rng.uniform(0.8, 1.2, (600, 1))).astype(np.float32)
+    x[300] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(table, F.col("vec_id") % 20 == 0, 10).collect()
+    found = 0
+    for q in range(0, 600, 20):
+        score = (x.astype(float) * x[q].astype(float)).sum(axis=1)
+        mine = {r["rank"]: r["vec_id"] for r in got if r["query_id"] == q}
+        assert sorted(mine) == list(range(1, 11))
+        found += len(set(mine.values()) & set([i for i in np.argsort(-score) if i != q][:10]))
+    assert found >= 0.9 * 300
 
 
 def test_rules_decide_and_models_judge_the_rest(spark):
