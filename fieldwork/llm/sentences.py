@@ -1,12 +1,15 @@
 """Passages repeated across documents, found as runs of consecutive sentences.
 
-Every run of ``RUN`` consecutive sentences is hashed. The first document to
-hold a run keeps it; in every other place the run's sentences are removed. A
-document is judged on its input text, whatever else is removed.
+Every run of one to three consecutive sentences is hashed if it has enough
+words: the fewer sentences, the more words, so that long sentences count alone
+and common short phrases do not. The first document to hold a run keeps it; in
+every other place the run's sentences are removed. A document is judged on its
+input text, whatever else is removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order
 from fieldwork.llm.textbytes import _STEP, lowered, mix, slices, text_buffer, words
 
-RUN = 3
-RUN_WORDS = 10
+# Words that a run of one, two and three sentences needs.
+RUN_WORDS = (25, 15, 10)
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -26,22 +29,23 @@ _ENDS[[ord(c) for c in ".!?\n"]] = True
 
 @dataclass
 class Runs:
-    """Sentence ranges and, per run of sentences, its hash and first sentence."""
+    """Sentence ranges and, per run of sentences, its hash, first sentence and length."""
 
     start: np.ndarray
     end: np.ndarray
     row: np.ndarray
     code: np.ndarray
     first: np.ndarray
+    count: np.ndarray
 
 
-def sentence_runs(data: np.ndarray, offsets: np.ndarray, run: int, least_words: int) -> Runs:
+def sentence_runs(data: np.ndarray, offsets: np.ndarray, least_words: Sequence[int]) -> Runs:
     """Sentences end at ``.``, ``!``, ``?``, a line end or the end of the text;
     letter case, spacing and punctuation do not matter."""
     found = words(data, offsets)
     none = np.zeros(0, np.int64)
     if not len(found.code):
-        return Runs(none, none, none, np.zeros(0, np.uint64), none)
+        return Runs(none, none, none, np.zeros(0, np.uint64), none, none)
     stops = np.r_[0, np.cumsum(_ENDS[data])]
     fresh = np.r_[True, (np.diff(stops[found.start]) > 0) | (np.diff(found.row) > 0)]
     first = np.flatnonzero(fresh)
@@ -55,39 +59,43 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, run: int, least_words:
     start[np.r_[True, row[1:] != row[:-1]]] = offsets[row[np.r_[True, row[1:] != row[:-1]]]]
     end = np.r_[start[1:], offsets[-1]]
     end = np.minimum(end, offsets[row + 1])
-    n = max(len(codes) - run + 1, 0)
-    total, held = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for i in range(run):
-        total, held = total * _STEP + codes[i:i + n], held + size[i:i + n]
-    at = np.flatnonzero((row[:n] == row[run - 1:]) & (held >= least_words)) if n else none
-    return Runs(start, end, row, mix(total[at]), at)
-
-
-def _runs_of(table: pa.Table, run: int, least_words: int):
+    total, held, code, at = np.zeros(len(codes), np.uint64), np.zeros(len(codes), np.int64), [], []
+    for i, least in enumerate(least_words[:len(codes)]):
+        n = len(codes) - i
+        total, held = total[:n] * _STEP + codes[i:], held[:n] + size[i:]
+        at.append(np.flatnonzero((row[:n] == row[i:]) & (held >= least)))
+        code.append(mix(total[at[-1]]))
+    count = np.repeat(np.arange(1, len(at) + 1), [len(a) for a in at])
+    code, at = np.concatenate(code), np.concatenate(at)
+    order = np.argsort(at, kind="stable")
+    return Runs(start, end, row, code[order], at[order], count[order])
+
+
+def _runs_of(table: pa.Table, least_words: Sequence[int]):
     """Runs of a block's texts in document order, and where each text lies."""
     table = table.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
     data, offsets = text_buffer(lowered(table["text"]))
     parts = []
     for a, b in slices(offsets):
-        found = sentence_runs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], run, least_words)
+        found = sentence_runs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], least_words)
         parts.append((a, found))
     return table, parts
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             run: int = RUN, least_words: int = RUN_WORDS) -> DataFrame:
+                             least_words: Sequence[int] = RUN_WORDS) -> DataFrame:
     """One row per document: doc_id, n_sentences, n_removed and the kept text.
 
-    A sentence goes when it lies in a run of ``run`` sentences, of
-    ``least_words`` words or more, that occurs earlier: in a document with a
-    smaller id, or before in the same one. Texts are compared and returned in
+    A sentence goes when it lies in a run that occurs earlier: in a document
+    with a smaller id, or before in the same one. ``least_words`` has the words
+    that a run of one sentence needs, of two, and so on. Texts are compared and returned in
     lower case where their bytes change length with case, else as given. Null
     and empty texts return an empty text; a null id counts as the smallest.
     """
     dealt = deal(docs, id_col, text_col)
 
     def keys_of(table: pa.Table):
-        table, parts = _runs_of(table, run, least_words)
+        table, parts = _runs_of(table, least_words)
         ids = table["doc_id"].to_numpy()
         codes = np.concatenate([p.code for _, p in parts] or [np.zeros(0, np.uint64)])
         owner = np.concatenate([ids[a + p.row[p.first]] for a, p in parts] or [np.zeros(0, np.int64)])
@@ -98,7 +106,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return owner > np.minimum.reduceat(owner, first)[key]
 
     def clean(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        table, parts = _runs_of(table, run, least_words)
+        table, parts = _runs_of(table, least_words)
         codes = np.concatenate([p.code for _, p in parts] or [np.zeros(0, np.uint64)])
         keys, first, which = np.unique(codes, return_index=True, return_inverse=True)
         gone = np.ones(len(codes), bool)
@@ -108,11 +116,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         same = np.diff(where) == np.diff(low[1])
         kept, total, removed, done = [], [], [], 0
         for a, found in parts:
-            bad = found.first[gone[done:done + len(found.code)]]
+            bad = gone[done:done + len(found.code)]
             done += len(found.code)
             hit = np.zeros(len(found.start) + 1, np.int64)
-            np.add.at(hit, bad, 1)
-            np.add.at(hit, bad + run, -1)
+            np.add.at(hit, found.first[bad], 1)
+            np.add.at(hit, found.first[bad] + found.count[bad], -1)
             hit = np.cumsum(hit)[:-1] > 0
             last = int(found.row.max()) if len(found.row) else -1
             edges = np.searchsorted(found.row, np.arange(last + 2))

@@ -121,6 +121,19 @@ def test_repeated_sentence_runs_go(docs, texts):
     assert got[19]["text"] == ""
 
 
+def test_long_sentences_are_passages_of_their_own(spark):
+    rng = random.Random(5)
+    long = [" ".join(rng.choice(WORDS) for _ in range(n)) for n in (26, 27, 40)]
+    short = " ".join(rng.choice(WORDS) for _ in range(8))
+    own = [" ".join(rng.choice(WORDS) for _ in range(12)) for _ in range(8)]
+    rows = [f"{own[0]}. {long[0]}. {long[1]}. {own[1]}.",
+            f"{own[2]}. {long[0]}. {long[1]}. {own[3]}.",
+            f"{own[4]} joined. {long[2]}. {short}. {own[5]}.",
+            f"{own[6]} to others. {long[2]}. {own[7]}. {short}."]
+    got = {r["doc_id"]: r["text"] for r in sentences.remove_repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert got == {0: rows[0], 1: f"{own[2]}. {own[3]}.", 2: rows[2], 3: f"{own[6]} to others. {own[7]}. {short}."}
+
+
 def test_tokens_decode_to_the_text(docs, texts):
     spaces = "x" + " " * 5000 + "y" + "\n" * 5000
     more = docs.union(docs.limit(1).select(F.lit(99).cast("long"), F.lit(spaces), "bands", "codes"))
