@@ -1,7 +1,9 @@
 """Personal data replaced by keyed surrogates of the same kind and form.
 
-Mail addresses, phone and card numbers, network addresses, secrets and names
-after a title are found by pattern. Each character is replaced by another of
+Mail addresses, phone, card, account and identity numbers, network addresses,
+secrets and names after a title are found by pattern. The words of such a name
+are then replaced wherever else the same document has them, with or without a
+title. Each character is replaced by another of
 its alphabet - digit by digit, vowel by vowel, Cyrillic by Cyrillic - moved by
 an amount that the key and the characters before it decide. The same entity
 therefore always gets the same surrogate, in every document, and two different
@@ -29,10 +31,15 @@ HEX = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 MAIL = r"(?<![\w.%+-])[\w%+-]+(?:\.[\w%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+NATIONAL = (r"(?<![\w.+-])(?<!\d )(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}"
+            r"|(?=\d(?:[ /-]?\d){8,11}(?!\d))0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{3,4})?)(?![\w-]|[. ]\d)")
+IDENTITY = r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)"
+ACCOUNT = (r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}"
+           r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
 CARD = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w])"
 SECRET = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<=(?:token|secret|api_key|apikey|password|passwd)[ ]{0,2}[=:][ ]{0,2}[\"']?)[\w+/.-]{6,}"
 NAME = rf"(?<=(?<!\w)(?:{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
-ANY = "|".join([SECRET, MAIL, ADDRESS, PHONE, CARD, NAME])
+ANY = "|".join([SECRET, MAIL, ADDRESS, PHONE, ACCOUNT, CARD, NATIONAL, IDENTITY, NAME])
 
 
 def _pad(key: str, before: Column) -> Column:
@@ -81,8 +88,8 @@ def _name(text: Column, key: str) -> Column:
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one found entity.
 
-    A mail address keeps its provider, a phone number its country code, an
-    access key its leading letters.
+    A mail address keeps its provider, a phone or account number its country
+    code, an access key its leading letters.
     """
     mail = F.concat(_moved(F.substring_index(entity, "@", 1), key, ALPHABETS, F.lit(0)), F.lit("@"), F.substring_index(entity, "@", -1))
     country = F.length(F.regexp_extract(entity, r"^(\+\d{1,3})?", 0))
@@ -90,37 +97,58 @@ def surrogate(entity: Column, key: str) -> Column:
             .when(entity.rlike(rf"^(?:{ADDRESS})$"), _octets(entity, key))
             .when(entity.rlike(r"^[+(\d][\d ().-]*$"), _moved(entity, key, ALPHABETS, country))
             .when(entity.rlike(r"^AKIA[0-9A-Z]{16}$"), _moved(entity, key, ALPHABETS, F.lit(4)))
+            .when(entity.rlike(rf"^(?:{ACCOUNT})$"), _moved(entity, key, ALPHABETS, F.lit(2)))
             .when(entity.rlike(r"^\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}$"), _name(entity, key))
             .when(entity.rlike(r"^[0-9a-f]+$"), _moved(entity, key, HEX, F.lit(0)))
             .otherwise(_moved(entity, key, ALPHABETS, F.lit(0))))
 
 
-def entities(text: Column) -> Column:
-    """All found entities of a text, in order; none for a null text."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
-
-
-def _promising(text: Column) -> Column:
-    """Whether a text holds a character or a title that every entity needs."""
-    out = text.rlike("[0-9@=:]")
+def _titled(text: Column) -> Column:
+    out = F.lit(False)
     for title in TITLES:
         if not any(title.startswith(other) for other in TITLES if other != title):
             out = out | text.contains(title)
     return out
 
 
+def pattern(text: Column) -> Column:
+    """What to look for in a text: the general patterns, and every word of the
+    names that follow a title in it. Null where no name does."""
+    names = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+    words = F.array_except(F.flatten(F.transform(names, lambda n: F.split(n, " "))), F.array(*[F.lit(t) for t in TITLES]))
+    word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(")"))
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])"), word, F.lit("(?: "), word, F.lit(r"){0,2}(?![\p{L}\p{N}_])"))
+    return F.when(_titled(text), F.when(F.size(words) > 0, again))
+
+
+def entities(text: Column, named: Column | None = None) -> Column:
+    """All found entities of a text, in order; none for a null text.
+
+    ``named`` is the text's ``pattern`` where that is at hand.
+    """
+    wanted = F.coalesce(pattern(text) if named is None else named, F.lit(ANY))
+    return F.coalesce(F.regexp_extract_all(text, wanted, F.lit(0)), F.array().cast("array<string>"))
+
+
+def _promising(text: Column) -> Column:
+    """Whether a text holds a character or a title that every entity needs."""
+    return text.rlike("[0-9@=:]") | _titled(text)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """Replace every entity in the whole text; all other columns stay.
 
     ``count_col`` optionally adds how many were replaced. Null texts stay null.
     """
-    between = F.split(F.col(text_col), ANY, -1)
-    made = F.transform(entities(F.col(text_col)), lambda e: surrogate(e, key))
+    source, named = F.col(text_col), F.col("_named")
+    between = F.split(source, F.coalesce(named, F.lit(ANY)), -1)
+    made = F.transform(entities(source, named), lambda e: surrogate(e, key))
     text = F.array_join(F.transform(F.arrays_zip(between.alias("kept"), made.alias("made")),
                                     lambda p: F.concat(p["kept"], F.coalesce(p["made"], F.lit("")))), "")
-    found = _promising(F.col(text_col))
-    out = docs.withColumn(count_col, F.when(found, F.size(entities(F.col(text_col)))).otherwise(0)) if count_col else docs
-    return out.withColumn(text_col, F.when(found, text).otherwise(F.col(text_col)))
+    found, out = _promising(source), docs.withColumn("_named", pattern(source))
+    if count_col:
+        out = out.withColumn(count_col, F.when(found, F.size(entities(source, named))).otherwise(0))
+    return out.withColumn(text_col, F.when(found, text).otherwise(source)).drop("_named")
 
 
 def collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

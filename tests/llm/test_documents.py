@@ -182,6 +182,25 @@ def test_surrogates_keep_form_and_identity(spark):
     assert surrogates.collisions(phones, "key").isEmpty()
 
 
+def test_later_mentions_and_plain_numbers_are_replaced(spark):
+    # Made-up names and numbers.
+    rows = [(1, "Mrs. Anna Weber came. Anna Weber said that Weber's Annals stay, and Prof. Dr. Clara Weber agreed. Dr. Who, Clara?"),
+            (2, "Weber grills. Call 555-123-4567, 020 7946 0958 or 01 23 45 67 89; id 123-45-6789."),
+            (3, "Pay DE89370400440532013000 or GB82 WEST 1234 5698 7654 32 NOW."),
+            (4, "On 01-02-2020 12 of 1234567 people, 2020-10-11, ISBN 978-3-16-148410-0, 10 000 000.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = dict(surrogates.replace_personal_data(docs, "key").collect())
+    first = got[1].split()
+    assert first[1] in surrogates.FEMALE_NAMES and first[4:6] == first[1:3]
+    assert "Anna " not in got[1] and "Weber" not in got[1] and "Clara" not in got[1] and "Annals stay" in got[1]
+    assert got[2].startswith("Weber grills. Call ")
+    for old in ("555", "4567", "7946", "0958", "45 67", "6789"):
+        assert old not in got[2]
+    assert got[3].startswith("Pay DE") and got[3].endswith(" NOW.") and " or GB" in got[3]
+    assert "3704" not in got[3] and "WEST" not in got[3] and "5698" not in got[3]
+    assert got[4] == rows[3][1]
+
+
 def test_misspelled_terms_are_matched():
     automaton = toxicity.build_automaton([("worthless", False), ("bad", False), ("grub", True)])
     names = ["worthless", "worthles", "worthlless", "wortlhess", "xorthless", "worthl", "bad", "bat", "grubby", "grxbby"]
