@@ -27,8 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
     prepare(spark)
-    classes = near_copies.near_copy_classes(docs)
-    return docs.join(classes.filter("doc_id != class_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return near_copies.without_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS_PER_PARTITION = 3
@@ -24,6 +24,12 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Equal for rows that share id and text; a null id counts as the smallest,
+    a null text as empty."""
+    return F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.lit(LEAST_ID)), F.coalesce(F.col(text_col), F.lit("")))
+
+
 def deal(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns block, row_id, doc_id and text, blocks kept together.
 
@@ -35,7 +41,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.pmod(F.xxhash64(doc_id), F.lit(n * BLOCKS_PER_PARTITION)).cast("int").alias("block"),
-        F.xxhash64(doc_id, text).alias("row_id"), doc_id.alias("doc_id"), text.alias("text")).repartition(n, "block")
+        row_key(id_col, text_col).alias("row_id"), doc_id.alias("doc_id"), text.alias("text")).repartition(n, "block")
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:

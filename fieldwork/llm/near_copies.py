@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.components import components, settled
-from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order, pack
+from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order, pack, row_key
 from fieldwork.llm.textbytes import _STEP, lowered, mix, runs_of, slices, text_buffer, words
 
 SHINGLE_WORDS = 5
@@ -107,8 +107,8 @@ def _bands(first: np.ndarray, code: np.ndarray, weight: np.ndarray) -> np.ndarra
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
-    """Per document: doc_id, and for possible near copies the hash of the set,
-    the bands, the weighted shingles that other documents hold too, and the
+    """Per row: its number, row_id and doc_id, and for possible near copies the
+    hash of the set. One of a block's rows with equal sets also carries the bands, the weighted shingles that other documents hold too, and the
     weight ``own`` of those that none does."""
     dealt = deal(docs, id_col, text_col)
     span = np.log2(max(docs.count(), 2))
@@ -131,7 +131,8 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
         keys, _ = keys_of(table)
         held = in_key_order(answers)
         ids = table["doc_id"].to_numpy()
-        out = {"doc_id": ids, "same": [None] * len(ids), "bands": [None] * len(ids), "codes": [None] * len(ids), "weights": [None] * len(ids), "own": [None] * len(ids)}
+        number = (key[0].as_py() << 32) + np.arange(len(ids))
+        out = {"number": number, "row_id": table["row_id"].to_numpy(), "doc_id": ids, "same": [None] * len(ids), "bands": [None] * len(ids), "codes": [None] * len(ids), "weights": [None] * len(ids), "own": [None] * len(ids)}
         for a, row, code, count in sets_of(table):
             if not len(code):
                 continue
@@ -160,11 +161,11 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
                     others = known[lo:hi]
                     out["bands"][i], out["own"][i] = band, float(weight[lo:hi][~others].sum(dtype=float))
                     out["codes"][i], out["weights"][i] = pack(code[lo:hi][others]), pack(weight[lo:hi][others])
-        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.float64()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.float64()]
         return pa.table([pa.array(v, kind) for v, kind in zip(out.values(), kinds)], names=list(out))
 
     return dealt.groupBy("block").cogroup(ask(dealt, keys_of, held_by, KEY_BYTES).groupBy("block")).applyInArrow(
-        sign, "doc_id long, same long, bands array<long>, codes binary, weights binary, own double")
+        sign, "number long, row_id long, doc_id long, same long, bands array<long>, codes binary, weights binary, own double")
 
 
 def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
@@ -179,9 +180,9 @@ def _compared(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     sets = signed.filter("codes is not null")
     copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_COPY).cast("int").alias("copies"))
     salted = pairs.join(copies, "a").select("a", "b", "refer", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int").alias("copy"))
-    left = (sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"), F.col("own").alias("own_a"))
+    left = (sets.select(F.col("number").alias("a"), F.col("codes").alias("codes_a"), F.col("weights").alias("weights_a"), F.col("own").alias("own_a"))
             .join(copies, "a").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"), F.col("own").alias("own_b"))
+    right = sets.select(F.col("number").alias("b"), F.col("codes").alias("codes_b"), F.col("weights").alias("weights_b"), F.col("own").alias("own_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,19 +227,21 @@ def _filed_anew(compared: DataFrame, least: float) -> DataFrame:
     return deciding.select("bucket", "node").union(bound.filter("bound <= 0").select(F.xxhash64("a").alias("bucket"), "node"))
 
 
-def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id and class_id, the smallest id of the
-    documents that a chain of near copies links to it.
+def _firsts(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
+    """One row per document: row_id, doc_id and ``first``, the doc_id and row_id
+    of the first document of its class; null for one that is alone.
 
     Equal sets count as one document. In every bucket of a band one leader is
     compared with all others. Where that leaves several classes, the documents
     are filed anew by what sets them apart from the leader, and each finer
     bucket gets more leaders, until every bucket is one class or all its pairs
-    across classes are settled. Documents without words are alone in their
-    class; a null id counts as the smallest.
+    across classes are settled. A set is known by the number of a row that
+    carries it, as ids may be repeated or null.
     """
     signed = settled(_signatures(docs, id_col, text_col, least), "near-copies")
-    single = signed.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
+    carrier = F.when(F.col("bands").isNotNull(), F.col("number"))
+    single = signed.filter("same is not null").groupBy("same").agg(
+        F.min(F.struct("doc_id", "row_id")).alias("first"), F.min(carrier).alias("node"), F.min_by("bands", carrier).alias("bands"))
     single = settled(single, "near-copy-sets")
     pool = single.select("node", F.posexplode("bands").alias("band", "code")).select(F.xxhash64("band", "code").alias("bucket"), "node")
     classes, leaders = single.select("node", F.col("node").alias("class")), 1
@@ -265,7 +268,33 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         classes = settled(classes.join(merged, "class", "left").select("node", F.coalesce("up", "class").alias("class")), "near-copy-classes")
         pool = _filed_anew(compared, least)
         leaders *= MORE_LEADERS
-    members = single.select("same", "node").join(classes, "node").select("same", F.col("class").alias("class_id"))
-    real = lambda c: F.when(F.col(c) != LEAST_ID, F.col(c))
-    return (signed.select("doc_id", "same").join(members, "same", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-            .select(real("doc_id").alias("doc_id"), real("class_id").alias("class_id")))
+    members = single.select("same", "node", "first").join(classes, "node")
+    firsts = members.groupBy("class").agg(F.min("first").alias("first"))
+    return signed.select("row_id", "doc_id", "same").join(members.select("same", "class").join(firsts, "class"), "same", "left").select("row_id", "doc_id", "first")
+
+
+def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id and class_id, the smallest id of the
+    documents that a chain of near copies links to it.
+
+    Documents without words are alone in their class; a null id counts as the
+    smallest.
+    """
+    real = lambda c: F.when(c != LEAST_ID, c)
+    return _firsts(docs, id_col, text_col, least).select(
+        real(F.col("doc_id")).alias("doc_id"), real(F.coalesce("first.doc_id", "doc_id")).alias("class_id"))
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """The first document of each class, that with the smallest id, with all
+    its columns. Rows that repeat both id and text stay once; rows with neither
+    id nor words all stay.
+    """
+    rows = _firsts(docs, id_col, text_col, least).filter(F.col("first").isNotNull() | (F.col("doc_id") != LEAST_ID))
+    marks = (rows.groupBy("row_id").agg(F.count("*").alias("n"), F.max(F.coalesce(F.col("first.row_id") != F.col("row_id"), F.lit(False))).alias("goes"))
+             .filter("goes or n > 1"))
+    marks = settled(marks, "near-copy-marks").withColumnRenamed("row_id", "_row")
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    once = keyed.join(marks, "_row", "left_anti")
+    repeated = keyed.join(marks.filter("not goes"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).select(docs.columns)

@@ -100,6 +100,18 @@ def test_chains_in_a_crowd_around_one_original(spark):
     assert all(got[i] == got[sure[i]] and possible[i] == possible[got[i]] for i in got)
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    near = " ".join([*a.split()[:-1], "changed"])
+    rows = [(1, a), (1, a), (2, near), (None, b), (None, b), (3, b), (4, c), (5, c), (5, d), (6, e), (7, ""), (7, ""), (None, None), (None, None)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    got = near_copies.without_near_copies(table).collect()
+    expected = [(1, a), (None, b), (4, c), (5, d), (6, e), (7, ""), (None, None), (None, None)]
+    assert sorted(map(repr, ((r["doc_id"], r["text"]) for r in got))) == sorted(map(repr, expected))
+    assert all(r["source"] == "x" for r in got)
+
+
 def test_sampling_estimates_weighted_similarity():
     rng = np.random.default_rng(3)
     code = np.sort(rng.integers(1, 2**63, 300).astype(np.uint64))
