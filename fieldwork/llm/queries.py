@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import bpe, decontaminate, near_copies, neighbours, quality, sentences, suffixes, surrogates, toxicity, urls
+from fieldwork.llm import (
+    bpe,
+    clustering,
+    decontaminate,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    sentences,
+    suffixes,
+    surrogates,
+    toxicity,
+    urls,
+    whitening,
+)
 from fieldwork.llm.labelled import labelled_sample
 from fieldwork.sources.tables import read_table
 
@@ -109,3 +123,31 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents"))
+
+
+PACKING_RANK_FILE = "byte_bpe_50k.tiktoken"
+
+
+def documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_RANK_FILE))
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), ranks)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def embeddings_whitened(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored vector along the 16 leading whitened components."""
+    rows, fitted = whitening.whiten(read_table(spark, folder, "embeddings"))
+    shares, n, error = (fitted.explained.tolist(), fitted.count, fitted.identity_error) if fitted else ([], 0, 0.0)
+    explained = F.lit(shares).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def vectors_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored vectors in 8 clusters; the first centroids go by a hash of the id."""
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = clustering.cluster_vectors(read_table(spark, folder, "embeddings"), start, clusters=8, rounds=10)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
