@@ -1,4 +1,4 @@
-"""Whole-column Python steps over Arrow batches of bounded size."""
+"""Whole-column Python steps over Arrow arrays of bounded size."""
 
 from __future__ import annotations
 
@@ -7,44 +7,32 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``most`` bytes in each; one
-    row at least, whatever its length."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
-        start = held = 0
-        for row, size in enumerate(sizes.to_pylist()):
-            if row > start and held + size > most:
-                yield batch.slice(start, row - start)
-                start, held = row, 0
-            held += size
-        if batch.num_rows > start:
-            yield batch.slice(start)
-
-
-def with_column(df: DataFrame, name: str, kind: str) -> T.StructType:
-    """Schema of ``df`` with column ``name`` added last or replaced."""
-    kept = [f for f in df.schema.fields if f.name != name]
-    return T.StructType([*kept, T.StructField(name, T._parse_datatype_string(kind))])
+def small_arrays(column: pa.Array, most: int = STEP_BYTES) -> Iterator[pa.Array]:
+    """Cut a text column into parts of about ``most`` bytes; one row at least,
+    whatever its length."""
+    start = held = 0
+    for row, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if row > start and held + size > most:
+            yield column.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    yield column.slice(start)
 
 
 def map_column(df: DataFrame, source: str, compute: Callable[[pa.Array], pa.Array], name: str, kind: str) -> DataFrame:
-    """Add column ``name``, computed batch by batch from column ``source``.
+    """Add column ``name``, computed part by part from column ``source``.
 
-    Every other column passes through; one already called ``name`` is replaced.
+    Only that column travels to Python. One already called ``name`` is replaced.
     """
-    schema = with_column(df, name, kind)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, source):
-            names = [f.name for f in schema.fields[:-1]]
-            made = compute(batch.column(batch.schema.get_field_index(source)))
-            columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, made], names=[*names, name])
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.concat_arrays([compute(part) for part in small_arrays(column)])
 
-    return df.mapInArrow(run, schema)
+    # A filter on the result must not be moved below it, which would compute it twice.
+    made = F.arrow_udf(run, kind).asNondeterministic()
+    return df.withColumn(name, made(F.col(source)))

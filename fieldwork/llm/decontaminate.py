@@ -12,14 +12,14 @@ windows around shared shingles are fingerprinted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fieldwork.llm.batches import small_batches, with_column
+from fieldwork.llm.batches import map_column
 from fieldwork.llm.textbytes import lowered, runs_of, slices, text_buffer, words
 
 SHINGLE_WORDS = 5
@@ -55,22 +55,42 @@ def _print_of(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
 
 
-def prepare_items(ids: list, texts: list[str | None]) -> Items | None:
-    """Shingles, weights and fingerprints of the items of five words or more.
-
-    A shingle weighs less the more items share it; one that no item has weighs
-    as much as one that a single item has.
-    """
+def item_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle of the items and the item it is in, in the order of the items."""
     data, offsets = text_buffer(lowered(pa.array(texts, pa.large_string())))
     found = words(data, offsets)
     codes, at = runs_of(found.code, found.row, SHINGLE_WORDS)
-    row = found.row[at]
+    return codes, found.row[at]
+
+
+def items_with(parts: list[list[str | None]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle of all items, sorted, and how many items hold it."""
+    known, held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for texts in parts:
+        codes, row = item_shingles(texts)
+        order = np.lexsort((row, codes))
+        codes, row = codes[order], row[order]
+        once = codes[np.r_[True, (codes[1:] != codes[:-1]) | (row[1:] != row[:-1])][:len(codes)]]
+        both, owner = np.unique(np.r_[known, once], return_inverse=True)
+        held = np.bincount(owner, np.r_[held, np.ones(len(once), np.int64)], len(both)).astype(np.int64)
+        known = both
+    return known, held
+
+
+def prepare_items(ids: list, texts: list[str | None], everywhere: tuple[np.ndarray, np.ndarray]) -> Items | None:
+    """Shingles, weights and fingerprints of the items of five words or more.
+
+    A shingle weighs less the more items share it, going by ``everywhere``, the
+    counts over all items; one that no item has weighs as much as one that a
+    single item has.
+    """
+    codes, row = item_shingles(texts)
     used = np.unique(row)
     if not len(used):
         return None
     sets = [np.unique(codes[row == r], return_counts=True) for r in used]
     known, held = np.unique(np.concatenate([s for s, _ in sets]), return_counts=True)
-    weight = (1 / np.sqrt(held)).astype(np.float32)
+    weight = (1 / np.sqrt(everywhere[1][np.searchsorted(everywhere[0], known)])).astype(np.float32)
     sizes = np.array([c.sum() for _, c in sets])
     owners = np.repeat(sizes, [len(s) for s, _ in sets])[np.argsort(np.concatenate([s for s, _ in sets]), kind="stable")]
     sizes_with = np.split(owners, np.cumsum(held)[:-1])
@@ -128,21 +148,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", fo
     """Add the benchmark items that each whole text contains, as an array of
     (item_id, similarity), smallest id first.
 
-    Items and texts of fewer than five words match nothing, like nulls. The
-    benchmark is read in bounded parts, each broadcast to one pass over the
-    documents. An input column named ``found_col`` is replaced.
+    Items and texts of fewer than five words match nothing, like nulls. Items
+    are compared in parts of bounded size; how they are dealt does not matter. An input column named ``found_col`` is replaced.
     """
-    kind = "array<struct<item_id:long,similarity:double>>"
-    schema = with_column(docs, found_col, kind)
     rows = benchmark.select(item_id, item_text).dropna().distinct().toLocalIterator()
-    parts, part = [], []
-    for row in rows:
-        part.append(row)
-        if len(part) == ITEMS_AT_ONCE:
-            parts.append(prepare_items([r[0] for r in part], [r[1] for r in part]))
-            part = []
-    parts.append(prepare_items([r[0] for r in part], [r[1] for r in part]) if part else None)
-    shared = [docs.sparkSession.sparkContext.broadcast(p) for p in parts if p is not None]
+    parts = list(batched(rows, ITEMS_AT_ONCE))
+    everywhere = items_with([[r[1] for r in part] for part in parts])
+    prepared = [prepare_items([r[0] for r in part], [r[1] for r in part], everywhere) for part in parts]
+    shared = [docs.sparkSession.sparkContext.broadcast(p) for p in prepared if p is not None]
 
     def texts_with(column: pa.Array, items: Items) -> dict[int, dict[int, float]]:
         data, offsets = text_buffer(lowered(column))
@@ -162,15 +175,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", fo
                     out[a + int(r)] = {items.ids[i]: s for i, s in found.items()}
         return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f.name for f in schema.fields[:-1]]
-        for batch in small_batches(batches, text_col):
-            found: list[dict] = [{} for _ in range(batch.num_rows)]
-            for items in shared:
-                for row, matched in texts_with(batch.column(batch.schema.get_field_index(text_col)), items.value).items():
-                    found[row] |= matched
-            made = pa.array([[{"item_id": i, "similarity": s} for i, s in sorted(f.items())] for f in found],
-                            pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())])))
-            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(n)) for n in names), made], names=[*names, found_col])
-
-    return docs.mapInArrow(run, schema)
+    def find(column: pa.Array) -> pa.Array:
+        found: list[dict] = [{} for _ in range(len(column))]
+        for items in shared:
+            for row, matched in texts_with(column, items.value).items():
+                found[row] |= matched
+        return pa.array([[{"item_id": i, "similarity": s} for i, s in sorted(f.items())] for f in found],
+                        pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())])))
+
+    return map_column(docs, text_col, find, found_col, "array<struct<item_id:long,similarity:double>>")
