@@ -10,18 +10,30 @@ bucket one entry per block, and no row exists per key.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+BLOCK_BYTES = 4 << 20
 BLOCKS_PER_PARTITION = 3
 LEAST_ID = -(2**63)
 
 
-def partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass
+class Dealt:
+    """Documents dealt into ``blocks``, with columns block, row_id, doc_id and
+    text, and the number of ``buckets`` that keys are dealt into."""
+
+    rows: DataFrame
+    count: int
+    blocks: int
+    buckets: int
+
+    def by_block(self) -> GroupedData:
+        return self.rows.groupBy("block")
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -30,18 +42,25 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.lit(LEAST_ID)), F.coalesce(F.col(text_col), F.lit("")))
 
 
-def deal(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns block, row_id, doc_id and text, blocks kept together.
+def deal(docs: DataFrame, id_col: str, text_col: str) -> Dealt:
+    """Deal documents into blocks by their id.
 
     ``row_id`` tells apart rows that share an id but not a text. A null id
-    counts as the smallest, a null text as empty.
+    counts as the smallest, a null text as empty. How many blocks and buckets
+    there are goes by the bytes of all texts, so a session with many partitions
+    does not make many small packets; only beyond ``BLOCKS_PER_PARTITION``
+    blocks a partition do blocks grow instead.
     """
-    n = partitions(docs)
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = docs.agg(F.count("*").alias("count"), F.sum(F.octet_length(text_col)).alias("bytes")).first()
+    wanted = max(-(-(held["bytes"] or 0) // BLOCK_BYTES), 1)
+    blocks = min(wanted, n * BLOCKS_PER_PARTITION)
     doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(LEAST_ID))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(
-        F.pmod(F.xxhash64(doc_id), F.lit(n * BLOCKS_PER_PARTITION)).cast("int").alias("block"),
+    rows = docs.select(
+        F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"),
         row_key(id_col, text_col).alias("row_id"), doc_id.alias("doc_id"), text.alias("text")).repartition(n, "block")
+    return Dealt(rows, held["count"], blocks, min(wanted, n))
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -68,7 +87,7 @@ def _whole(leading: np.ndarray, count: int) -> np.ndarray:
     return keys.view(">u8").ravel().astype(np.uint64)
 
 
-def ask(dealt: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+def ask(dealt: Dealt, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
         answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], key_bytes: int = 8) -> DataFrame:
     """Answers per (block, bucket).
 
@@ -79,7 +98,7 @@ def ask(dealt: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nda
     leading bytes of the keys travel: enough for statistics that a rare mix-up
     of two keys does not hurt.
     """
-    buckets = partitions(dealt)
+    buckets = dealt.buckets
 
     def questions(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, values = keys_of(table)
@@ -101,7 +120,7 @@ def ask(dealt: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.nda
         return pa.table({"block": table["block"], "bucket": table["bucket"],
                          "answers": pa.array([pack(part) for part in np.split(out, ends[:-1])], pa.binary())})
 
-    return (dealt.groupBy("block").applyInArrow(questions, "bucket int, block int, keys binary, vals binary")
+    return (dealt.by_block().applyInArrow(questions, "bucket int, block int, keys binary, vals binary")
             .groupBy("bucket").applyInArrow(answers, "block int, bucket int, answers binary"))
 
 

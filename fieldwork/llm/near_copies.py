@@ -111,7 +111,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
     hash of the set. One of a block's rows with equal sets also carries the bands, the weighted shingles that other documents hold too, and the
     weight ``own`` of those that none does."""
     dealt = deal(docs, id_col, text_col)
-    span = np.log2(max(docs.count(), 2))
+    span = np.log2(max(dealt.count, 2))
 
     def sets_of(table: pa.Table):
         data, offsets = text_buffer(lowered(table["text"]))
@@ -164,7 +164,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.float64()]
         return pa.table([pa.array(v, kind) for v, kind in zip(out.values(), kinds)], names=list(out))
 
-    return dealt.groupBy("block").cogroup(ask(dealt, keys_of, held_by, KEY_BYTES).groupBy("block")).applyInArrow(
+    return dealt.by_block().cogroup(ask(dealt, keys_of, held_by, KEY_BYTES).groupBy("block")).applyInArrow(
         sign, "number long, row_id long, doc_id long, same long, bands array<long>, codes binary, weights binary, own double")
 
 

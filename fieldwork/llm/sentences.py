@@ -140,5 +140,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                          "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.string())})
 
     answers = ask(dealt, keys_of, later)
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return dealt.by_block().cogroup(answers.groupBy("block")).applyInArrow(
         clean, "doc_id long, n_sentences long, n_removed long, text string")

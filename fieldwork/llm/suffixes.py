@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.exchange import LEAST_ID, ask, bucket_edges, deal, in_key_order, pack, partitions, unpack
+from fieldwork.llm.exchange import LEAST_ID, ask, bucket_edges, deal, in_key_order, pack, unpack
 from fieldwork.llm.textbytes import mix, slices, span_codes, text_buffer
 
 LENGTH = 50
@@ -26,7 +26,6 @@ ANCHOR = 16
 # A short string held by more documents than this files its windows one by one.
 COMMON_DOCS = 20_000
 SORTED_AT_ONCE = 400_000
-BUCKETS_PER_PARTITION = 3
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -118,7 +117,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     nothing; a null id counts as the smallest.
     """
     dealt = deal(docs, id_col, text_col)
-    buckets = partitions(docs) * BUCKETS_PER_PARTITION
+    dealt_into = dealt.blocks
 
     def anchors(table: pa.Table):
         """All window runs of a block, positions counted within the block."""
@@ -158,7 +157,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         code = np.where(single, content, code)
         ids, rows = table["doc_id"].to_numpy(), table["row_id"].to_numpy()
         order = np.lexsort((ids[row], content, code))
-        at = bucket_edges(code[order], buckets)
+        at = bucket_edges(code[order], dealt_into)
         out = []
         for b in np.flatnonzero(np.diff(at)):
             mine = order[at[b]:at[b + 1]]
@@ -243,7 +242,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
                          "kept": pa.array(kept, pa.binary()),
                          "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
-    blocks = dealt.groupBy("block")
+    blocks = dealt.by_block()
     filed = blocks.cogroup(ask(dealt, keys_of, held_by).groupBy("block")).applyInArrow(
         file_windows, "bucket int, block int, data binary, windows binary, owner binary, places binary, rows binary, starts binary, later binary")
     found = filed.groupBy("bucket").applyInArrow(match, "block int, rows binary, starts binary, ends binary")
