@@ -68,7 +68,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     end = F.lit(bytearray(int(end_id).to_bytes(4, "little")))
     encoded = encode_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), ranks).select(
         F.monotonically_increasing_id().alias("row"), "id", F.concat("token_ids", end).alias("ids"))
-    encoded = settled(encoded, "packing-ids")
+    encoded = settled(encoded, "packing-ids", compression="zstd")
     groups = -(-encoded.count() // GROUP)
     # The first piece holds what is over when the others are full.
     lengths = encoded.select("row", F.expr("length(ids) / 4").cast("long").alias("n"))

@@ -75,7 +75,7 @@ class QualityModel:
     def latent(self, counts: np.ndarray) -> np.ndarray:
         return _unit(_weighted(counts, self.weight) @ self.projection)
 
-    def scores(self, counts: np.ndarray, block: int = 1024) -> np.ndarray:
+    def scores(self, counts: np.ndarray, block: int = 256) -> np.ndarray:
         out = np.full(len(counts), float(self.labels.mean()) if len(self.labels) else 0.5)
         k = min(self.neighbours, len(self.labels))
         for a in range(0, len(counts) if k else 0, block):
