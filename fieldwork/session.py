@@ -28,6 +28,11 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ARROW_BATCH = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "fieldwork",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -71,9 +76,11 @@ def ship_package(spark: SparkSession) -> None:
 
 def prepare(spark: SparkSession) -> None:
     """Settings every job relies on: UTC session time (dates and hours are
-    UTC) and the package available to Python workers."""
-    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    UTC), Arrow batches that stay small when rows hold long texts, and the
+    package available to Python workers."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, most in ARROW_BATCH.items():
+        spark.conf.set(key, most)
     ship_package(spark)
 
 
