@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 STEP_BYTES = 4 << 20
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores added until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def small_arrays(column: pa.Array, most: int = STEP_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into parts of about ``most`` bytes; one row at least,
     whatever its length."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -77,34 +77,50 @@ def _at_spaces(text: str, size: int) -> Iterator[str]:
         yield text[start:]
 
 
+def encoded(column: pa.Array, ranks: bytes, pattern: str) -> list[bytes]:
+    """Packed ids of each text."""
+    bpe, whole = encoding(ranks, pattern), encoding(ranks, r"(?s).+")
+    out = []
+    for text in column:
+        parts = [(whole if single else bpe).encode_to_numpy(piece, disallowed_special=())
+                 for piece, single in pieces(text.as_py() or "")]
+        out.append(b"".join(p.astype("<u4").tobytes() for p in parts))
+    return out
+
+
+def decoded(packed: Iterable[bytes | None], ranks: bytes, pattern: str) -> list[bytes]:
+    """The bytes that packed ids stand for."""
+    bpe = encoding(ranks, pattern)
+    return [bpe.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()) for ids in packed]
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the packed token ids of every whole text; no special tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return map_column(docs, text_col, lambda column: pa.array(encoded(column, shared.value, pattern), pa.binary()), ids_col, "binary")
 
-    def encode(column: pa.Array) -> pa.Array:
-        bpe, whole = encoding(shared.value, pattern), encoding(shared.value, r"(?s).+")
-        out = []
-        for text in column:
-            parts = [(whole if single else bpe).encode_to_numpy(piece, disallowed_special=())
-                     for piece, single in pieces(text.as_py() or "")]
-            out.append(b"".join(p.astype("<u4").tobytes() for p in parts))
-        return pa.array(out, pa.binary())
-
-    return map_column(docs, text_col, encode, ids_col, "binary")
 
-
-def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded",
+def decode_ids(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded",
                pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the raw bytes that the packed token ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return map_column(docs, ids_col, lambda column: pa.array(decoded(column.to_pylist(), shared.value, pattern), pa.binary()),
+                      bytes_col, "binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text_col: str = "text", tokens_col: str = "tokens",
+                      pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add a struct of a text's ``token_ids`` and the bytes ``decoded`` from
+    them, by one Python worker where two steps would keep two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(column: pa.Array) -> pa.Array:
-        bpe = encoding(shared.value, pattern)
-        return pa.array([bpe.decode_bytes(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in column],
-                        pa.binary())
+    def both(column: pa.Array) -> pa.Array:
+        ids = encoded(column, shared.value, pattern)
+        parts = [pa.array(ids, pa.binary()), pa.array(decoded(ids, shared.value, pattern), pa.binary())]
+        return pa.StructArray.from_arrays(parts, names=["token_ids", "decoded"])
 
-    return map_column(encoded, ids_col, decode, bytes_col, "binary")
+    return map_column(docs, text_col, both, tokens_col, "struct<token_ids:binary,decoded:binary>")
 
 
 def ids_of(ids_col: str = "token_ids") -> Column:

@@ -25,12 +25,11 @@ LEAST_ID = -(2**63)
 @dataclass
 class Dealt:
     """Documents dealt into ``blocks``, with columns block, row_id, doc_id and
-    text, and the number of ``buckets`` that keys are dealt into."""
+    text. Their keys are dealt into as many buckets."""
 
     rows: DataFrame
     count: int
     blocks: int
-    buckets: int
 
     def by_block(self) -> GroupedData:
         return self.rows.groupBy("block")
@@ -46,8 +45,8 @@ def deal(docs: DataFrame, id_col: str, text_col: str) -> Dealt:
     """Deal documents into blocks by their id.
 
     ``row_id`` tells apart rows that share an id but not a text. A null id
-    counts as the smallest, a null text as empty. How many blocks and buckets
-    there are goes by the bytes of all texts, so a session with many partitions
+    counts as the smallest, a null text as empty. How many blocks there
+    are goes by the bytes of all texts, so a session with many partitions
     does not make many small packets; only beyond ``BLOCKS_PER_PARTITION``
     blocks a partition do blocks grow instead.
     """
@@ -60,7 +59,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str) -> Dealt:
     rows = docs.select(
         F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"),
         row_key(id_col, text_col).alias("row_id"), doc_id.alias("doc_id"), text.alias("text")).repartition(n, "block")
-    return Dealt(rows, held["count"], blocks, min(wanted, n))
+    return Dealt(rows, held["count"], blocks)
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -98,7 +97,7 @@ def ask(dealt: Dealt, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray
     leading bytes of the keys travel: enough for statistics that a rare mix-up
     of two keys does not hurt.
     """
-    buckets = dealt.buckets
+    buckets = dealt.blocks
 
     def questions(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, values = keys_of(table)

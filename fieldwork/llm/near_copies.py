@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.llm.batches import free_name
 from fieldwork.llm.components import components, settled
 from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order, pack, row_key
 from fieldwork.llm.textbytes import _STEP, lowered, mix, runs_of, slices, text_buffer, words
@@ -293,8 +294,9 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _firsts(docs, id_col, text_col, least).filter(F.col("first").isNotNull() | (F.col("doc_id") != LEAST_ID))
     marks = (rows.groupBy("row_id").agg(F.count("*").alias("n"), F.max(F.coalesce(F.col("first.row_id") != F.col("row_id"), F.lit(False))).alias("goes"))
              .filter("goes or n > 1"))
-    marks = settled(marks, "near-copy-marks").withColumnRenamed("row_id", "_row")
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
-    once = keyed.join(marks, "_row", "left_anti")
-    repeated = keyed.join(marks.filter("not goes"), "_row", "left_semi").dropDuplicates(["_row"])
+    row = free_name(docs, "row")
+    marks = settled(marks, "near-copy-marks").withColumnRenamed("row_id", row)
+    keyed = docs.withColumn(row, row_key(id_col, text_col))
+    once = keyed.join(marks.select(row), row, "left_anti")
+    repeated = keyed.join(marks.filter("not goes").select(row), row, "left_semi").dropDuplicates([row])
     return once.union(repeated).select(docs.columns)

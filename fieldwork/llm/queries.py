@@ -40,10 +40,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
-    docs, ranks = read_table(spark, folder, "documents").select("doc_id", "text"), rank_file()
-    encoded = bpe.encode_texts(docs, ranks).select("doc_id", "token_ids")
-    decoded = bpe.decode_ids(encoded, ranks)
-    return decoded.select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, rank_file()).select("doc_id", "tokens.*").select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

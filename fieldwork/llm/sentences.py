@@ -88,8 +88,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A sentence goes when it lies in a run that occurs earlier: in a document
     with a smaller id, or before in the same one. ``least_words`` has the words
-    that a run of one sentence needs, of two, and so on. Texts are compared and returned in
-    lower case where their bytes change length with case, else as given. Null
+    that a run of one sentence needs, of two, and so on. What is kept stays as given. Null
     and empty texts return an empty text; a null id counts as the smallest.
     """
     dealt = deal(docs, id_col, text_col)
@@ -112,8 +111,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         gone = np.ones(len(codes), bool)
         gone[first] = in_key_order(answers).astype(bool)
         original, where = text_buffer(table["text"])
-        low = text_buffer(lowered(table["text"]))
-        same = np.diff(where) == np.diff(low[1])
         kept, total, removed, done = [], [], [], 0
         for a, found in parts:
             bad = gone[done:done + len(found.code)]
@@ -127,8 +124,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             stop = next((x for x, _ in parts if x > a), table.num_rows)
             for row in range(a, stop):
                 lo, hi = (edges[row - a], edges[row - a + 1]) if row - a <= last else (0, 0)
-                text, at = (original, where) if same[row] else low
-                whole, base = text[at[row]:at[row + 1]], low[1][row] - low[1][a]
+                whole, base = original[where[row]:where[row + 1]], where[row] - where[a]
                 total.append(int(hi - lo))
                 removed.append(int(hit[lo:hi].sum()))
                 if removed[-1]:

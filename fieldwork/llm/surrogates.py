@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.batches import free_name
+
 # Common given names by gender, as the surrogates of one another.
 FEMALE_NAMES = ["Alice", "Anna", "Clara", "Emily", "Emma", "Helen", "Julia", "Laura", "Maria", "Olivia", "Sarah", "Sophie"]
 MALE_NAMES = ["Adam", "Daniel", "David", "George", "Henry", "James", "John", "Michael", "Paul", "Peter", "Robert", "Thomas"]
@@ -88,10 +90,11 @@ def _name(text: Column, key: str) -> Column:
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one found entity.
 
-    A mail address keeps its provider, a phone or account number its country
+    A mail address keeps its top-level domain, a phone or account number its country
     code, an access key its leading letters.
     """
-    mail = F.concat(_moved(F.substring_index(entity, "@", 1), key, ALPHABETS, F.lit(0)), F.lit("@"), F.substring_index(entity, "@", -1))
+    top = F.concat(F.lit("."), F.substring_index(entity, ".", -1))
+    mail = F.concat(_moved(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), key, ALPHABETS, F.lit(0)), top)
     country = F.length(F.regexp_extract(entity, r"^(\+\d{1,3})?", 0))
     return (F.when(entity.rlike(rf"^(?:{MAIL})$"), mail)
             .when(entity.rlike(rf"^(?:{ADDRESS})$"), _octets(entity, key))
@@ -140,15 +143,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
 
     ``count_col`` optionally adds how many were replaced. Null texts stay null.
     """
-    source, named = F.col(text_col), F.col("_named")
+    pattern_col = free_name(docs, "pattern")
+    source, named = F.col(text_col), F.col(pattern_col)
     between = F.split(source, F.coalesce(named, F.lit(ANY)), -1)
     made = F.transform(entities(source, named), lambda e: surrogate(e, key))
     text = F.array_join(F.transform(F.arrays_zip(between.alias("kept"), made.alias("made")),
                                     lambda p: F.concat(p["kept"], F.coalesce(p["made"], F.lit("")))), "")
-    found, out = _promising(source), docs.withColumn("_named", pattern(source))
+    found, out = _promising(source), docs.withColumn(pattern_col, pattern(source))
     if count_col:
         out = out.withColumn(count_col, F.when(found, F.size(entities(source, named))).otherwise(0))
-    return out.withColumn(text_col, F.when(found, text).otherwise(source)).drop("_named")
+    return out.withColumn(text_col, F.when(found, text).otherwise(source)).drop(pattern_col)
 
 
 def collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -115,5 +115,17 @@ def runs_of(codes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray
     return mix(total[at]), at
 
 
-def lowered(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
-    return pc.utf8_lower(column.cast(pa.large_string()))
+def _lower_in_place(text: str) -> str:
+    """Lower case but for the few characters that would then take more or fewer bytes."""
+    return "".join(low if len((low := c.lower()).encode()) == len(c.encode()) else c for c in text)
+
+
+def lowered(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """Texts in lower case, every character at the same bytes as before."""
+    whole = column.cast(pa.large_string())
+    whole = whole.combine_chunks() if isinstance(whole, pa.ChunkedArray) else whole
+    low = pc.utf8_lower(whole)
+    moved = pc.fill_null(pc.not_equal(pc.binary_length(low), pc.binary_length(whole)), False)
+    if not pc.any(moved).as_py():
+        return low
+    return pc.replace_with_mask(low, moved, pa.array([_lower_in_place(t) for t in whole.filter(moved).to_pylist()], pa.large_string()))

@@ -78,12 +78,12 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     fitting = [(F.when(r.fits(F.col("host"), F.col("path")), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))))
                for r in sorted(rules, key=lambda r: -len(r.host + r.path))]
     none = F.lit(None).cast("struct<rule:string,verdict:string>")
-    rows = (pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    rows = (pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.coalesce(F.col(url_col), F.lit("")).alias("url"))
             .withColumn("decided", F.coalesce(*fitting, none))
-            .withColumn("key", F.xxhash64("page_id", "host", "path")))
+            .withColumn("key", F.xxhash64("page_id", "url")))
     # A fifth of the URLs that rules decide is kept from the models to set the threshold.
     unseen = F.pmod("key", F.lit(5)) == 0
-    text = F.concat(F.lit("^" * (ORDER - 1)), F.col("host"), F.col("path"), F.lit("$"))
+    text = F.concat(F.lit("^" * (ORDER - 1)), F.col("url"), F.lit("$"))
     grams = rows.select(
         "key", F.when(~unseen, F.col("decided.verdict")).alias("teaches"), text.alias("text")).select(
         "key", "teaches", F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - (ORDER - 1)),

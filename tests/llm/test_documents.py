@@ -253,3 +253,25 @@ def test_empty_tables_give_empty_results(docs):
     assert near_copies.near_copy_classes(none).isEmpty()
     assert suffixes.remove_earlier_strings(none).isEmpty()
     assert sentences.remove_repeated_passages(none).isEmpty()
+
+
+def test_kept_text_and_clashing_columns_stay_as_they_were(spark):
+    text = "İstanbul Is Big. ANNA Lives There."
+    docs = spark.createDataFrame([(1, text, "r", "p"), (2, text + " More.", "r", "p"), (3, "İ " * 3, "r", "p")], "doc_id long, text string, row string, pattern string")
+    assert {r["doc_id"]: r["text"] for r in sentences.remove_repeated_passages(docs).collect()}[1] == text
+    kept = near_copies.without_near_copies(docs)
+    assert kept.columns == docs.columns and {r["row"] for r in kept.collect()} == {"r"}
+    replaced = surrogates.replace_personal_data(docs, "key")
+    assert replaced.columns == docs.columns and {r["pattern"] for r in replaced.collect()} == {"p"}
+
+
+def test_how_benchmark_items_are_dealt_does_not_matter(spark, monkeypatch):
+    rng = random.Random(12)
+    shared = prose(rng, 12)
+    items = [f"{shared} {prose(rng, 10)}" for _ in range(9)]
+    bench = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join([prose(rng, 20), *t.split()[:-2], prose(rng, 20)])) for i, t in enumerate(items)], "doc_id long, text string")
+    found = lambda: sorted((r["doc_id"], [tuple(f) for f in r["benchmark_items"]]) for r in decontaminate.find_items(docs, bench).collect())
+    whole = found()
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 2)
+    assert found() == whole
