@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm import bpe, decontaminate, near_copies, quality, surrogates
+from fieldwork.llm.batches import free_name
 from fieldwork.llm.queries import SURROGATE_KEY, quality_model, rank_file
 from fieldwork.session import prepare, scratch_dir
 from fieldwork.sources.tables import read_table
@@ -20,8 +21,9 @@ from fieldwork.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     prepare(spark)
-    scored = quality.score_quality(docs, quality_model(spark, folder), score_col="_quality")
-    return scored.filter(F.col("_quality") >= 0.3).drop("_quality")
+    score = free_name(docs, "quality")
+    scored = quality.score_quality(docs, quality_model(spark, folder), score_col=score)
+    return scored.filter(F.col(score) >= 0.3).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain an item of the ``benchmark`` table."""
     prepare(spark)
-    found = decontaminate.find_items(docs, read_table(spark, folder, "benchmark"), found_col="_items")
-    return found.filter(F.size("_items") == 0).drop("_items")
+    items = free_name(docs, "items")
+    found = decontaminate.find_items(docs, read_table(spark, folder, "benchmark"), found_col=items)
+    return found.filter(F.size(items) == 0).drop(items)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +49,8 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, with the bytes they decode to as a digest."""
     prepare(spark)
-    ranks = rank_file()
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "token_ids")
-    return bpe.decode_ids(encoded, ranks).select(
+    tokens = bpe.encode_and_decode(docs.select("doc_id", "text"), rank_file()).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id", "token_ids", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

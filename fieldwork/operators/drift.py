@@ -22,14 +22,11 @@ def _counts(long: DataFrame) -> DataFrame:
 
 def _sides(counts: DataFrame, numeric: bool) -> DataFrame:
     """Rows, values and mean of either side per feature; ``value`` NULL is a gap."""
-    known = F.col("value").isNotNull()
-    mean = lambda n: F.sum(F.col("value") * F.col(n)) / F.sum(F.when(known, F.col(n))) if numeric else F.lit(None).cast("double")
+    held = lambda n: F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col(n))), F.lit(0))
+    total = lambda n: F.sum(F.col("value") * F.col(n)) if numeric else F.lit(None).cast("double")
     return counts.groupBy("feature").agg(
-        F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"),
-        F.coalesce(F.sum(F.when(known, F.col("a"))), F.lit(0)).alias("n_a"),
-        F.coalesce(F.sum(F.when(known, F.col("b"))), F.lit(0)).alias("n_b"),
-        (F.try_divide(F.sum(F.col("value") * F.col("a")), F.sum(F.when(known, F.col("a")))) if numeric else mean("a")).alias("mean_a"),
-        (F.try_divide(F.sum(F.col("value") * F.col("b")), F.sum(F.when(known, F.col("b")))) if numeric else mean("b")).alias("mean_b"))
+        F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"), held("a").alias("n_a"), held("b").alias("n_b"),
+        F.try_divide(total("a"), held("a")).alias("mean_a"), F.try_divide(total("b"), held("b")).alias("mean_b"))
 
 
 def compare_samples(df: DataFrame, first: Column, columns: Sequence[str]) -> DataFrame:

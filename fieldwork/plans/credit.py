@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.functions.hashing import hash_bucket, order_hash
+from fieldwork.operators.drift import compare_samples
+from fieldwork.operators.ensembles import auc_by_trees, grouped_auc, scored_unseen, shapley_by_coalitions
 from fieldwork.operators.metrics import confusion_counts, roc_auc_from_curve, roc_curve
-from fieldwork.operators.ordering import exact_quantiles, hash_positions
+from fieldwork.operators.ordering import _null_safe_join, exact_quantiles, hash_positions
 from fieldwork.operators.profiling import missing_report, pearson
-from fieldwork.session import output_dir
+from fieldwork.session import output_dir, scratch_dir
 from fieldwork.sources.files import write_csv, write_json
 from fieldwork.sources.tables import read_table
 
@@ -282,9 +284,10 @@ def credit_balanced_training(spark: SparkSession, root: str, mode: str = "under"
 
 # ------------------------------------------------------------------ models
 
-def _split_fit_valid(vec: DataFrame, seed: int = 3) -> DataFrame:
-    """Hash split of train rows into fit (80%) and validation (20%)."""
-    return vec.withColumn("is_valid", hash_bucket(5, KEY, seed=seed) == 0)
+def _parts(vec: DataFrame, seed: int = 3) -> DataFrame:
+    """Hash split of train rows: ``part`` is fit (70%), choose (15%) or report (15%)."""
+    bucket = hash_bucket(20, KEY, seed=seed)
+    return vec.withColumn("part", F.when(bucket < 3, "choose").when(bucket < 6, "report").otherwise("fit"))
 
 
 def _label_double(df: DataFrame) -> DataFrame:
@@ -295,14 +298,18 @@ def _prob_default() -> Column:
     return vector_to_array("probability").getItem(1)
 
 
-def fit_default_model(spark: SparkSession, apps: DataFrame) -> tuple[CreditFeatures, GBTClassificationModel]:
-    """Boosted trees that stop early on a validation part of the train rows,
-    saved with their feature importances."""
+def fit_default_model(spark: SparkSession, apps: DataFrame, most_trees: int = 60) -> tuple[CreditFeatures, GBTClassificationModel]:
+    """Boosted trees, as many as rank a part of the train rows best that they
+    were not fitted on; saved with their feature importances."""
     fitted = _fitted(spark, apps)
-    train = _split_fit_valid(_label_double(fitted.vectors(_train(apps))))
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4,
-                        stepSize=0.1, validationIndicatorCol="is_valid", validationTol=0.001, seed=5)
-    model = gbt.fit(train)
+    train = _parts(_label_double(fitted.vectors(_train(apps)))).persist()
+    fit, choose = train.where("part = 'fit'"), train.where("part = 'choose'")
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=most_trees, maxDepth=3, stepSize=0.1, seed=5)
+    longest = gbt.fit(fit)
+    best = auc_by_trees(longest, choose).where("auc is not null").orderBy(F.desc("auc"), "trees").first()
+    # The same seed grows the same first trees.
+    model = gbt.copy({gbt.maxIter: best["trees"]}).fit(fit) if best and best["trees"] < most_trees else longest
+    train.unpersist()
     folder = output_dir(spark, "credit_default_model")
     model.write().overwrite().save(f"{folder}/model")
     names = fitted.names
@@ -313,13 +320,13 @@ def fit_default_model(spark: SparkSession, apps: DataFrame) -> tuple[CreditFeatu
 
 
 def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probabilities of the boosted-tree default model for the score rows,
-    with its validation AUC on every row."""
+    """Probabilities of the boosted-tree default model for the score rows, with
+    its AUC on train rows used neither for fitting nor for choosing."""
     apps = _applications(spark, root)
     fitted, model = fit_default_model(spark, apps)
     folder = output_dir(spark, "credit_default_model")
     vec = _label_double(fitted.vectors(apps))
-    valid_pred = model.transform(_split_fit_valid(_train(vec)).where("is_valid"))
+    valid_pred = model.transform(_parts(_train(vec)).where("part = 'report'"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                         metricName="areaUnderROC").evaluate(valid_pred)
     scored = model.transform(vec.where(F.col(LABEL).isNull()))
@@ -330,6 +337,37 @@ def credit_default_model(spark: SparkSession, root: str) -> DataFrame:
                                             F.lit(float(auc)).alias("valid_auc"))
 
 
+def credit_model_fairness(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """How the default model treats applicants of each gender and age band, on
+    probabilities from models that were fitted without the applicant."""
+    apps = _applications(spark, root)
+    train = _label_double(_fitted(spark, apps).vectors(_train(apps))).withColumn("fold", hash_bucket(folds, KEY, seed=13)).persist()
+    gbt = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.15, seed=5)
+    path = scratch_dir(spark, "unseen-applications")
+    scored_unseen(gbt, train, "fold", folds).select(KEY, _prob_default().alias("probability")).write.parquet(path)
+    train.unpersist()
+    upper = (F.ceil(_age_years() / 5) * 5).cast("int")
+    band = F.when((_age_years() > 20) & (_age_years() <= 70), F.format_string("(%d, %d]", upper - 5, upper))
+    groups = _train(apps).select(KEY, LABEL, F.inline(F.array(
+        F.struct(F.lit("code_gender").alias("attribute"), F.col("code_gender").alias("value")),
+        F.struct(F.lit("age_band").alias("attribute"), band.alias("value")))))
+    rows = groups.where("attribute = 'code_gender' or value is not null").join(spark.read.parquet(path), KEY)
+    by = ["attribute", "value"]
+    means = rows.groupBy(*by).agg(F.count("*").alias("applicants"), F.avg(F.col(LABEL).cast("double")).alias("default_rate"),
+                                  F.avg("probability").alias("mean_probability"))
+    return _null_safe_join(means, grouped_auc(rows, by, "probability", LABEL), by)
+
+
+def credit_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each feature's distribution differs between the train applications
+    and those still to score."""
+    apps = flag_sentinel(_applications(spark, root), "days_employed", EMPLOYED_SENTINEL, "__anom").drop("__anom")
+    found = compare_samples(apps, F.col(LABEL).isNotNull(), [c for c in apps.columns if c not in (KEY, LABEL)])
+    return found.select(
+        "feature", "kind", F.col("n_a").alias("n_train"), F.col("n_b").alias("n_score"), F.col("missing_a_pct").alias("missing_train_pct"),
+        F.col("missing_b_pct").alias("missing_score_pct"), F.col("mean_a").alias("mean_train"), F.col("mean_b").alias("mean_score"), "distance")
+
+
 def credit_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Importances of the default model's features, normalised and ranked."""
     folder = output_dir(spark, "credit_default_model")
@@ -467,27 +505,28 @@ def _class_metrics(pred: DataFrame, has_scores: bool, has_prob: bool):
 
 # ------------------------------------------------------------- explanation
 
+def explain_default_model(fitted: CreditFeatures, model: GBTClassificationModel, apps: DataFrame, background: int = 8) -> DataFrame:
+    """Shapley values of each application column for the model's probability,
+    against ``background`` train applications."""
+    vec = fitted.vectors(apps).select(KEY, LABEL, vector_to_array("features").alias("x"))
+    others = [r["x"] for r in vec.where(F.col(LABEL).isNotNull()).orderBy(order_hash(KEY, seed=37), KEY).limit(background).collect()]
+    columns = list(fitted.medians) + list(fitted.categories)
+    groups = list(range(len(fitted.medians))) + [
+        len(fitted.medians) + i for i, values in enumerate(fitted.categories.values()) for _ in values]
+    score = lambda rows: model.transform(rows).withColumn("p", _prob_default())
+    return shapley_by_coalitions(vec.select(KEY, "x"), KEY, others, groups, columns, score)
+
+
 def credit_shapley_explanations(spark: SparkSession, root: str) -> DataFrame:
-    """Per-application attributions of a logistic default model in log-odds:
-    for a linear model with independent features the Shapley value of
-    feature j is w_j (x_j - mean_j). Each row also carries the feature's mean
-    absolute attribution over all applications."""
+    """What each column of an application adds to the default model's
+    probability, compared with the mean of a fixed set of train applications
+    (``baseline``), and the column's mean absolute share over all applications."""
     apps = _applications(spark, root)
-    fitted = _fitted(spark, apps)
-    vec = _label_double(fitted.vectors(apps))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(vec.where(F.col(LABEL).isNotNull()))
-    names = fitted.names
-    weights = model.coefficients.toArray().tolist()
-    feats = fitted.transform(apps)
-    means = feats.where(F.col(LABEL).isNotNull()).select(
-        F.explode("features").alias("feature", "x")).groupBy("feature").agg(F.avg("x").alias("mean_x"))
-    w = spark.createDataFrame(list(zip(names, [float(x) for x in weights])), "feature string, weight double")
-    long = feats.select(KEY, F.explode("features").alias("feature", "x"))
-    attr = (long.join(F.broadcast(w), "feature").join(F.broadcast(means), "feature")
-                .select(KEY, "feature", (F.col("weight") * (F.col("x") - F.col("mean_x"))).alias("attribution")))
-    mean_abs = attr.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
-    return attr.join(F.broadcast(mean_abs), "feature").select(KEY, "feature", "attribution",
-                                                              "mean_abs_attribution")
+    path = scratch_dir(spark, "attributions")
+    explain_default_model(*fit_default_model(spark, apps), apps).write.parquet(path)
+    parts = spark.read.parquet(path)
+    sizes = parts.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
+    return parts.join(F.broadcast(sizes), "feature").select(KEY, "feature", "attribution", "mean_abs_attribution", "baseline")
 
 
 def credit_local_surrogates(spark: SparkSession, root: str, samples: int = 200,

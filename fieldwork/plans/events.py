@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.operators import rewards, series, vectors
@@ -200,3 +200,44 @@ def embedding_outliers(spark: SparkSession, root: str) -> DataFrame:
     emb = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull())
     flagged = vectors.reconstruction_outliers(emb, "embedding", OUTLIER_COMPONENTS, OUTLIER_PERCENTILE)
     return flagged.select("vec_id", "label", "error", "threshold", "outlier")
+
+
+def weekly_trend(events: DataFrame) -> DataFrame:
+    """Events per type and week (from Monday, UTC) on a full calendar, with the
+    mean of their values, the change from the week before and the running mean.
+
+    Every stored row with a time counts. A NULL type is a type of its own. The
+    windows run over one row per type and week.
+    """
+    week = F.to_date(F.date_trunc("week", "ts"))
+    value = F.nanvl("value", F.lit(None).cast("double"))
+    counts = events.where("ts is not null").groupBy("event_type", week.alias("week_start")).agg(
+        F.count("*").alias("events"), F.avg(value).alias("mean_value"))
+    ends = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).first()
+    calendar = F.explode(F.sequence(F.lit(ends["first"]).cast("date"), F.lit(ends["last"]).cast("date"), F.expr("interval 7 days")))
+    slots = counts.select(F.col("event_type").alias("type")).distinct().select("type", calendar.alias("week"))
+    filled = slots.join(counts, slots["type"].eqNullSafe(counts["event_type"]) & (slots["week"] == counts["week_start"]), "left").select(
+        F.col("type").alias("event_type"), F.col("week").alias("week_start"), F.coalesce("events", F.lit(0)).alias("events"), "mean_value")
+    by_week = Window.partitionBy("event_type").orderBy("week_start")
+    return filled.select("*", (F.col("events") - F.lag("events").over(by_week)).alias("change"),
+                         F.avg("events").over(by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_mean"))
+
+
+def event_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly event counts per type with their change and running mean."""
+    return weekly_trend(read_table(spark, root, "events"))
+
+
+WEEKLY_TREND = """
+WITH e AS (SELECT event_type, CAST(date_trunc('week', ts) AS DATE) AS w, value FROM events WHERE ts IS NOT NULL),
+weeks AS (SELECT DISTINCT CAST(a.first + 7 * i AS DATE) AS w
+          FROM (SELECT min(w) AS first, max(w) AS last FROM e) a, (SELECT CAST(range AS INTEGER) AS i FROM range(2000)) r WHERE a.first + 7 * i <= a.last),
+types AS (SELECT DISTINCT event_type FROM e),
+c AS (SELECT event_type, w, count(*) AS n, avg(CASE WHEN NOT isnan(value) THEN value END) AS m FROM e GROUP BY event_type, w),
+f AS (SELECT t.event_type, k.w AS week_start, coalesce(c.n, 0) AS events, c.m AS mean_value
+      FROM types t CROSS JOIN weeks k LEFT JOIN c ON c.event_type IS NOT DISTINCT FROM t.event_type AND c.w = k.w)
+SELECT event_type, week_start, events, mean_value,
+       events - lag(events) OVER (PARTITION BY event_type ORDER BY week_start) AS change,
+       avg(events) OVER (PARTITION BY event_type ORDER BY week_start ROWS UNBOUNDED PRECEDING) AS running_mean
+FROM f
+"""

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.hashing import hash_split
+from fieldwork.operators.intervals import count_overlaps
 from fieldwork.operators.ordering import next_value
-from fieldwork.session import output_dir
+from fieldwork.operators.tag_search import best_items
+from fieldwork.session import output_dir, scratch_dir
 from fieldwork.sources.files import write_csv
 from fieldwork.sources.tables import read_table
 
@@ -152,19 +154,14 @@ def visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend(raw: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` unrated items per visitor by profile . item tags (score > 0),
-    ties to the smaller item id. Candidates come from a join on tag, so only
-    items sharing a tag with the profile are scored. ``raw`` holds tag sums
-    as of ``tag_ratings``; they are added before the division by the visitor's
-    total, so that equal scores are exactly equal."""
-    profiles = raw.withColumn("total", F.sum("raw").over(Window.partitionBy("visitor_id")))
-    scores = (profiles.join(item_tags, "tag").groupBy("visitor_id", "item_id")
-              .agg((F.sum("raw") / F.first("total")).alias("score")))
-    unrated = scores.join(rated.select("visitor_id", "item_id").distinct(), ["visitor_id", "item_id"],
-                          "left_anti").where(F.col("score") > 0)
-    order = Window.partitionBy("visitor_id").orderBy(F.desc("score"), "item_id")
-    ranked = unrated.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("visitor_id", "item_id", "score",
-                                                   F.col("rank").cast("int").alias("rank"))
+    ties to the smaller item id. ``raw`` holds tag sums as of ``tag_ratings``;
+    they are added before the division by the visitor's total, so that equal
+    scores are exactly equal."""
+    found = best_items(raw.select(F.col("visitor_id").alias("user_id"), "tag", F.col("raw").alias("weight")), item_tags,
+                       rated.select(F.col("visitor_id").alias("user_id"), "item_id"), k)
+    totals = raw.groupBy(F.col("visitor_id").alias("user_id")).agg(F.sum("raw").alias("total"))
+    return found.join(totals, "user_id").select(
+        F.col("user_id").alias("visitor_id"), "item_id", (F.col("weight") / F.col("total")).alias("score"), "rank")
 
 
 def recommend_articles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -174,6 +171,45 @@ def recommend_articles(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return recommend(tag_ratings(ratings, tags), tags, ratings, k)
 
 
+def backtest(ratings: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
+    """Hide each visitor's latest rated article and look for it in the top ``k``
+    that the visitor's other ratings lead to.
+
+    One row per visitor with two or more known ratings of catalogue articles:
+    visitor_id, hidden_item_id, its rank (NULL if it is not among the top) and
+    hit_rate, the share of all rows with a rank.
+    """
+    spark, tags = ratings.sparkSession, article_tags(articles)
+    newest = F.max(F.struct("rated_at", "rating")).alias("b")
+    known = (ratings.groupBy("visitor_id", "item_id").agg(newest).where("b.rating is not null")
+             .join(articles.select("item_id").distinct(), "item_id", "left_semi"))
+    hidden = known.groupBy("visitor_id").agg(F.count("*").alias("n"), F.max(F.struct("b.rated_at", "item_id")).alias("last")).where(
+        "n >= 2").select("visitor_id", F.col("last.item_id").alias("item_id"))
+    shown = ratings.join(hidden.select("visitor_id"), "visitor_id", "left_semi").join(hidden, ["visitor_id", "item_id"], "left_anti")
+    found = recommend(tag_ratings(shown, tags), tags, shown, k).drop("score")
+    path = scratch_dir(spark, "backtest")
+    hidden.join(found, ["visitor_id", "item_id"], "left").write.parquet(path)
+    rows = spark.read.parquet(path)
+    hit_rate = rows.select(F.avg(F.col("rank").isNotNull().cast("double"))).scalar()
+    return rows.select("visitor_id", F.col("item_id").alias("hidden_item_id"), "rank", hit_rate.alias("hit_rate"))
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the top 10 would have shown each visitor's latest rated article."""
+    return backtest(read_table(spark, root, "article_ratings"), read_table(spark, root, "articles"))
+
+
+def overlapping_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits with the number of others by the same visitor that they overlap
+    in time, a sign of shared accounts or double tracking. A visit ends with
+    its latest hit."""
+    start, last = F.unix_micros("visit_start"), F.array_max(F.transform("hits", lambda h: h["time"]))
+    end = start + F.greatest(F.coalesce(last, F.lit(0)), F.lit(0)) * 1000
+    visits = read_table(spark, root, "web_sessions").select("visit_id", "visitor_id", "visit_start", start.alias("from"), end.alias("to"))
+    return count_overlaps(visits, "visitor_id", "from", "to", "overlapping_visits").select(
+        "visit_id", "visitor_id", "visit_start", F.timestamp_micros("to").alias("visit_end"), "overlapping_visits")
+
+
 # Articles with more distinct tags than this are compared through the tag
 # join instead of subset keys (2^n - 1 keys per article).
 MAX_SUBSET_TAGS = 10
@@ -455,3 +491,40 @@ SELECT visitor_id, tag, weight,
        CAST(row_number() OVER (PARTITION BY visitor_id ORDER BY weight DESC, tag) AS INTEGER) AS rank
 FROM w
 """
+
+RECOMMENDED_ARTICLES = """
+WITH latest AS (
+    SELECT visitor_id, item_id, rating,
+           row_number() OVER (PARTITION BY visitor_id, item_id ORDER BY rated_at DESC, rating DESC NULLS LAST) AS r
+    FROM article_ratings
+), t AS (
+    SELECT DISTINCT item_id, tag FROM (SELECT item_id, unnest(tags) AS tag FROM articles) WHERE tag IS NOT NULL
+), w AS (
+    SELECT visitor_id, tag, sum(rating) AS raw FROM latest JOIN t USING (item_id)
+    WHERE r = 1 AND rating IS NOT NULL GROUP BY visitor_id, tag
+), totals AS (
+    SELECT visitor_id, sum(raw) AS total FROM w GROUP BY visitor_id
+), scored AS (
+    SELECT visitor_id, item_id, sum(raw) AS s FROM w JOIN t USING (tag) GROUP BY visitor_id, item_id
+), rated AS (
+    SELECT DISTINCT visitor_id, item_id, 1 AS seen FROM article_ratings
+), ranked AS (
+    SELECT s.visitor_id, s.item_id, s.s, row_number() OVER (PARTITION BY s.visitor_id ORDER BY s.s DESC, s.item_id) AS place
+    FROM scored s LEFT JOIN rated r ON s.visitor_id = r.visitor_id AND s.item_id = r.item_id WHERE r.seen IS NULL
+)
+SELECT visitor_id, item_id, s / total AS score, place AS rank FROM ranked JOIN totals USING (visitor_id) WHERE place <= 10
+"""
+
+OVERLAPPING_VISITS = """
+WITH ends AS (
+    SELECT visit_id, max(h.time) AS last FROM (SELECT visit_id, unnest(hits) AS h FROM web_sessions) GROUP BY visit_id
+), v AS (
+    SELECT s.visit_id, s.visitor_id, s.visit_start,
+           s.visit_start + to_milliseconds(CAST(greatest(coalesce(e.last, 0), 0) AS BIGINT)) AS visit_end
+    FROM web_sessions s LEFT JOIN ends e ON s.visit_id = e.visit_id
+)
+SELECT a.visit_id, a.visitor_id, a.visit_start, a.visit_end, count(b.visit_id) AS overlapping_visits
+FROM v a LEFT JOIN v b ON a.visitor_id = b.visitor_id AND a.visit_id <> b.visit_id
+     AND a.visit_start <= b.visit_end AND b.visit_start <= a.visit_end
+GROUP BY a.visit_id, a.visitor_id, a.visit_start, a.visit_end
+"""

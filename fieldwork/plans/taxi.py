@@ -75,15 +75,9 @@ def taxi_fare_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Clean rides as fare examples, each split written as sharded CSV."""
     rides = training_rides(_trips(spark, root))
     folder = output_dir(spark, "taxi_fare_training_set")
-    schema = ("key string, fare_amount double, pickup_ts timestamp, dayofweek string, hourofday int, "
-              "pickup_longitude double, pickup_latitude double, dropoff_longitude double, "
-              "dropoff_latitude double, passenger_count double")
-    parts = []
     for split in ("train", "valid", "test"):
-        path = f"{folder}/{split}"
-        write_csv(rides.where(F.col("split") == split).drop("split"), path, header=False)
-        parts.append(spark.read.schema(schema).csv(path).withColumn("split", F.lit(split)))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        write_csv(rides.where(F.col("split") == split).drop("split"), f"{folder}/{split}", header=False)
+    return rides
 
 
 def taxi_invalid_rides(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.operators.series import debounce
 from fieldwork.sources.tables import read_table
 
 HOLD_OUT = 30
@@ -252,6 +253,30 @@ def traffic_autoregressive_forecast(spark: SparkSession, root: str) -> DataFrame
     return autoregressive_forecast(s.select("page", z.alias("z")), first, n)
 
 
+def spike_alerts(raw: DataFrame, factor: int = 5, quiet: int = 7) -> DataFrame:
+    """Days on which a page's views exceed ``factor`` times the mean of the
+    seven days before, at most one alert in any ``quiet`` days and the day after.
+
+    Days without a count neither alert nor enter a mean. Views are compared as
+    whole numbers. Columns page, day, views and usual_views.
+    """
+    rows, first, _ = series(raw)
+    before = lambda i: F.filter(F.slice("x", F.greatest(i - 6, F.lit(1)), F.least(i, F.lit(7))), lambda v: v.isNotNull())
+    days = rows.select("page", F.inline(F.transform("x", lambda v, i: F.struct(
+        i.alias("i"), v.alias("views"), before(i).alias("before")))))
+    total = F.aggregate("before", F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    spikes = days.select("page", "i", "views", F.size("before").alias("n"), total.alias("total")).where(
+        (F.col("n") > 0) & (F.col("views") * F.col("n") > F.lit(factor) * F.col("total")))
+    alerts = debounce(spikes.withColumn("score", F.lit(1.0)), ["page"], "i", "score", 0.5, quiet)
+    return spikes.join(alerts, ["page", "i"]).select(
+        "page", _day(first, F.col("i")).alias("day"), "views", (F.col("total") / F.col("n")).alias("usual_views"))
+
+
+def traffic_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each sudden jump of a page's daily views."""
+    return spike_alerts(read_table(spark, root, "page_traffic"))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw table that state what some jobs return.
 

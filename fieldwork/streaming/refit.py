@@ -1,18 +1,22 @@
 """Retrain the birth-weight model whenever new training files land.
 
-A file stream watches the landing folder of headerless example CSV files.
-Each micro-batch (new files) triggers one fit on everything landed so far and
-saves the model under its batch id, so a model is never overwritten and
-reruns after a failure rewrite the same folder.
+A file stream watches the landing folder of headerless example CSV files. Each
+micro-batch (new files) adds its sums to those saved by earlier ones, and a
+linear model of everything landed so far is solved from them. Old files are
+not read again, so a fit costs as much as its new files. Sums and model are
+saved under the batch id: a batch that is run again after a failure replaces
+its own, and no model is ever overwritten by a later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldwork.plans.births import weight_model_pipeline
+from fieldwork.operators.regression import Moments, sum_moments
+from fieldwork.plans.births import IS_MALE_VOCAB, PLURALITY_VOCAB
 
 EXAMPLE_CSV_SCHEMA = T.StructType([
     T.StructField("weight_pounds", T.DoubleType()),
@@ -24,43 +28,74 @@ EXAMPLE_CSV_SCHEMA = T.StructType([
 ])
 
 LOG_SCHEMA = "batch_id long, new_rows long, train_rows long, train_rmse double, model_path string"
+SUMS_SCHEMA = "batch_id long, rows long, terms array<double>, target array<double>, squares double"
 
+# Where the slope over a number may change.
+AGE_BENDS = (20, 25, 30, 35, 40)
+GESTATION_BENDS = (26, 30, 34, 37, 39, 41)
 
-def refit_batch(landing: str, models: str, log: str):
-    """The ``foreachBatch`` function: fit on all landed examples, save, log."""
+
+def weight_terms() -> dict[str, Column]:
+    """What the model adds up: categories, and numbers with slopes that may
+    change at fixed points, those of gestation also apart for single births."""
+    age, weeks = F.col("mother_age"), F.col("gestation_weeks")
+    single = (F.col("plurality") == PLURALITY_VOCAB[0]).cast("double")
+    bent = lambda x, at: F.greatest(x - at, F.lit(0))
+    return {
+        "base": F.lit(1.0),
+        **{f"is_male={v}": (F.col("is_male") == v).cast("double") for v in IS_MALE_VOCAB},
+        **{f"plurality={v}": (F.col("plurality") == v).cast("double") for v in PLURALITY_VOCAB},
+        "mother_age": age, **{f"mother_age>{a}": bent(age, a) for a in AGE_BENDS},
+        "gestation_weeks": weeks, **{f"gestation_weeks>{w}": bent(weeks, w) for w in GESTATION_BENDS},
+        "single:gestation_weeks": single * weeks,
+    }
+
+
+def predict_weight(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``prediction``; ``model`` has a coefficient for each term."""
+    held = {r["term"]: r["coefficient"] for r in model.collect()}
+    parts = [F.coalesce(term.cast("double"), F.lit(0.0)) * F.lit(held[name]) for name, term in weight_terms().items()]
+    return examples.withColumn("prediction", sum(parts, F.lit(0.0)))
+
+
+def _saved(spark: SparkSession, sums: str, batch_id: int) -> Moments:
+    """Sums of all batches up to ``batch_id``."""
+    rows = spark.read.schema(SUMS_SCHEMA).parquet(f"{sums}/*").where(F.col("batch_id") <= batch_id).collect()
+    width = len(weight_terms())
+    return sum((Moments(r["rows"], np.array(r["terms"]).reshape(width, width), np.array(r["target"]), r["squares"])
+                for r in sorted(rows, key=lambda r: r["batch_id"])), Moments(0, np.zeros((width, width)), np.zeros(width), 0.0))
+
+
+def refit_batch(models: str, log: str):
+    """The ``foreachBatch`` function: add the new files' sums, fit, save, log."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_rows = batch.count()
-        if new_rows == 0:
+        spark, terms = batch.sparkSession, weight_terms()
+        new = sum_moments(batch, list(terms.values()), "weight_pounds")
+        if new.rows == 0:
             return
-        everything = spark.read.schema(EXAMPLE_CSV_SCHEMA).csv(landing)
-        model = weight_model_pipeline().fit(everything)
-        path = f"{models}/batch={batch_id}"
-        model.write().overwrite().save(path)
-        scored = model.transform(everything)
-        stats = scored.agg(F.count(F.lit(1)).alias("train_rows"),
-                           F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("weight_pounds"), 2))).alias("rmse"))
-        (stats.select(F.lit(batch_id).cast("long").alias("batch_id"),
-                      F.lit(new_rows).cast("long").alias("new_rows"),
-                      F.col("train_rows").cast("long"), F.col("rmse").alias("train_rmse"),
-                      F.lit(path).alias("model_path"))
-              .write.mode("append").json(f"{log}/batch={batch_id}"))
+        row = (batch_id, new.rows, new.terms.ravel().tolist(), new.target.tolist(), new.squares)
+        spark.createDataFrame([row], SUMS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{models}/sums/{batch_id}")
+        total = _saved(spark, f"{models}/sums", batch_id)
+        found, path = total.fit(), f"{models}/model/{batch_id}"
+        spark.createDataFrame(list(zip(terms, found.tolist())), "term string, coefficient double").coalesce(1) \
+            .write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(batch_id, new.rows, total.rows, total.rmse(found), path)], LOG_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").json(f"{log}/{batch_id}")
 
     return run
 
 
 def refit_on_arrival(spark: SparkSession, landing: str, models: str, log: str, checkpoint: str,
                      files_per_batch: int = 1) -> DataFrame:
-    """Process the files present in ``landing`` now, one fit per batch of new
-    files, and return the fit log (one row per model)."""
+    """Process the files that landed since the last call, one fit per batch of
+    new files, and return the fit log (one row per model)."""
     stream = (spark.readStream.schema(EXAMPLE_CSV_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).csv(landing))
-    query = (stream.writeStream.foreachBatch(refit_batch(landing, models, log))
+    query = (stream.writeStream.foreachBatch(refit_batch(models, log))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(LOG_SCHEMA).json(log).select(
-        "batch_id", "new_rows", "train_rows", "train_rmse", "model_path")
+    return spark.read.schema(LOG_SCHEMA).json(f"{log}/*")
 
 
 def births_refit_on_arrival(spark: SparkSession, root: str, files_per_batch: int = 4) -> DataFrame:
