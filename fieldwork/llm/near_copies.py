@@ -248,8 +248,10 @@ def _firsts(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFr
     classes, leaders = single.select("node", F.col("node").alias("class")), 1
     while True:
         pool = settled(pool, "near-copy-buckets")
+        # Copies meet in most bands; of buckets with the same members one is enough.
         crowds = pool.join(classes, "node").groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo != hi").select("bucket", "n")
+            F.count("*").alias("n"), F.min("class").alias("lo"), F.max("class").alias("hi"), F.bit_xor(F.xxhash64("node")).alias("members")
+        ).filter("lo != hi").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
         pool = settled(pool.join(crowds, "bucket").join(classes, "node"), "near-copy-crowds")
         if pool.isEmpty():
             break
