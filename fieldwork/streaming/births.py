@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from fieldwork.plans.births import IS_MALE_VOCAB, POUNDS_TO_KG
 from fieldwork.sources.files import path_exists
+from fieldwork.streaming.windows import whole_windows
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -51,6 +52,7 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("estimated_weight_kg", T.DoubleType()),
 ])
 SCORED_COLUMNS = [f.name for f in SCORED_SCHEMA.fields]
+STORED_SCHEMA = T.StructType([*SCORED_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
 
 def read_message_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -138,7 +140,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str, dat
     if path_exists(spark, target):
         dates = [r[0] for r in rows.select(date_col).distinct().collect()]
         touched = F.col(date_col).isin([d for d in dates if d is not None]) | F.col(date_col).isNull()
-        rows = rows.join(spark.read.parquet(target).where(touched).select(key), key, "left_anti")
+        rows = rows.join(spark.read.schema(STORED_SCHEMA).parquet(target).where(touched).select(key), key, "left_anti")
     rows.write.mode("append").partitionBy(date_col).parquet(target)
 
 
@@ -165,11 +167,20 @@ def scoring_batch(model_path: str, target: str, quarantine: str, shards: int | N
 
 
 def run_scoring_stream(spark: SparkSession, source: str, model_path: str, target: str,
-                       quarantine: str, checkpoint: str, shards: int | None = None) -> DataFrame:
+                       quarantine: str, checkpoint: str, shards: int | None = None,
+                       window_seconds: int | None = None) -> DataFrame:
     """Process every message file present now (``availableNow``), append
     predictions to ``target`` and rejects to ``quarantine``, and return the
-    typed target table. Running it again continues from the checkpoint."""
-    query = (read_message_stream(spark, source).writeStream
+    typed target table. Running it again continues from the checkpoint.
+
+    With ``window_seconds`` the messages of a window are scored together, even
+    if they arrive in several micro-batches; the latest window then waits for
+    a later message."""
+    messages = read_message_stream(spark, source)
+    if window_seconds:
+        groups = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        messages = whole_windows(messages, window_seconds, groups).drop("window_start", "shard")
+    query = (messages.writeStream
              .foreachBatch(scoring_batch(model_path, target, quarantine, shards))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -180,7 +191,7 @@ def run_scoring_stream(spark: SparkSession, source: str, model_path: str, target
 def read_scored(spark: SparkSession, target: str) -> DataFrame:
     if not path_exists(spark, target):
         return spark.createDataFrame([], SCORED_SCHEMA)
-    return spark.read.schema(SCORED_SCHEMA.add("event_date", T.DateType())).parquet(target) \
+    return spark.read.schema(STORED_SCHEMA).parquet(target) \
         .select(*SCORED_COLUMNS)
 
 
