@@ -26,6 +26,8 @@ ANCHOR = 16
 # A short string held by more documents than this files its windows one by one.
 COMMON_DOCS = 20_000
 SORTED_AT_ONCE = 400_000
+# Leading bytes of an anchor that tell whether others hold it; a mix-up only sends a few windows in vain.
+KEY_BYTES = 6
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -243,7 +245,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
                          "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
     blocks = dealt.by_block()
-    filed = blocks.cogroup(ask(dealt, keys_of, held_by).groupBy("block")).applyInArrow(
+    filed = blocks.cogroup(ask(dealt, keys_of, held_by, KEY_BYTES).groupBy("block")).applyInArrow(
         file_windows, "bucket int, block int, data binary, windows binary, owner binary, places binary, rows binary, starts binary, later binary")
     found = filed.groupBy("bucket").applyInArrow(match, "block int, rows binary, starts binary, ends binary")
     return blocks.cogroup(found.groupBy("block")).applyInArrow(
