@@ -3,7 +3,6 @@ refitting from saved sums."""
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 import numpy as np

@@ -5,13 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork.plans import events, sales, sessions, traffic, traffic_direction
-from fieldwork.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same, duck
 
 

@@ -3,9 +3,7 @@ against brute force on made-up rows."""
 
 from __future__ import annotations
 
-import datetime as dt
 import random
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
