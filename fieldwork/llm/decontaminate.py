@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldwork.llm.batches import map_column
-from fieldwork.llm.textbytes import lowered, runs_of, slices, text_buffer, words
+from fieldwork.llm.textbytes import lowered, shingles_of, slices, text_buffer, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -58,9 +58,7 @@ def _print_of(sums: np.ndarray) -> np.ndarray:
 def item_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Every shingle of the items and the item it is in, in the order of the items."""
     data, offsets = text_buffer(lowered(pa.array(texts, pa.large_string())))
-    found = words(data, offsets)
-    codes, at = runs_of(found.code, found.row, SHINGLE_WORDS)
-    return codes, found.row[at]
+    return shingles_of(words(data, offsets), len(texts), SHINGLE_WORDS)
 
 
 def items_with(parts: list[list[str | None]]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +76,7 @@ def items_with(parts: list[list[str | None]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prepare_items(ids: list, texts: list[str | None], everywhere: tuple[np.ndarray, np.ndarray]) -> Items | None:
-    """Shingles, weights and fingerprints of the items of five words or more.
+    """Shingles, weights and fingerprints of the items that hold words.
 
     A shingle weighs less the more items share it, going by ``everywhere``, the
     counts over all items; one that no item has weighs as much as one that a
@@ -148,8 +146,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", fo
     """Add the benchmark items that each whole text contains, as an array of
     (item_id, similarity), smallest id first.
 
-    Items and texts of fewer than five words match nothing, like nulls. Items
-    are compared in parts of bounded size; how they are dealt does not matter. An input column named ``found_col`` is replaced.
+    An item of one to four words is found only in texts of just these words, as
+    such phrases are common in clean texts. Nulls and texts without words match
+    nothing. Items are compared in parts of bounded size; how they are dealt does
+    not matter. An input column named ``found_col`` is replaced.
     """
     rows = benchmark.select(item_id, item_text).dropna().distinct().toLocalIterator()
     parts = list(batched(rows, ITEMS_AT_ONCE))
@@ -163,9 +163,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", fo
         mask[items.known >> np.uint64(44)] = True
         out = {}
         for a, b in slices(offsets):
-            words_in = words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            codes, at = runs_of(words_in.code, words_in.row, SHINGLE_WORDS)
-            row = words_in.row[at]
+            codes, row = shingles_of(words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]), b - a, SHINGLE_WORDS)
             hits = np.flatnonzero(mask[codes >> np.uint64(44)])
             hits = hits[np.isin(codes[hits], items.known)]
             for r in np.unique(row[hits]):

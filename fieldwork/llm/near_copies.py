@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from fieldwork.llm.batches import free_name
 from fieldwork.llm.components import components, settled
 from fieldwork.llm.exchange import LEAST_ID, ask, deal, in_key_order, pack, row_key
-from fieldwork.llm.textbytes import _STEP, lowered, mix, runs_of, slices, text_buffer, words
+from fieldwork.llm.textbytes import _STEP, lowered, mix, shingles_of, slices, text_buffer, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -60,17 +60,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     A text of one to four words is one shingle.
     """
     found = words(data, offsets)
-    code, at = runs_of(found.code, found.row, SHINGLE_WORDS)
-    row = found.row[at]
-    held = np.bincount(found.row, minlength=len(offsets) - 1)
-    short = np.flatnonzero((held > 0) & (held < SHINGLE_WORDS))
-    if len(short):
-        first = np.searchsorted(found.row, short)
-        whole = np.zeros(len(short), np.uint64)
-        for i in range(SHINGLE_WORDS - 1):
-            more = held[short] > i
-            whole[more] = whole[more] * _STEP + found.code[first[more] + i]
-        code, row = np.r_[code, mix(whole)], np.r_[row, short]
+    code, row = shingles_of(found, len(offsets) - 1, SHINGLE_WORDS)
     order = np.lexsort((code, row))
     code, row = code[order], row[order]
     fresh = np.flatnonzero(np.r_[True, (code[1:] != code[:-1]) | (row[1:] != row[:-1])][:len(code)])

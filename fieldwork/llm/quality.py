@@ -1,8 +1,8 @@
 """Document quality by votes of the nearest labelled documents.
 
-Each text becomes counts of shape trigrams (letters and digits folded to
-their kind, punctuation kept), of words that repeat the word before, and of
-words seen earlier in the text. TF-IDF weighting and a singular value
+Each text becomes counts of its words, hashed, of shape trigrams (letters and
+digits folded to their kind, punctuation kept), of words that repeat the word
+before, and of words seen earlier in the text. TF-IDF weighting and a singular value
 decomposition turn the counts into latent vectors. The labelled vectors, a
 bounded sample, are broadcast; every document is compared with all of them in
 blocks of exact cosine products, and the nearest vote with their similarity as
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from fieldwork.llm.batches import map_column
 from fieldwork.llm.textbytes import lowered, slices, text_buffer, words
 
-SHAPE_TERMS = 2048
-TERMS = SHAPE_TERMS + 3
+SHAPE_TERMS = 1024
+WORD_TERMS = 1024
+TERMS = SHAPE_TERMS + 3 + WORD_TERMS
 SAMPLE_DOCS = 6000
 DIMENSIONS = 48
 NEIGHBOURS = 25
@@ -59,6 +60,8 @@ def term_counts(column: pa.Array) -> np.ndarray:
             out[a:b, SHAPE_TERMS] = np.bincount(found.row, minlength=b - a)
             out[a:b, SHAPE_TERMS + 1] = np.bincount(found.row[again], minlength=b - a)
             out[a:b, SHAPE_TERMS + 2] = np.bincount(row[seen], minlength=b - a)
+            cells = np.bincount(found.row * WORD_TERMS + (found.code % np.uint64(WORD_TERMS)).astype(np.int64), minlength=(b - a) * WORD_TERMS)
+            out[a:b, SHAPE_TERMS + 3:] = cells.reshape(b - a, WORD_TERMS)
     return out
 
 

@@ -115,6 +115,26 @@ def runs_of(codes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray
     return mix(total[at]), at
 
 
+def shingles_of(found: Words, texts: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``length`` words and the index of its text, by text.
+
+    All words of a shorter text are one shingle, unlike any longer run.
+    """
+    code, at = runs_of(found.code, found.row, length)
+    row = found.row[at]
+    held = np.bincount(found.row, minlength=texts)
+    short = np.flatnonzero((held > 0) & (held < length))
+    if not len(short):
+        return code, row
+    first = np.searchsorted(found.row, short)
+    whole = np.zeros(len(short), np.uint64)
+    for i in range(length - 1):
+        more = held[short] > i
+        whole[more] = whole[more] * _STEP + found.code[first[more] + i]
+    place = np.searchsorted(row, short)
+    return np.insert(code, place, mix(whole)), np.insert(row, place, short)
+
+
 def _lower_in_place(text: str) -> str:
     """Lower case but for the few characters that would then take more or fewer bytes."""
     return "".join(low if len((low := c.lower()).encode()) == len(c.encode()) else c for c in text)

@@ -275,3 +275,16 @@ def test_how_benchmark_items_are_dealt_does_not_matter(spark, monkeypatch):
     whole = found()
     monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 2)
     assert found() == whole
+
+
+def test_short_benchmark_items_are_found_as_whole_texts_only(spark):
+    bench = spark.createDataFrame([(1, "Yes."), (2, "the blue whale"), (3, "?!"), (4, "who wrote the old book")], "item_id long, text string")
+    texts = ["yes", "Yes, it is", "The Blue Whale!", "we saw the blue whale there today", "blue whale", "?!", "and who wrote the old book", None, "the blue whale the blue"]
+    got = decontaminate.find_items(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), bench).collect()
+    assert {r["doc_id"]: [f["item_id"] for f in r["benchmark_items"]] for r in got if r["benchmark_items"]} == {0: [1], 2: [2], 6: [4]}
+
+
+def test_quality_tells_texts_apart_that_differ_in_words_only():
+    texts = pa.array(["brown foxes jumped", "green goats walked"])
+    shapes, words = np.split(quality.term_counts(texts), [quality.SHAPE_TERMS + 3], axis=1)
+    assert (shapes[0] == shapes[1]).all() and (words[0] != words[1]).any() and (words.sum(1) == 3).all()
