@@ -110,13 +110,16 @@ def fit_quality(sample: DataFrame, dimensions: int = DIMENSIONS, neighbours: int
 
     rows = map_column(sample.select("_id", "label", "text"), "text", packed, "counts", "binary"
                       ).select("_id", "label", "counts").toPandas().sort_values("_id", kind="stable")
-    counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, TERMS)
+    x = np.empty((len(rows), TERMS), np.float32)
+    for row, sent in zip(x, rows.pop("counts")):
+        row[:] = np.frombuffer(sent, np.float32)
     labels = rows["label"].to_numpy(np.float64)
-    held = (counts > 0).sum(0)
-    weight = (np.log((1 + len(counts)) / (1 + held)) + 1).astype(np.float32)
-    if not len(counts):
+    held = np.count_nonzero(x, axis=0)
+    weight = (np.log((1 + len(x)) / (1 + held)) + 1).astype(np.float32)
+    if not len(x):
         return QualityModel(weight, np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, neighbours)
-    x = _weighted(counts, weight)
+    for a in range(0, len(x), 256):  # in place: the driver holds the sample's counts once
+        x[a:a + 256] = _weighted(x[a:a + 256], weight)
     _, vectors = np.linalg.eigh(x.T @ x)
     projection = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions]).astype(np.float32)
     return QualityModel(weight, projection, _unit(x @ projection), labels, neighbours)
