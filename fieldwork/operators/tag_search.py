@@ -1,122 +1,159 @@
-"""Best items per user by tag weights, without scoring all pairs.
+"""Best items per user by tag weights, scored in blocks.
 
 An item's score for a user is the sum of the user's weights over the item's
-tags. Items are filed under each tag, smallest ids first. A user looks into
-the files of their heaviest tags first; the k-th best score found rules out
-every tag whose best possible item, made of the tag and the user's next
-heaviest ones, stays below it.
-
-A file with very many items is not read whole. Items that hold a set of tags J
-score at least as much as J alone. So if an item has no further tag that the
-user knows, it can only be among the best k when it is among the file's first
-ids, as many as the user has rated items and k more. All others hold another
-known tag and are found in the file of J and that tag. A tag that a third of all
-items carry thus costs a user no more than a rare one.
+tags. Users and items are dealt into blocks. Each pair of blocks is one small
+task that keeps the best items of each of its users, so scores of whole pairs are
+never stored or shuffled: what moves are the blocks and at most ``k`` items per
+user and item block.
+
+Items with equal tags score alike for everyone. Of each set of tags only the
+first ids are scored, as many as one user has rated of the set and ``k`` more;
+the others can't be among anyone's best. The number of scored items therefore
+goes by the different sets of tags, and a tag or set that a third of all items
+carry costs no more than a rare one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from fieldwork.session import scratch_dir
-
-# Items of a file that are read whole, and those read at a time.
-WHOLE_FILE = 2_000
-CHUNK = 64
-# Heaviest tags whose files every user reads before any bound is known.
-FIRST_TAGS = 8
-
-
-def _files(items: DataFrame, whole: int, most_ids: int) -> list[tuple[DataFrame, DataFrame]]:
-    """Per size of the tag set: its files, numbered by id, and how many items
-    each holds. Sets grow by a tag where a file is larger than ``whole``."""
-    levels, filed = [], items.select(F.transform("tags", lambda t: F.array(t)).alias("keys"), "item_id", "tags").select(
-        F.explode("keys").alias("key"), "item_id", "tags")
-    in_file = Window.partitionBy("key").orderBy("item_id")
-    while True:
-        sizes = filed.groupBy("key").agg(F.count("*").alias("held"))
-        placed = filed.withColumn("place", F.row_number().over(in_file)).where(F.col("place") <= max(whole, most_ids))
-        levels.append((placed.withColumn("chunk", F.floor((F.col("place") - 1) / CHUNK)), sizes))
-        large = sizes.where(F.col("held") > whole).select("key")
-        if large.isEmpty():
-            return levels
-        longer = F.transform(F.array_except("tags", "key"), lambda t: F.array_sort(F.array_append("key", t)))
-        filed = (filed.join(large, "key").select("item_id", "tags", F.explode(longer).alias("key"))
-                 .dropDuplicates(["item_id", "key"]).select("key", "item_id", "tags"))
-
-
-def _sum(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda total, w: total + w["weight"])
-
-
-def best_items(weights: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10, whole: int = WHOLE_FILE,
-               first: int = FIRST_TAGS) -> DataFrame:
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+# Items and users of a block.
+WHOLE_BLOCK = 65_536
+USERS = 2_048
+# Items that are scored before a user's first bound is known.
+FIRST_ITEMS = 64
+# Scores held at a time, and the most tasks that the pairs of blocks are dealt to.
+CELLS = 1 << 19
+MOST_TASKS = 2_000
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """All entries of a column of lists, and the length of each list."""
+    return pc.list_flatten(lists).combine_chunks(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+
+
+def _places(values: pa.Array, among: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where ``values`` stand in ``among``, their owners, and which of them do."""
+    at = pc.index_in(values, value_set=among)
+    known = at.is_valid().to_numpy(zero_copy_only=False)
+    return at.drop_null().to_numpy(), owners[known], known
+
+
+def _scores(weight_of: np.ndarray, tags: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Items x users: the summed weights of each item's tags. Items come widest first."""
+    total = np.zeros((len(starts), weight_of.shape[1]))
+    for j in range(widths[0]):
+        wide = np.count_nonzero(widths > j)
+        total[:wide] += np.take(weight_of, tags[starts[:wide] + j], axis=0)
+    return total
+
+
+def _best(weight_of: np.ndarray, tags: np.ndarray, widths: np.ndarray, rated: np.ndarray, k: int,
+          first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User, item and score of each user's best ``k`` items, of equal ones the first.
+
+    Items are met in order, so a later one must beat the user's ``k``-th best
+    score. ``rated`` holds item * users + user of the pairs to leave out."""
+    n = weight_of.shape[1]
+    starts = np.cumsum(widths) - widths
+    user, item, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    bound, low, size = np.zeros(n), 0, first
+    while low < len(widths):
+        wide_first = low + np.argsort(-widths[low:low + size], kind="stable")
+        scores = _scores(weight_of, tags, starts[wide_first], widths[wide_first])
+        better = np.flatnonzero(scores > bound)
+        at, who = np.divmod(better, n)
+        new, which = scores.ravel()[better], wide_first[at]
+        fresh = ~np.isin(which * n + who, rated)
+        user, item, score = (np.concatenate(p) for p in ((user, who[fresh]), (item, which[fresh]), (score, new[fresh])))
+        order = np.lexsort((item, -score, user))
+        place = np.arange(len(order)) - np.searchsorted(user[order], user[order])
+        order, place = order[place < k], place[place < k]
+        user, item, score = user[order], item[order], score[order]
+        bound[user[place == k - 1]] = score[place == k - 1]
+        low, size = low + size, min(2 * size, max(1, CELLS // n))
+    return user, item, score
+
+
+def _block_search(k: int, first: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that finds the best items of one block for the users of another."""
+
+    def parts(users: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+        items = items.sort_by("item_id")
+        ids = items["item_id"].combine_chunks()
+        flat, widths = _flat(items["tags"])
+        coded = flat.dictionary_encode()
+        tags, names = coded.indices.to_numpy(), coded.dictionary
+        step = max(1, min(256, 8 * CELLS // len(names)))
+        for low in range(0, len(users), step):
+            part = users.slice(low, step)
+            known, lengths = _flat(part["known"])
+            tag, owner, met = _places(known, names, np.repeat(np.arange(len(part)), lengths))
+            weight_of = np.zeros((len(names), len(part)))
+            weight_of[tag, owner] = _flat(part["weights"])[0].to_numpy()[met]
+            seen, lengths = _flat(part["rated"])
+            item, owner, _ = _places(seen, ids, np.repeat(np.arange(len(part)), lengths))
+            user, item, score = _best(weight_of, tags, widths, item.astype(int) * len(part) + owner, k, first)
+            yield pa.table({"user_id": part["user_id"].take(pa.array(user)), "item_id": ids.take(pa.array(item)), "weight": score})
+
+    def search(users: pa.Table, items: pa.Table) -> pa.Table:
+        if len(users) and len(items):
+            return pa.concat_tables(parts(users, items))
+        return pa.table({"user_id": users["user_id"][:0], "item_id": items["item_id"][:0], "weight": np.zeros(0)})
+
+    return search
+
+
+def items_that_count(item_tags: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """Items with their sorted tags, without those that ``k`` unrated ones of the
+    same tags and smaller ids precede for every user."""
+    items = item_tags.where("tag is not null").groupBy("item_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    met = rated.join(items, "item_id").groupBy("user_id", "tags").count().groupBy("tags").agg(F.max("count").alias("met"))
+    most = met.agg(F.max("met")).first()[0] or 0
+    placed = items.withColumn("place", F.row_number().over(Window.partitionBy("tags").orderBy("item_id"))).where(
+        F.col("place") <= k + most)
+    return placed.join(met, "tags", "left").where(F.col("place") <= k + F.coalesce("met", F.lit(0))).select("item_id", "tags")
+
+
+def best_items(weights: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10, whole: int = WHOLE_BLOCK,
+               first: int = FIRST_ITEMS) -> DataFrame:
     """Up to ``k`` items per user that the user has not rated, with ``weight``,
     the sum of their tags' weights, and ``rank`` from 1.
 
     ``weights`` has user_id, tag and a positive weight, ``item_tags`` item_id
     and tag, ``rated`` user_id and item_id. Of equal sums the smaller item_id
     ranks first; sums are compared as they are, so weights should add up
-    exactly. Items that share no tag with the user are not ranked.
+    exactly. Items that share no tag with the user are not ranked. ``whole``
+    items make a block, and ``first`` of them are scored before any bound.
     """
-    spark = weights.sparkSession
     rated = rated.select("user_id", "item_id").distinct()
-    items = item_tags.groupBy("item_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    limits = items.agg(F.max(F.size("tags")).alias("tags")).crossJoin(
-        rated.groupBy("user_id").count().agg(F.max("count").alias("rated"))).first()
-    widest = limits["tags"] or 1
-    levels = _files(items, whole, k + (limits["rated"] or 0))
-
-    users = weights.where("weight > 0").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("least"), "tag", "weight"))).alias("known"))
-    users = users.join(rated.groupBy("user_id").agg(F.count("*").alias("n_rated")), "user_id", "left").fillna(0, ["n_rated"])
-
-    def opened(source: DataFrame, known: str, key: Column | None, held: Column, room: Column) -> DataFrame:
-        """One row per further tag that may still lead to a good enough item."""
-        rows = source.select("*", F.posexplode(known).alias("at", "next")).where(
-            held + _sum(F.slice(known, F.col("at") + 1, room)) >= F.col("bound"))
-        longer = F.array("next.tag") if key is None else F.array_sort(F.array_append(key, F.col("next.tag")))
-        return rows.select("user_id", "n_rated", "bound", longer.alias("key"), (held + F.col("next.weight")).alias("sum"),
-                           F.slice(known, F.col("at") + 2, F.size(known)).alias("rest"))
-
-    def met(nodes: DataFrame) -> DataFrame:
-        """Items found in the files of ``nodes`` and of the sets that these grow into."""
-        found = []
-        for level, (files, sizes) in enumerate(levels):
-            sized = nodes.join(sizes, "key")
-            read = F.when(F.col("held") <= whole, F.col("held")).otherwise(F.least("held", F.col("n_rated") + k))
-            parts = sized.select("user_id", "key", read.alias("read")).withColumn(
-                "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("read") - 1) / CHUNK))))
-            found.append(parts.join(files, ["key", "chunk"]).where("place <= read").select("user_id", "item_id", "tags"))
-            if level + 1 < len(levels):
-                nodes = opened(sized.where(F.col("held") > whole), "rest", F.col("key"), F.col("sum"), F.lit(widest - level - 1))
-        return reduce(DataFrame.unionByName, found).dropDuplicates(["user_id", "item_id"])
-
-    def ranked(found: DataFrame) -> DataFrame:
-        weight_of = F.map_from_entries(F.transform("known", lambda w: F.struct(w["tag"], w["weight"])))
-        summed = (found.join(rated, ["user_id", "item_id"], "left_anti")
-                  .join(users.select("user_id", weight_of.alias("weight_of")), "user_id")
-                  .select("user_id", "item_id", F.aggregate("tags", F.lit(0.0), lambda total, t: total + F.coalesce(
-                      F.try_element_at("weight_of", t), F.lit(0.0))).alias("weight")))
-        return top(summed)
-
-    def top(summed: DataFrame) -> DataFrame:
-        order = Window.partitionBy("user_id").orderBy(F.desc("weight"), "item_id")
-        return summed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    start = users.withColumn("bound", F.lit(0.0))
-    head = start.withColumn("head", F.slice("known", 1, first))
-    singles = head.select("user_id", "n_rated", "bound", F.posexplode("head").alias("at", "next"), "known").select(
-        "user_id", "n_rated", "bound", F.array("next.tag").alias("key"), F.col("next.weight").alias("sum"),
-        F.slice("known", F.col("at") + 2, F.size("known")).alias("rest"))
-    path = scratch_dir(spark, "first-tags")
-    ranked(met(singles)).write.parquet(path)
-    early = spark.read.parquet(path)
-    bounds = early.where(F.col("rank") == k).select("user_id", F.col("weight").alias("bound"))
-    later = (users.withColumn("tail", F.slice("known", first + 1, F.greatest(F.size("known"), F.lit(1))))
-             .join(bounds, "user_id", "left").fillna(0.0, ["bound"]))
-    more = ranked(met(opened(later, "tail", None, F.lit(0.0), F.lit(widest))))
-    return top(early.drop("rank").unionByName(more.drop("rank")).dropDuplicates(["user_id", "item_id"]))
+    items = items_that_count(item_tags, rated, k)
+    users = weights.where("weight > 0").groupBy("user_id").agg(F.collect_list(F.struct("tag", "weight")).alias("known"))
+    item_blocks, user_blocks = -(-items.count() // whole) or 1, -(-users.count() // USERS) or 1
+    tasks = min(item_blocks * user_blocks, MOST_TASKS)
+
+    def dealt(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    seen = rated.groupBy("user_id", dealt("item_id", item_blocks).alias("item_block")).agg(F.collect_list("item_id").alias("rated"))
+    left = (users.select("user_id", "known", every(item_blocks).alias("item_block"))
+            .join(seen, ["user_id", "item_block"], "left")
+            .select(dealt("user_id", user_blocks).alias("user_block"), "item_block", "user_id",
+                    F.col("known.tag").alias("known"), F.col("known.weight").alias("weights"), "rated"))
+    right = items.select(every(user_blocks).alias("user_block"), dealt("item_id", item_blocks).alias("item_block"), "item_id", "tags")
+    pair = ["user_block", "item_block"]
+    found = StructType([users.schema["user_id"], items.schema["item_id"], StructField("weight", DoubleType())])
+    best = left.repartition(tasks, *pair).groupBy(*pair).cogroup(right.repartition(tasks, *pair).groupBy(*pair)).applyInArrow(
+        _block_search(k, first), found)
+    order = Window.partitionBy("user_id").orderBy(F.desc("weight"), "item_id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldwork.operators.drift import compare_samples
 from fieldwork.operators.ensembles import grouped_auc
 from fieldwork.operators.intervals import count_overlaps
-from fieldwork.operators.tag_search import best_items
+from fieldwork.operators.tag_search import best_items, items_that_count
 
 
 def best_by_hand(weights, tags, rated, k):
@@ -73,3 +73,13 @@ def test_auc_per_group_counts_pairs_and_half_of_ties(spark):
         pos, neg = ([s for g, s, y in rows if g == group and y == k] for k in (1, 0))
         assert got[group] == pytest.approx(sum((a > b) + (a == b) / 2 for a in pos for b in neg) / len(pos) / len(neg))
     assert got["only"] is None
+
+
+def test_items_of_equal_tags_are_scored_only_as_far_as_they_can_count(spark):
+    # Made-up catalogue: 3,000 items of one tag, of which a user has rated the first four.
+    items = spark.range(3000).selectExpr("id as item_id", "if(id % 1000 = 999, 'rare', 'common') as tag")
+    rated = spark.createDataFrame([("u", i) for i in range(4)], "user_id string, item_id long")
+    kept = items_that_count(items, rated, k=5)
+    assert sorted(r.item_id for r in kept.collect()) == [*range(9), 999, 1999, 2999]
+    found = best_items(spark.createDataFrame([("u", "common", 2.0), ("u", "rare", 1.0)], "user_id string, tag string, weight double"), items, rated, k=5)
+    assert sorted((r["rank"], r.item_id, r.weight) for r in found.collect()) == [(i + 1, i + 4, 2.0) for i in range(5)]
