@@ -19,6 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from fieldwork.plans.births import IS_MALE_VOCAB, POUNDS_TO_KG
 from fieldwork.sources.files import path_exists
@@ -144,10 +145,27 @@ def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str, dat
     rows.write.mode("append").partitionBy(date_col).parquet(target)
 
 
+def _run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run the stream over every file present now.
+
+    Each micro-batch opens and commits every partition of the state, however
+    little it holds, so the stream gets one partition for each task that can run
+    at once. A stream that goes on from a checkpoint keeps its partitions."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:  # the stream takes its own copy of the settings as it starts
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
+    query.awaitTermination()
+
+
 def scoring_batch(model_path: str, target: str, quarantine: str, shards: int | None = None):
     """The ``foreachBatch`` function of the scoring stream.
 
     Rejects are partitioned by batch, so a replayed batch replaces its own."""
+    model = PipelineModel.load(model_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -159,8 +177,9 @@ def scoring_batch(model_path: str, target: str, quarantine: str, shards: int | N
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(quarantine))
         accepted = parsed.where(F.col("reject_reason").isNull())
-        scored = score_messages(PipelineModel.load(model_path), accepted, shards)
+        scored = score_messages(model, accepted, shards).persist()
         _append_new(spark, scored, target, "source_id", "event_date")
+        scored.unpersist()
         parsed.unpersist()
 
     return run
@@ -178,13 +197,10 @@ def run_scoring_stream(spark: SparkSession, source: str, model_path: str, target
     a later message."""
     messages = read_message_stream(spark, source)
     if window_seconds:
-        groups = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        messages = whole_windows(messages, window_seconds, groups).drop("window_start", "shard")
-    query = (messages.writeStream
-             .foreachBatch(scoring_batch(model_path, target, quarantine, shards))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+        messages = whole_windows(messages, window_seconds, shards or spark.sparkContext.defaultParallelism).drop("window_start", "shard")
+    _run_available(spark, messages.writeStream
+                   .foreachBatch(scoring_batch(model_path, target, quarantine, shards))
+                   .option("checkpointLocation", checkpoint))
     return read_scored(spark, target)
 
 
@@ -225,9 +241,7 @@ def window_counts(messages: DataFrame, size: str = "20 seconds", lateness: str =
 def run_window_counts(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Run the windowed count over every message file present now, appending
     finished windows to Parquet at ``target``, and return the table."""
-    query = (window_counts(read_message_stream(spark, source)).writeStream
-             .outputMode("append").format("parquet")
-             .option("path", target).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run_available(spark, window_counts(read_message_stream(spark, source)).writeStream
+                   .outputMode("append").format("parquet")
+                   .option("path", target).option("checkpointLocation", checkpoint))
     return spark.read.schema(WINDOW_SCHEMA).parquet(target)

@@ -1,20 +1,15 @@
 """Messages held back until their window is complete.
 
 A window of messages may arrive over several micro-batches. Each window and
-shard of it is a key of Spark's streaming state, which survives restarts with
-the stream's checkpoint. A timer on the arrival time releases a window's
-messages together once later ones have arrived.
+shard of it is a group of a streaming aggregation, whose state survives restarts
+with the stream's checkpoint. The watermark on the arrival time releases a
+window's messages together once later ones have arrived.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MESSAGE = "message_id long, published_at timestamp, format string, payload string"
 
@@ -27,29 +22,9 @@ def whole_windows(messages: DataFrame, seconds: int = 20, shards: int = 8) -> Da
     ``published_at``, give or take a second. The last window is released when a
     later message arrives.
     """
-    keyed = messages.withWatermark("published_at", "1 second").select(
-        "message_id", "published_at", "format", "payload",
-        (F.floor(F.unix_seconds("published_at") / seconds) * seconds).cast("long").alias("window_start"),
-        F.pmod(F.xxhash64("message_id"), F.lit(shards)).cast("int").alias("shard"))
-
-    def collect(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start, shard = int(key[0]), int(key[1])
-        held = list(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for part in parts:
-                times = part["published_at"].astype("datetime64[us]").astype("int64")
-                held += [json.dumps(row) for row in zip(part["message_id"].tolist(), times.tolist(), part["format"], part["payload"])]
-            over = (start + seconds) * 1000
-            if over > state.getCurrentWatermarkMs():
-                state.update((held,))
-                state.setTimeoutTimestamp(over)
-                return
-        if state.exists:
-            state.remove()
-        rows = pd.DataFrame([json.loads(row) for row in held], columns=["message_id", "micros", "format", "payload"])
-        yield rows.assign(window_start=start, shard=shard)
-
-    released = keyed.groupBy("window_start", "shard").applyInPandasWithState(
-        collect, "message_id long, micros long, format string, payload string, window_start long, shard int",
-        "held array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    message = F.struct("message_id", F.unix_micros("published_at").alias("micros"), "format", "payload")
+    groups = messages.withWatermark("published_at", "1 second").groupBy(
+        F.window("published_at", f"{seconds} seconds").alias("window"),
+        F.pmod(F.xxhash64("message_id"), F.lit(shards)).cast("int").alias("shard")).agg(F.collect_list(message).alias("held"))
+    released = groups.select(F.unix_seconds("window.start").alias("window_start"), "shard", F.inline("held"))
     return released.select("message_id", F.timestamp_micros("micros").alias("published_at"), "format", "payload", "window_start", "shard")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from fieldwork.streaming.births import run_window_counts
 from fieldwork.streaming.windows import MESSAGE, whole_windows
 
 
@@ -29,3 +31,18 @@ def test_a_window_split_over_restarts_is_released_once_and_whole(spark, scratch)
     assert [[m for m, _, _ in g] for g in groups] == [[0, 1, 2, 3, 4, 5, 6], [7, 8, 9]]
     assert groups[0][0][1] == start and groups[0][1][2] is None and groups[1][2][2] == '{"n": 39}'
     assert {r["window_start"] % 20 for rows in released for r in rows} == {0}
+
+
+def test_state_has_a_partition_for_each_running_task_only(spark, scratch):
+    # Made-up messages without required fields; only the layout of the state matters.
+    rows = [(1, dt.datetime(2024, 5, 1, 12), "json", '{"source_timestamp": "2024-05-01T12:00:00Z"}')]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        run_window_counts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in os.listdir(f"{scratch}/checkpoint/state/0") if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
