@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import math
 import random
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -153,6 +155,7 @@ FARE_SPACE = {
     "nbuckets": ("step", 4, 16, 4),
     "loss": ("choice", ["squaredError", "huber"]),
 }
+TRIALS_AT_ONCE = 4
 
 
 def _draw(rng: random.Random, spec: tuple):
@@ -206,16 +209,20 @@ def _rmse(model: PipelineModel, df: DataFrame) -> float:
 
 def taxi_fare_model_tuning(spark: SparkSession, root: str, trials: int = 10, seed: int = 13) -> DataFrame:
     """Ten random trials of the fare model scored on valid; the best is
-    refitted on train, saved and scored on test (trial 0)."""
-    ex = _examples(spark, root).persist()
+    refitted on train, saved and scored on test (trial 0).
+
+    Every step of a fit starts a task for each partition, so the examples are held
+    in as many partitions as tasks can run at once, and trials run side by side."""
+    ex = _examples(spark, root).coalesce(spark.sparkContext.defaultParallelism).persist()
     train, valid, test = (ex.where(F.col("split") == s) for s in ("train", "valid", "test"))
+    ex.count()
     rng = random.Random(seed)
+    drawn = [{k: _draw(rng, v) for k, v in FARE_SPACE.items()} for _ in range(trials)]
     results = []
     best = None
-    for t in range(1, trials + 1):
-        params = {k: _draw(rng, v) for k, v in FARE_SPACE.items()}
-        model = fare_pipeline(params).fit(train)
-        score = _rmse(model, valid)
+    with ThreadPool(TRIALS_AT_ONCE) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(lambda p: _rmse(fare_pipeline(p).fit(train), valid)), drawn)
+    for t, (params, score) in enumerate(zip(drawn, scores), 1):
         text = {k: repr(v) if isinstance(v, float) else str(v) for k, v in params.items()}
         results.append((t, text, score, None))
         if best is None or score < best[1]:
