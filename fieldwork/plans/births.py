@@ -172,9 +172,10 @@ def births_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "births")
     cols = ["state", "mother_race", "mother_age", "record_id"]
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]
-    long = raw.select(F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
-    return long.groupBy("column_name").agg(
-        F.count_distinct("v").cast("bigint").alias("exact"),
+    # A value's copies go before the sketch is made: one sketch per column and task, not one per value.
+    values = raw.select(F.inline(F.array(*pairs))).where(F.col("v").isNotNull()).distinct()
+    return values.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("exact"),
         F.approx_count_distinct("v", 0.01).cast("bigint").alias("approx"))
 
 
