@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import re
 
-from fieldwork.plans import births
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
+
+from fieldwork.plans import articles, births, credit
+from fieldwork.sources.tables import spread
 
 
 def _births(spark, folder, ids):
@@ -20,3 +26,11 @@ def test_distinct_counts_make_no_sketch_per_value(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     by_value = re.findall(r"keys=\[column_name#\d+, v#\d+\], functions=\[(.*)\]", plan)
     assert by_value and not any("approx_count_distinct" in functions for functions in by_value)
+
+
+def test_rows_of_one_file_are_spread_over_tasks(spark, scratch):
+    spark.range(100).coalesce(1).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    tasks = lambda df: df.select(F.spark_partition_id()).distinct().count()
+    assert (tasks(spread(rows, "id", least=30)), tasks(spread(rows, "id"))) == (3, 1)
+    assert spread(rows, "id", least=30).count() == 100
