@@ -28,6 +28,15 @@ def test_distinct_counts_make_no_sketch_per_value(spark, tmp_path):
     assert by_value and not any("approx_count_distinct" in functions for functions in by_value)
 
 
+def test_mean_vectors_keep_one_row_of_sums_per_document(spark):
+    docs = spark.createDataFrame([(1, ["a", "a", "b", "x"]), (2, ["x"]), (3, None)], "item_id long, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [4.0, 3.0])], "word string, vector array<float>")
+    found = articles.mean_embedding(docs, "item_id", "tokens", vectors, 2)
+    assert {r.item_id: r.vector for r in found.collect()} == {1: [2.0, 1.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
+    # Such an aggregate sorts and spills every word's vector once a task has more than 128 documents.
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_of_one_file_are_spread_over_tasks(spark, scratch):
     spark.range(100).coalesce(1).write.parquet(f"{scratch}/rows")
     rows = spark.read.parquet(f"{scratch}/rows")
