@@ -37,6 +37,16 @@ def test_mean_vectors_keep_one_row_of_sums_per_document(spark):
     assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_texts_are_learned_by_several_tasks(spark, monkeypatch):
+    used = []
+    learn = articles.Word2Vec
+    monkeypatch.setattr(articles, "Word2Vec", lambda **settings: used.append(settings["numPartitions"]) or learn(**settings))
+    monkeypatch.setattr(articles, "TEXTS_OF_A_TASK", 10)
+    docs = spark.createDataFrame([(["a", "b", "c"],)] * 30, "tokens array<string>")
+    assert articles.train_word_vectors(docs, "tokens", size=3).count() == 3
+    assert used == [3]
+
+
 def test_rows_of_one_file_are_spread_over_tasks(spark, scratch):
     spark.range(100).coalesce(1).write.parquet(f"{scratch}/rows")
     rows = spark.read.parquet(f"{scratch}/rows")
