@@ -53,3 +53,12 @@ def test_rows_of_one_file_are_spread_over_tasks(spark, scratch):
     tasks = lambda df: df.select(F.spark_partition_id()).distinct().count()
     assert (tasks(spread(rows, "id", least=30)), tasks(spread(rows, "id"))) == (3, 1)
     assert spread(rows, "id", least=30).count() == 100
+
+
+def test_trials_fitted_side_by_side_score_as_they_do_alone(spark):
+    rows = [(float(i % 3 == 0), Vectors.dense([i % 3 + i % 7, i % 5]), i % 2) for i in range(60)]
+    data = spark.createDataFrame(rows, ["label", "features", "fold"])
+    trials = [{"regParam": 0.01, "maxIter": 5}, {"regParam": 0.5, "maxIter": 20}]
+    together = credit._cross_validated(LogisticRegression(), trials, data, folds=2)
+    for trial, found in zip(trials, together):
+        assert found == pytest.approx(credit._cross_validated(LogisticRegression(), [trial], data, folds=2)[0])
