@@ -15,7 +15,7 @@ from fieldwork.functions.hashing import hash_bucket
 from fieldwork.operators.ensembles import grouped_auc
 from fieldwork.plans.credit import KEY, LABEL, balance_classes, fit_credit_features
 from fieldwork.session import scratch_dir
-from fieldwork.sources.tables import read_table
+from fieldwork.sources.tables import read_table, spread
 
 BALANCINGS = ("none", "under", "over")
 
@@ -72,4 +72,4 @@ def balancing_effect(applications: DataFrame) -> DataFrame:
 
 def credit_balancing_effect(spark: SparkSession, root: str) -> DataFrame:
     """Default models with and without balanced classes, on the same applications."""
-    return balancing_effect(read_table(spark, root, "credit_applications"))
+    return balancing_effect(spread(read_table(spark, root, "credit_applications"), KEY))
