@@ -1,10 +1,10 @@
 """Best items per user by tag weights, scored in blocks.
 
 An item's score for a user is the sum of the user's weights over the item's
-tags. Users and items are dealt into blocks. Each pair of blocks is one small
-task that keeps the best items of each of its users, so scores of whole pairs are
-never stored or shuffled: what moves are the blocks and at most ``k`` items per
-user and item block.
+tags. Users and items are packed into blocks, one row each. Every pair of blocks
+is scored where it meets and keeps the best items of each of its users. Blocks are
+stored once and read for each pair, so what is written grows with the users and
+items, never with their pairs.
 
 Items with equal tags score alike for everyone. Of each set of tags only the
 first ids are scored, as many as one user has rated of the set and ``k`` more;
@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fieldwork.session import stored
+
 # Items and users of a block.
 WHOLE_BLOCK = 65_536
-USERS = 2_048
+USERS = 1_024
 # Items that are scored before a user's first bound is known.
 FIRST_ITEMS = 64
-# Scores held at a time, and the most tasks that the pairs of blocks are dealt to.
+# Scores held at a time, and the most partitions that the blocks of users are dealt to.
 CELLS = 1 << 19
 MOST_TASKS = 2_000
 
@@ -82,10 +84,10 @@ def _best(weight_of: np.ndarray, tags: np.ndarray, widths: np.ndarray, rated: np
     return user, item, score
 
 
-def _block_search(k: int, first: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _block_search(k: int, first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that finds the best items of one block for the users of another."""
 
-    def parts(users: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+    def parts(users: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
         items = items.sort_by("item_id")
         ids = items["item_id"].combine_chunks()
         flat, widths = _flat(items["tags"])
@@ -101,12 +103,14 @@ def _block_search(k: int, first: int) -> Callable[[pa.Table, pa.Table], pa.Table
             seen, lengths = _flat(part["rated"])
             item, owner, _ = _places(seen, ids, np.repeat(np.arange(len(part)), lengths))
             user, item, score = _best(weight_of, tags, widths, item.astype(int) * len(part) + owner, k, first)
-            yield pa.table({"user_id": part["user_id"].take(pa.array(user)), "item_id": ids.take(pa.array(item)), "weight": score})
+            yield pa.record_batch({"user_id": part["user_id"].combine_chunks().take(pa.array(user)), "item_id": ids.take(pa.array(item)),
+                                   "weight": score})
 
-    def search(users: pa.Table, items: pa.Table) -> pa.Table:
-        if len(users) and len(items):
-            return pa.concat_tables(parts(users, items))
-        return pa.table({"user_id": users["user_id"][:0], "item_id": items["item_id"][:0], "weight": np.zeros(0)})
+    def search(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pairs:
+            for i in range(len(batch)):
+                users, items = (pa.Table.from_struct_array(batch[side][i].values) for side in ("users", "items"))
+                yield from parts(users, items)
 
     return search
 
@@ -114,12 +118,15 @@ def _block_search(k: int, first: int) -> Callable[[pa.Table, pa.Table], pa.Table
 def items_that_count(item_tags: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """Items with their sorted tags, without those that ``k`` unrated ones of the
     same tags and smaller ids precede for every user."""
-    items = item_tags.where("tag is not null").groupBy("item_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    met = rated.join(items, "item_id").groupBy("user_id", "tags").count().groupBy("tags").agg(F.max("count").alias("met"))
+    items = stored(item_tags.where("tag is not null").groupBy("item_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+                    .withColumn("tags_hash", F.xxhash64("tags")), "tagged-items")
+    # Sets that share a hash are counted together, which can only keep more items.
+    met = stored(rated.join(items.select("item_id", "tags_hash"), "item_id").groupBy("user_id", "tags_hash").count()
+                  .groupBy("tags_hash").agg(F.max("count").alias("met")), "rated-tag-sets")
     most = met.agg(F.max("met")).first()[0] or 0
     placed = items.withColumn("place", F.row_number().over(Window.partitionBy("tags").orderBy("item_id"))).where(
         F.col("place") <= k + most)
-    return placed.join(met, "tags", "left").where(F.col("place") <= k + F.coalesce("met", F.lit(0))).select("item_id", "tags")
+    return placed.join(met, "tags_hash", "left").where(F.col("place") <= k + F.coalesce("met", F.lit(0))).select("item_id", "tags")
 
 
 def best_items(weights: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 10, whole: int = WHOLE_BLOCK,
@@ -133,27 +140,22 @@ def best_items(weights: DataFrame, item_tags: DataFrame, rated: DataFrame, k: in
     exactly. Items that share no tag with the user are not ranked. ``whole``
     items make a block, and ``first`` of them are scored before any bound.
     """
-    rated = rated.select("user_id", "item_id").distinct()
-    items = items_that_count(item_tags, rated, k)
-    users = weights.where("weight > 0").groupBy("user_id").agg(F.collect_list(F.struct("tag", "weight")).alias("known"))
-    item_blocks, user_blocks = -(-items.count() // whole) or 1, -(-users.count() // USERS) or 1
-    tasks = min(item_blocks * user_blocks, MOST_TASKS)
-
-    def dealt(column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    seen = rated.groupBy("user_id", dealt("item_id", item_blocks).alias("item_block")).agg(F.collect_list("item_id").alias("rated"))
-    left = (users.select("user_id", "known", every(item_blocks).alias("item_block"))
-            .join(seen, ["user_id", "item_block"], "left")
-            .select(dealt("user_id", user_blocks).alias("user_block"), "item_block", "user_id",
-                    F.col("known.tag").alias("known"), F.col("known.weight").alias("weights"), "rated"))
-    right = items.select(every(user_blocks).alias("user_block"), dealt("item_id", item_blocks).alias("item_block"), "item_id", "tags")
-    pair = ["user_block", "item_block"]
+    rated = stored(rated.select("user_id", "item_id").distinct(), "rated-items")
+    items = stored(items_that_count(item_tags, rated, k), "items-that-count")
+    known = weights.where("weight > 0").groupBy("user_id").agg(F.collect_list(F.struct("tag", "weight")).alias("known"))
+    seen = rated.groupBy("user_id").agg(F.collect_list("item_id").alias("rated"))
+    users = stored(known.join(seen, "user_id", "left").select(
+        "user_id", F.col("known.tag").alias("known"), F.col("known.weight").alias("weights"), "rated"), "users-with-tags")
+
+    def packed(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
+        blocks = -(-rows.count() // size) or 1
+        block: Column = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+        return rows.withColumn("block", block).repartition(min(blocks, MOST_TASKS), "block").groupBy("block").agg(
+            F.collect_list(F.struct(*rows.columns)).alias(name)).select(name)
+
+    pairs = packed(users, "user_id", USERS, "users").join(
+        stored(packed(items, "item_id", whole, "items"), "item-blocks").hint("shuffle_replicate_nl"), how="cross")
     found = StructType([users.schema["user_id"], items.schema["item_id"], StructField("weight", DoubleType())])
-    best = left.repartition(tasks, *pair).groupBy(*pair).cogroup(right.repartition(tasks, *pair).groupBy(*pair)).applyInArrow(
-        _block_search(k, first), found)
+    best = pairs.mapInArrow(_block_search(k, first), found)
     order = Window.partitionBy("user_id").orderBy(F.desc("weight"), "item_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

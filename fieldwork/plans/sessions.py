@@ -16,7 +16,7 @@ from fieldwork.functions.hashing import hash_split
 from fieldwork.operators.intervals import count_overlaps
 from fieldwork.operators.ordering import next_value
 from fieldwork.operators.tag_search import best_items
-from fieldwork.session import output_dir, scratch_dir
+from fieldwork.session import output_dir, scratch_dir, stored
 from fieldwork.sources.files import write_csv
 from fieldwork.sources.tables import read_table
 
@@ -157,6 +157,7 @@ def recommend(raw: DataFrame, item_tags: DataFrame, rated: DataFrame, k: int = 1
     ties to the smaller item id. ``raw`` holds tag sums as of ``tag_ratings``;
     they are added before the division by the visitor's total, so that equal
     scores are exactly equal."""
+    raw = stored(raw, "tag-sums")
     found = best_items(raw.select(F.col("visitor_id").alias("user_id"), "tag", F.col("raw").alias("weight")), item_tags,
                        rated.select(F.col("visitor_id").alias("user_id"), "item_id"), k)
     totals = raw.groupBy(F.col("visitor_id").alias("user_id")).agg(F.sum("raw").alias("total"))
@@ -179,17 +180,15 @@ def backtest(ratings: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
     visitor_id, hidden_item_id, its rank (NULL if it is not among the top) and
     hit_rate, the share of all rows with a rank.
     """
-    spark, tags = ratings.sparkSession, article_tags(articles)
+    tags = article_tags(articles)
     newest = F.max(F.struct("rated_at", "rating")).alias("b")
     known = (ratings.groupBy("visitor_id", "item_id").agg(newest).where("b.rating is not null")
              .join(articles.select("item_id").distinct(), "item_id", "left_semi"))
-    hidden = known.groupBy("visitor_id").agg(F.count("*").alias("n"), F.max(F.struct("b.rated_at", "item_id")).alias("last")).where(
-        "n >= 2").select("visitor_id", F.col("last.item_id").alias("item_id"))
+    hidden = stored(known.groupBy("visitor_id").agg(F.count("*").alias("n"), F.max(F.struct("b.rated_at", "item_id")).alias("last")).where(
+        "n >= 2").select("visitor_id", F.col("last.item_id").alias("item_id")), "hidden-ratings")
     shown = ratings.join(hidden.select("visitor_id"), "visitor_id", "left_semi").join(hidden, ["visitor_id", "item_id"], "left_anti")
     found = recommend(tag_ratings(shown, tags), tags, shown, k).drop("score")
-    path = scratch_dir(spark, "backtest")
-    hidden.join(found, ["visitor_id", "item_id"], "left").write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = stored(hidden.join(found, ["visitor_id", "item_id"], "left"), "backtest")
     hit_rate = rows.select(F.avg(F.col("rank").isNotNull().cast("double"))).scalar()
     return rows.select("visitor_id", F.col("item_id").alias("hidden_item_id"), "rank", hit_rate.alias("hit_rate"))
 

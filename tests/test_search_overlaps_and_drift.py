@@ -83,3 +83,12 @@ def test_items_of_equal_tags_are_scored_only_as_far_as_they_can_count(spark):
     assert sorted(r.item_id for r in kept.collect()) == [*range(9), 999, 1999, 2999]
     found = best_items(spark.createDataFrame([("u", "common", 2.0), ("u", "rare", 1.0)], "user_id string, tag string, weight double"), items, rated, k=5)
     assert sorted((r["rank"], r.item_id, r.weight) for r in found.collect()) == [(i + 1, i + 4, 2.0) for i in range(5)]
+
+
+def test_pairs_of_blocks_are_formed_without_copying_the_blocks(spark):
+    weights = spark.range(20).selectExpr("concat('u', id) as user_id", "'common' as tag", "1D as weight")
+    items = spark.range(20).selectExpr("id as item_id", "'common' as tag")
+    found = best_items(weights, items, spark.createDataFrame([], "user_id string, item_id long"), k=2, whole=1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join Cross" in plan
+    assert found.count() == 40
