@@ -11,11 +11,14 @@ weight.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldwork.llm.batches import map_column
 from fieldwork.llm.textbytes import lowered, slices, text_buffer, words
@@ -100,29 +103,48 @@ def _weighted(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / total) * weight
 
 
+def _fit(counts: list[bytes], dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term weights, projection and latent vectors of packed term counts."""
+    def blocks() -> Iterator[np.ndarray]:
+        for a in range(0, len(counts), 256):
+            yield np.stack([np.frombuffer(zlib.decompress(row), np.float32) for row in counts[a:a + 256]])
+
+    held = sum((np.count_nonzero(block, axis=0) for block in blocks()), np.zeros(TERMS, int))
+    weight = (np.log((1 + len(counts)) / (1 + held)) + 1).astype(np.float32)
+    products = np.zeros((TERMS, TERMS), np.float32)
+    for block in blocks():
+        x = _weighted(block, weight)
+        products += x.T @ x
+    _, vectors = np.linalg.eigh(products)
+    projection = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions]).astype(np.float32)
+    return weight, projection, np.concatenate([_unit(_weighted(block, weight) @ projection) for block in blocks()])
+
+
 def fit_quality(sample: DataFrame, dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS) -> QualityModel:
     """Fit on a bounded sample with columns ``text`` and ``label`` (0 or 1).
 
-    An empty sample gives a model that scores every text 0.5.
+    One task fits the model, so the driver holds only the finished model, never
+    the sample's term counts. An empty sample gives a model that scores every
+    text 0.5.
     """
     def packed(column: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in term_counts(column)], pa.binary())
-
-    rows = map_column(sample.select("_id", "label", "text"), "text", packed, "counts", "binary"
-                      ).select("_id", "label", "counts").toPandas().sort_values("_id", kind="stable")
-    x = np.empty((len(rows), TERMS), np.float32)
-    for row, sent in zip(x, rows.pop("counts")):
-        row[:] = np.frombuffer(sent, np.float32)
-    labels = rows["label"].to_numpy(np.float64)
-    held = np.count_nonzero(x, axis=0)
-    weight = (np.log((1 + len(x)) / (1 + held)) + 1).astype(np.float32)
-    if not len(x):
-        return QualityModel(weight, np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, neighbours)
-    for a in range(0, len(x), 256):  # in place: the driver holds the sample's counts once
-        x[a:a + 256] = _weighted(x[a:a + 256], weight)
-    _, vectors = np.linalg.eigh(x.T @ x)
-    projection = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions]).astype(np.float32)
-    return QualityModel(weight, projection, _unit(x @ projection), labels, neighbours)
+        return pa.array([zlib.compress(row.tobytes(), 1) for row in term_counts(column)], pa.binary())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema).sort_by("_id")
+        if len(rows):
+            parts = [*_fit(rows["counts"].to_pylist(), dimensions), rows["label"].to_numpy().astype(np.float64)]
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], names=names)
+
+    names = ["weight", "projection", "vectors", "labels"]
+    counted = map_column(sample.select("_id", "label", "text"), "text", packed, "counts", "binary").select("_id", "label", "counts")
+    schema = to_arrow_schema(counted.schema)
+    found = counted.repartition(1).mapInArrow(fit, ", ".join(f"{name} binary" for name in names)).collect()
+    if not found:
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
+    weight, projection, vectors = (np.frombuffer(found[0][name], np.float32) for name in names[:3])
+    return QualityModel(weight, projection.reshape(TERMS, -1), vectors.reshape(-1, projection.size // TERMS),
+                        np.frombuffer(found[0]["labels"], np.float64), neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -241,6 +242,19 @@ def test_classifiers_learn_from_few_labels(spark):
     assert np.mean([(r["toxicity_score"] >= 0.5) == bool(r["toxic"]) for r in scored]) > 0.95
 
 
+def test_quality_model_is_fitted_outside_the_calling_process(spark):
+    rng = random.Random(3)
+    sample = spark.createDataFrame([(i, prose(rng, 30), i % 2) for i in range(300)], "_id long, text string, label int")
+    tracemalloc.start()
+    try:
+        model = quality.fit_quality(sample)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.vectors.shape == (300, quality.DIMENSIONS)
+    assert most < 4 * quality.TERMS**2  # products of all pairs of terms alone take this many bytes
+
+
 def test_classifiers_accept_empty_input(spark):
     empty = spark.createDataFrame([], "_id long, text string, label int")
     some = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
