@@ -3,8 +3,8 @@ the one that is given hashed crosses of them."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Interaction, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,34 +13,61 @@ from fieldwork.plans.births import _examples, weight_model_pipeline
 from fieldwork.session import output_dir
 
 FACTORS = 6
+INPUTS = ["is_male", "mother_age", "plurality", "gestation_weeks"]
 UNKNOWN_WEIGHT, UNKNOWN_GESTATION = 99.99, 99
 
 
-def interaction_model_pipeline(factors: int = FACTORS) -> Pipeline:
+def interaction_features() -> Pipeline:
+    """One-hot categories and buckets, scaled numbers and two constants."""
+    shared = weight_model_pipeline().getStages()[:5]
+    scaled = SQLTransformer(statement="""
+        SELECT *, (coalesce(gest_d, 38) - 38) / 10 AS gest_s, (coalesce(age_d, 27) - 27) / 20 AS age_s, 1.0D AS one, 1.0D AS other_one
+        FROM __THIS__""")
+    assemble = VectorAssembler(inputCols=["is_male_oh", "plurality_oh", "age_oh", "gest_oh", "gest_s", "age_s", "one", "other_one"],
+                               outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[*shared, scaled, assemble])
+
+
+def counted_examples(examples: DataFrame) -> DataFrame:
+    """One row for all examples with the same inputs: their mean weight, and
+    ``share``, their number over the mean number of a row."""
+    groups = examples.groupBy(*INPUTS).agg(F.count(F.lit(1)).alias("n"), F.avg("weight_pounds").alias("weight_pounds"))
+    groups = groups.coalesce(examples.sparkSession.sparkContext.defaultParallelism).persist()
+    usual = groups.agg(F.avg("n")).first()[0]
+    return groups.withColumn("share", F.col("n") / F.lit(usual)).drop("n")
+
+
+def fit_interaction_model(examples: DataFrame, factors: int = FACTORS) -> PipelineModel:
     """Factorisation machine over one-hot categories and buckets.
 
     Each value gets a short learned vector, and two values act together by the
     product of theirs. So every pair has an effect of its own, with far fewer
-    weights than pairs, and rare pairs borrow from common ones.
+    weights than pairs, and rare pairs borrow from common ones. The products with
+    the constants are the effects of single values and the intercept.
+
+    The machine goes over its rows hundreds of times, so examples with the same
+    inputs are one row. It takes no row weights, but it is a sum of products of two
+    features: with features times share^(1/4) and the weight times share^(1/2), the
+    squared error of a row counts ``share`` times.
     """
-    shared = weight_model_pipeline().getStages()[:5]
-    scaled = SQLTransformer(statement="""
-        SELECT *, (coalesce(gest_d, 38) - 38) / 10 AS gest_s, (coalesce(age_d, 27) - 27) / 20 AS age_s FROM __THIS__""")
-    assemble = VectorAssembler(inputCols=["is_male_oh", "plurality_oh", "age_oh", "gest_oh", "gest_s", "age_s"],
-                               outputCol="features", handleInvalid="keep")
-    machine = FMRegressor(featuresCol="features", labelCol="weight_pounds", factorSize=factors, maxIter=300, stepSize=0.05,
-                          regParam=1e-5, seed=7)
-    return Pipeline(stages=[*shared, scaled, assemble, machine])
+    counted = counted_examples(examples)
+    features = interaction_features().fit(counted)
+    weighted = Interaction(inputCols=["root", "features"], outputCol="weighted").transform(
+        features.transform(counted).withColumns({"root": F.pow("share", F.lit(0.25)), "target": F.col("weight_pounds") * F.sqrt("share")}))
+    machine = FMRegressor(featuresCol="weighted", labelCol="target", factorSize=factors, maxIter=300, stepSize=0.05,
+                          regParam=1e-5, seed=7, fitIntercept=False, fitLinear=False)
+    return PipelineModel(stages=[features, machine.fit(weighted).setFeaturesCol("features")])
 
 
 def compare_weight_models(examples: DataFrame, folder: str) -> DataFrame:
     """Columns model, rmse and mae: the error on eval examples of each model
     fitted on the train examples, and of always guessing the train mean."""
-    train, held = (examples.where(F.col("split") == part).persist() for part in ("train", "eval"))
+    used = examples.select("weight_pounds", *INPUTS, "split")
+    train, held = (used.where(F.col("split") == part).persist() for part in ("train", "eval"))
     guess = F.lit(train.agg(F.avg("weight_pounds")).first()[0])
     found = [("train mean", held.withColumn("prediction", guess))]
-    for name, pipeline in (("hashed crosses", weight_model_pipeline()), ("learned interactions", interaction_model_pipeline())):
-        model = pipeline.fit(train)
+    for name, fit in (("hashed crosses", weight_model_pipeline().fit), ("learned interactions", fit_interaction_model)):
+        model = fit(train)
         model.write().overwrite().save(f"{folder}/{name.replace(' ', '-')}")
         found.append((name, model.transform(held)))
     rows = []
