@@ -3,6 +3,10 @@ which categories and authors their views carry, and what they may like next."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from fieldwork.functions.hashing import order_hash
 from fieldwork.operators.ordering import exact_quantiles, hash_positions
 from fieldwork.operators.relational import top_k_per_group
 from fieldwork.plans.sessions import PAGE_VIEWS, session_page_views, visitor_item_matrix
-from fieldwork.session import output_dir, scratch_dir
+from fieldwork.session import output_dir, scratch_dir, stored
 from fieldwork.sources.tables import read_table
 
 
@@ -115,28 +119,74 @@ def fit_tastes(matrix: DataFrame, folder: str) -> ALSModel:
     return model
 
 
+def best_of_strongest(visitors: DataFrame, model: ALSModel, numbers: DataFrame, most: int = 16_384) -> DataFrame:
+    """The ``wanted`` best articles of each visitor, where the strongest articles
+    settle them: columns visitor, article and score, article null where they don't.
+
+    A score is at most the length of the visitor's factors times that of the
+    article's. So once the last wanted score reaches this bound for the next
+    article by length, no weaker article can enter the list. A short head of
+    the articles is tried first, a longer one for visitors it leaves open.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    head = (model.itemFactors.join(numbers, F.col("id") == F.col("number")).select("id", "features", "content_id", length.alias("length"))
+            .orderBy(F.desc("length"), "content_id").limit(most + 1).select("id", "features", "length").collect())
+    ids = np.array([r["id"] for r in head])
+    factors = np.array([r["features"] for r in head], dtype="float32")
+    lengths = np.array([r["length"] for r in head])
+    sizes = [n for n in (256, 2048) if n < min(len(head), most)] + [min(len(head), most)]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            visitor, wanted = batch["visitor"].to_numpy(), batch["wanted"].to_numpy()
+            own = np.array(batch["features"].tolist(), dtype="float32").reshape(len(batch), -1)
+            left = np.arange(len(batch))
+            for size in sizes:
+                unsettled = []
+                for rows in np.array_split(left, len(left) * size // (1 << 20) + 1):
+                    # Summed in the order and precision of the model's own search, so that both give equal scores.
+                    scores = sum(own[rows, i, None] * factors[:size, i] for i in range(factors.shape[1]))
+                    order = np.argsort(-scores, axis=1, kind="stable")
+                    scores = np.take_along_axis(scores, order, axis=1)
+                    if size == len(ids):
+                        settled = np.ones(len(rows), dtype=bool)
+                    else:
+                        last = scores[np.arange(len(rows)), np.minimum(wanted[rows], size) - 1]
+                        bound = np.linalg.norm(own[rows], axis=1) * lengths[size] * (1 + 1e-6)
+                        settled = (wanted[rows] <= size) & (last >= bound)
+                    at, place = np.nonzero(settled[:, None] & (np.arange(size) < wanted[rows][:, None]))
+                    yield pd.DataFrame({"visitor": visitor[rows[at]], "article": pd.array(ids[order[at, place]], dtype="Int32"),
+                                        "score": scores[at, place]})
+                    unsettled.append(rows[~settled])
+                left = np.concatenate(unsettled)
+            yield pd.DataFrame({"visitor": visitor[left], "article": pd.array([None] * len(left), dtype="Int32"),
+                                "score": np.zeros(len(left), dtype="float32")})
+
+    with_factors = visitors.join(model.userFactors, F.col("visitor") == F.col("id")).select("visitor", "wanted", "features")
+    return with_factors.mapInPandas(search, "visitor int, article int, score float")
+
+
 def unviewed_best(matrix: DataFrame, model: ALSModel, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` best articles that each visitor has not viewed.
 
-    The best k + v hold k unviewed ones for a visitor who viewed v. Visitors are
-    taken in bands of similar v, so few lists are much longer than they need be.
+    The best k + v hold k unviewed ones for a visitor who viewed v. Most visitors
+    find theirs among the strongest articles; the others are scored against all,
+    in bands of similar v, so few lists are much longer than they need be.
     """
     spark = matrix.sparkSession
     visitors = spark.read.parquet(f"{folder}/visitor_id").withColumnRenamed("number", "visitor")
-    articles = spark.read.parquet(f"{folder}/content_id").withColumnRenamed("number", "article")
-    band = F.ceil(F.log2(F.count("*"))).cast("int")
-    bands = matrix.groupBy("visitor_id").agg(band.alias("band")).join(visitors, "visitor_id")
-    path = scratch_dir(spark, "visitor-bands")
-    bands.write.partitionBy("band").parquet(path)
-    stored = spark.read.parquet(path)
-    found = None
-    for (size,) in stored.select("band").distinct().collect():
-        part = model.recommendForUserSubset(stored.where(F.col("band") == size).select("visitor"), k + (1 << size))
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], "visitor_id string, rank int, content_id string, score double")
-    scored = (found.select("visitor", F.inline("recommendations")).join(visitors, "visitor").join(articles, "article")
-              .select("visitor_id", "content_id", F.col("rating").cast("double").alias("score")))
+    numbers = spark.read.parquet(f"{folder}/content_id")
+    articles = numbers.withColumnRenamed("number", "article")
+    own = matrix.groupBy("visitor_id").agg(F.count("*").alias("v")).join(visitors, "visitor_id").select("visitor", "v")
+    tried = stored(best_of_strongest(own.select("visitor", (F.col("v") + k).alias("wanted")), model, numbers), "best-of-strongest")
+    found = tried.where("article is not null")
+    open_bands = stored(own.join(tried.where("article is null").select("visitor"), "visitor").select(
+        "visitor", F.ceil(F.log2("v")).cast("int").alias("band")), "visitor-bands")
+    for (size,) in open_bands.select("band").distinct().collect():
+        part = model.recommendForUserSubset(open_bands.where(F.col("band") == size).select("visitor"), k + (1 << size))
+        found = found.union(part.select("visitor", F.inline("recommendations")))
+    scored = (found.join(visitors, "visitor").join(articles, "article")
+              .select("visitor_id", "content_id", F.col("score").cast("double").alias("score")))
     fresh = scored.join(matrix.select("visitor_id", "content_id"), ["visitor_id", "content_id"], "left_anti")
     return top_k_per_group(fresh, ["visitor_id"], [F.desc("score"), F.col("content_id")], k).select("visitor_id", "rank", "content_id", "score")
 

@@ -131,6 +131,37 @@ def test_recommends_unviewed_articles_that_similar_visitors_viewed(spark, scratc
     assert readers.recommend_unviewed(matrix.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_strongest_articles_settle_most_lists_and_the_others_are_searched_in_full(spark, scratch, monkeypatch):
+    rng = random.Random(5)
+    time = dt.datetime(2026, 1, 1)
+    # Made-up visitors, who view some articles far more often than others.
+    rows = [(f"v{v:02d}", f"a{a:03d}", 1, time, time) for v in range(80)
+            for a in {int(300 * rng.random() ** 4) for _ in range(rng.choice([2, 6, 15]))}]
+    matrix = spark.createDataFrame(rows, "visitor_id string, content_id string, views long, first_view timestamp, last_view timestamp")
+    folder = f"{scratch}/strongest"
+    model = readers.fit_tastes(matrix, folder)
+
+    def scores() -> dict:
+        return {(r["visitor_id"], r["rank"]): r["score"] for r in readers.unviewed_best(matrix, model, folder).collect()}
+
+    settle = readers.best_of_strongest
+    monkeypatch.setattr(readers, "best_of_strongest", lambda *args: settle(*args, most=14))
+    searched = scores()
+    with monkeypatch.context() as patched:
+        patched.setattr(readers, "best_of_strongest", settle)
+        patched.setattr(readers.ALSModel, "recommendForUserSubset", None)  # no visitor may need all articles
+        settled = scores()
+    assert len(settled) == 80 * 10 and settled == pytest.approx(searched, abs=1e-6)
+    factors = {r["id"]: r["features"] for r in model.itemFactors.collect()}
+    names = {r["number"]: r["content_id"] for r in spark.read.parquet(f"{folder}/content_id").collect()}
+    viewed = {(r[0], r[1]) for r in rows}
+    numbers = {r["number"]: r["visitor_id"] for r in spark.read.parquet(f"{folder}/visitor_id").collect()}
+    for user in model.userFactors.collect():
+        visitor = numbers[user["id"]]
+        best = sorted((sum(x * y for x, y in zip(user["features"], f)) for i, f in factors.items() if (visitor, names[i]) not in viewed), reverse=True)
+        assert [settled[visitor, rank] for rank in range(1, 11)] == pytest.approx(best[:10], abs=1e-6)
+
+
 def test_most_popular_unviewed_match_brute_force(spark):
     rng = random.Random(4)
     rows = sorted({(f"v{rng.randint(0, 9)}", f"a{int(rng.random() ** 2 * 25):02d}") for _ in range(120)})
